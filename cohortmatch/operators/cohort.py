@@ -99,16 +99,28 @@ def _lit_date(value) -> Column:
     return F.lit(as_date(value))
 
 
+def _months(month) -> list:
+    if isinstance(month, (list, tuple, set, frozenset)):
+        return sorted({as_date(m) for m in month})
+    return [as_date(month)]
+
+
+def _month_filter(month) -> Column:
+    months = _months(month)
+    if len(months) == 1:
+        return F.col("period") == F.lit(months[0])
+    return F.col("period").isin(months)
+
+
 def eligible_signups(sources: Sources, month, spec: CohortSpec = CohortSpec()) -> DataFrame:
     """The month's new sign-ups in the spec's countries, with their title rank.
 
-    Null titles, the excluded title and titles unknown to ``titles`` drop out;
-    repeated panel rows stay repeated.  Only calendar months present in
-    ``periods`` qualify.
+    ``month`` is one first-of-month date or a list of them.  Null titles, the
+    excluded title and titles unknown to ``titles`` drop out; repeated panel
+    rows stay repeated.  Only calendar months present in ``periods`` qualify.
     """
-    m = _lit_date(month)
     panel = sources.member_months.where(
-        (F.col("period") == m)
+        _month_filter(month)
         & (F.col("is_new") == 1)
         & F.col("country_code").isin(list(spec.countries))
         & F.col("title_code").isNotNull()
@@ -150,12 +162,17 @@ def badge_earners(sources: Sources, start, end, badge_id: int = GRADUATION_BADGE
 
 
 def counted_lines(sources: Sources, month=None, buyers: DataFrame | None = None) -> DataFrame:
-    """Order lines that count (``on_order`` 1), optionally of one month and of some buyers."""
+    """Order lines that count (``on_order`` 1), optionally of some months and buyers.
+
+    ``buyers`` holds ``buyer_id`` (and optionally ``period``) keys; lines are
+    semi-joined to it before any aggregation.
+    """
     lines = sources.order_lines.where(F.col("on_order") == 1)
     if month is not None:
-        lines = lines.where(F.col("period") == _lit_date(month))
+        lines = lines.where(_month_filter(month))
     if buyers is not None:
-        lines = lines.join(buyers, "buyer_id", "left_semi")
+        keys = [c for c in ("buyer_id", "period") if c in buyers.columns]
+        lines = lines.join(buyers.select(*keys), keys, "left_semi")
     return lines
 
 
@@ -199,7 +216,7 @@ def recruit_rollup(sources: Sources, month, spec: CohortSpec = CohortSpec()) ->
     """
     low, high = spec.ranked_recruit_band
     recruits = sources.member_months.where(
-        (F.col("period") == _lit_date(month)) & (F.col("is_new") == 1) & (F.col("is_active") == 1)
+        _month_filter(month) & (F.col("is_new") == 1) & (F.col("is_active") == 1)
     ).select("member_id", "period", "title_code", "is_new")
     sponsors = sources.members.select("member_id", "sponsor_id")
     titles = sources.titles.select("title_code", "title_rank")
@@ -217,47 +234,76 @@ def recruit_rollup(sources: Sources, month, spec: CohortSpec = CohortSpec()) ->
     )
 
 
+COHORT_SOURCES = ("member_months", "titles", "periods", "program_snapshots", "countries",
+                  "badge_awards", "badges", "order_lines", "members")
+
+
 def build_cohort(sources: Sources, month, snapshot_day=None,
                  spec: CohortSpec = CohortSpec()) -> DataFrame:
-    """The 31-column cohort table of ``month`` (first day).
+    """The 31-column cohort table of ``month`` (a first day, or a list of them).
 
-    ``snapshot_day`` (default: last day of the month) picks the program
-    snapshot and closes the graduation window.  A repeated snapshot, award or
-    panel row multiplies cohort rows, as a join does.
+    ``snapshot_day`` (default: each month's last day) picks the program
+    snapshot and closes the graduation window, which opens on the month's
+    first day.  Several months build in one plan, each joined to its own
+    snapshot and window.  A repeated snapshot, award or panel row multiplies
+    cohort rows, as a join does.
     """
-    month = as_date(month)
-    day = as_date(snapshot_day) if snapshot_day is not None else last_day_py(month)
-    sources.check("member_months", "titles", "periods", "program_snapshots", "countries",
-                  "badge_awards", "badges", "order_lines", "members")
-
-    signups = eligible_signups(sources, month, spec)
-    snapshot = snapshot_at(sources, day).select(
+    months = _months(month)
+    if snapshot_day is not None and len(months) > 1:
+        raise ValueError("an explicit snapshot day needs a single month")
+    sources.check(*COHORT_SOURCES)
+
+    day = (F.lit(as_date(snapshot_day)) if snapshot_day is not None
+           else F.last_day(F.col("period")))
+    days = ([as_date(snapshot_day)] if snapshot_day is not None
+            else [last_day_py(m) for m in months])
+    signups = eligible_signups(sources, months, spec).withColumn("_day", day)
+    snapshot = sources.program_snapshots.where(
+        F.col("snapshot_date").isin(days) if len(days) > 1 else F.col("snapshot_date") == F.lit(days[0])
+    ).select(
         F.col("account_id"),
         F.col("member_id").alias("program_member_id"),
         "account_created", "last_login", "tasks_started", "tasks_completed", "badges_received",
+        F.col("snapshot_date").alias("_snapshot_date"),
     )
     countries = sources.countries.select(
         F.col("country_code").alias("dim_country_code"), "country_name", "region_name"
     )
-    grads = badge_earners(sources, month, day, spec.graduation_badge).select(
+    grads = badge_earners(sources, months[0], max(days), spec.graduation_badge).select(
         F.col("account_id").cast("string").alias("grad_account_text"),
         F.col("badge_id").alias("grad_badge_id"),
+        F.col("awarded_on").alias("_awarded_on"),
     )
-    cohort_ids = signups.select(F.col("member_id").alias("buyer_id")).distinct()
-    orders = monthly_order_rollup(sources, month, buyers=cohort_ids).select(
-        F.col("buyer_id"), F.col("order_count").alias("m_orders"), F.col("volume").alias("m_volume")
+    cohort_keys = signups.select(F.col("member_id").alias("buyer_id"), "period").distinct()
+    orders = monthly_order_rollup(sources, months, buyers=cohort_keys).select(
+        F.col("buyer_id"), F.col("period").alias("order_period"),
+        F.col("order_count").alias("m_orders"), F.col("volume").alias("m_volume"),
     )
-    recruits = recruit_rollup(sources, month, spec).select(
+    recruits = recruit_rollup(sources, months, spec).select(
         F.col("sponsor_id"), F.col("period").alias("recruit_period"),
         F.col("recruits").alias("m_recruits"), F.col("ranked_recruits").alias("m_ranked"),
     )
 
     seven, one = spec.task_thresholds
     joined = (
-        signups.join(snapshot, signups.member_id == snapshot.program_member_id, "left")
+        signups.join(
+            snapshot,
+            (F.col("member_id") == F.col("program_member_id"))
+            & (F.col("_snapshot_date") == F.col("_day")),
+            "left",
+        )
         .join(F.broadcast(countries), F.col("country_code") == F.col("dim_country_code"), "left")
-        .join(grads, F.col("account_id").cast("string") == F.col("grad_account_text"), "left")
-        .join(orders, F.col("member_id") == F.col("buyer_id"), "left")
+        .join(
+            grads,
+            (F.col("account_id").cast("string") == F.col("grad_account_text"))
+            & F.col("_awarded_on").between(F.col("period"), F.col("_day")),
+            "left",
+        )
+        .join(
+            orders,
+            (F.col("member_id") == F.col("buyer_id")) & (F.col("period") == F.col("order_period")),
+            "left",
+        )
         .join(
             recruits,
             (F.col("member_id") == F.col("sponsor_id")) & (F.col("period") == F.col("recruit_period")),
