@@ -215,7 +215,8 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             cand = _checkpoint(cand.join(short, [*keys, "qid"], "left_anti").unionByName(longer))
             continue
         rounds += 1
-        state = _checkpoint(_proposal_round(state, cand, cells, keys, lookahead, rows_per_bucket))
+        state = _checkpoint(_proposal_round(state, cand, lists, cells, keys, lookahead,
+                                            rows_per_bucket))
 
     pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket)
     out_keys = [] if keys == [ALL] else keys
@@ -223,8 +224,8 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     return (result, rounds) if with_rounds else result
 
 
-def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: list[str],
-                    lookahead: int, width: int) -> DataFrame:
+def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells: DataFrame,
+                    keys: list[str], lookahead: int, width: int) -> DataFrame:
     free = state.where(F.col("hold_cell").isNull())
     held = state.where(F.col("hold_cell").isNotNull())
     fill = held.groupBy(*keys, F.col("hold_cell").alias("cell_id")).agg(
@@ -248,8 +249,14 @@ def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: l
              F.col("_best.cell_id").alias("prop_cell"))
 
     with_prop = free.join(best, [*keys, "tid"], "left")
-    idle = with_prop.where(F.col("prop_cell").isNull()).select(
-        *keys, "tid", "ord", "qid", (F.col("ptr") + F.lit(lookahead)).alias("ptr"),
+    # A row with no open cell in its window moves past it, but never beyond the
+    # end of its list: ranks after the end are only examined once refilled.
+    idle = with_prop.where(F.col("prop_cell").isNull()).join(
+        lists.select(*keys, "qid", "list_len"), [*keys, "qid"], "left"
+    ).select(
+        *keys, "tid", "ord", "qid",
+        F.least(F.col("ptr") + F.lit(lookahead),
+                F.coalesce(F.col("list_len"), F.lit(0)) + 1).alias("ptr"),
         F.lit(None).cast("long").alias("hold_cell"), F.lit(None).cast("long").alias("hold_rank"),
     )
     proposals = with_prop.where(F.col("prop_cell").isNotNull()).select(

@@ -17,6 +17,7 @@ doubles), then by their feature values.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -103,8 +104,10 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
     pending = queries_n
     found: list[DataFrame] = []
     cached: list[DataFrame] = []
+    # Two points can be as far apart as the span times sqrt(d) (the diagonal).
+    diagonal = extent * math.sqrt(len(features))
     while True:
-        covers_all = width * RADIUS_MARGIN > extent
+        covers_all = width * RADIUS_MARGIN > diagonal
         probes = (
             pending.select("*", *_bucket_cols(q_feats, width, "_qb"))
             .withColumn("_off", F.explode(offset_rows))

@@ -131,6 +131,7 @@ class Sources:
     spark: SparkSession
     path: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    checked: set[str] = field(default_factory=set)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Sources":
@@ -144,17 +145,17 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         """The named table, schema-checked when it belongs to the catalogue."""
         if name not in self.tables:
-            df = self.spark.read.parquet(self.table_path(name))
-            if name in TABLE_COLUMNS:
-                check_schema(df, name)
-            self.tables[name] = df
+            self.tables[name] = self.spark.read.parquet(self.table_path(name))
+        if name in TABLE_COLUMNS and name not in self.checked:
+            check_schema(self.tables[name], name)
+            self.checked.add(name)
         return self.tables[name]
 
     def with_tables(self, **replacements: DataFrame) -> "Sources":
         """A copy with some tables replaced, e.g. to rerun a month after a restatement."""
         merged = dict(self.tables)
         merged.update(replacements)
-        return Sources(self.spark, self.path, merged)
+        return Sources(self.spark, self.path, merged, self.checked - set(replacements))
 
     def check(self, *names: str) -> "Sources":
         """Schema-check the named tables (all catalogue tables if none are given)."""
@@ -163,6 +164,6 @@ class Sources:
         return self
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_COLUMNS:
+        if name in TABLE_COLUMNS and "tables" in self.__dict__:
             return self.table(name)
         raise AttributeError(name)
