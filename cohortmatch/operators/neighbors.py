@@ -103,7 +103,6 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
 
     pending = queries_n
     found: list[DataFrame] = []
-    cached: list[DataFrame] = []
     # Two points can be as far apart as the span times sqrt(d) (the diagonal).
     diagonal = extent * math.sqrt(len(features))
     while True:
@@ -148,14 +147,15 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
             F.col("_d2").alias("d2"),
             ((F.col("_found") == F.col("_group_cells"))
              & (F.col("_last_before") < F.col("_need"))).alias("complete"),
-        ).cache()
-        cached.append(level)
+        )
+        # Checkpoints cut the plan: each level would otherwise carry every
+        # earlier level's plan twice over.
+        level = level.checkpoint(eager=True)
         found.append(level)
         if covers_all:
             break
         served = level.select(*keys, F.col(query_id).alias("_query")).distinct()
-        pending = pending.join(served, [*keys, "_query"], "left_anti").cache()
-        cached.append(pending)
+        pending = pending.join(served, [*keys, "_query"], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         width *= GROWTH
