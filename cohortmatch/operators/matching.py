@@ -135,7 +135,9 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     check_match_input(t, p, keys, n_feat)
 
     # Positions of treated rows within their group: the order they choose in.
-    t = _checkpoint(row_index(t, "tid", keys, output="ord", rows_per_bucket=rows_per_bucket))
+    # Positions are deterministic (ordered by a unique id), so caching is enough.
+    t = row_index(t, "tid", keys, output="ord", rows_per_bucket=rows_per_bucket).cache()
+    n_treated = t.count()
     cells = _checkpoint(
         p.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cap"))
         .withColumn("cell_id", F.monotonically_increasing_id())
@@ -148,7 +150,8 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     t = (
         t.join(vectors.select(*keys, *feats, "qid"), [*keys, *feats], "inner")
     )
-    t = rank_by_dense_order(t, [*keys, "qid"], "ord", output="slot", width=rows_per_bucket)
+    t = rank_by_dense_order(t, [*keys, "qid"], "ord", output="slot", width=rows_per_bucket,
+                            max_order=n_treated)
 
     def candidates_for(qvecs: DataFrame) -> DataFrame:
         return nearest_cells(qvecs, cells, feats, by=keys, query_id="qid", cell_id="cell_id",
@@ -216,16 +219,16 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             continue
         rounds += 1
         state = _checkpoint(_proposal_round(state, cand, lists, cells, keys, lookahead,
-                                            rows_per_bucket))
+                                            rows_per_bucket, n_treated))
 
-    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket)
+    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket, n_treated)
     out_keys = [] if keys == [ALL] else keys
     result = pairs.select(*out_keys, *PAIR_COLUMNS)
     return (result, rounds) if with_rounds else result
 
 
 def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells: DataFrame,
-                    keys: list[str], lookahead: int, width: int) -> DataFrame:
+                    keys: list[str], lookahead: int, width: int, n_treated: int) -> DataFrame:
     free = state.where(F.col("hold_cell").isNull())
     held = state.where(F.col("hold_cell").isNotNull())
     fill = held.groupBy(*keys, F.col("hold_cell").alias("cell_id")).agg(
@@ -272,7 +275,8 @@ def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells:
     untouched = held.join(
         touched.withColumnRenamed("cell_id", "hold_cell"), [*keys, "hold_cell"], "left_anti"
     )
-    ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width)
+    ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width,
+                                 max_order=n_treated)
     ranked = ranked.join(cells.select(*keys, "cell_id", "cap"), [*keys, "cell_id"], "inner")
     kept = F.col("_pos") <= F.col("cap")
     resolved = ranked.select(
@@ -285,10 +289,10 @@ def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells:
 
 
 def _assign(state: DataFrame, treated: DataFrame, pool: DataFrame, cells: DataFrame,
-            keys: list[str], feats: list[str], width: int) -> DataFrame:
+            keys: list[str], feats: list[str], width: int, n_treated: int) -> DataFrame:
     holders = rank_by_dense_order(
         state.select(*keys, "tid", "ord", F.col("hold_cell").alias("cell_id")),
-        [*keys, "cell_id"], "ord", output="slot", width=width,
+        [*keys, "cell_id"], "ord", output="slot", width=width, max_order=n_treated,
     )
     members = pool.join(cells.select(*keys, *feats, "cell_id"), [*keys, *feats], "inner")
     members = row_index(members, "cid", [*keys, "cell_id"], output="slot", rows_per_bucket=width)

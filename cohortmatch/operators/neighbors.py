@@ -6,7 +6,7 @@ grid of bucket width ``w``; a query joins the ``3**d`` buckets around its own.
 Every candidate closer than ``w`` lies in those buckets, so the candidates
 found strictly inside radius ``w`` are exactly the nearest ones, in exact
 order.  Queries that find too few there move to a coarser grid (``w`` times
-four) until they have enough or the radius spans all the data.  Dense regions
+eight) until they have enough or the radius spans all the data.  Dense regions
 are served by fine grids and sparse ones by coarse grids, and nothing is
 approximate: an LSH join would change the answer, so it is not used.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortmatch.functions.columns import squared_distance
 
-GROWTH = 4.0
+GROWTH = 8.0
 # Keep a margin below the covered radius so float rounding of floor(x / w)
 # can never push a counted candidate outside the scanned buckets.
 RADIUS_MARGIN = 1.0 - 1e-9
@@ -39,19 +39,21 @@ def _bucket_cols(features: Sequence[str], width: float, prefix: str) -> list:
     ]
 
 
-def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> float:
-    """Largest span of any feature over queries and cells together."""
-    both = cells.select(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(c_feats)]).unionByName(
-        queries.select(*[F.col(q).alias(f"_f{i}") for i, q in enumerate(q_feats)])
-    )
+def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[float, int]:
+    """Largest span of any feature over queries and cells together, and the cell count."""
+    both = cells.select(
+        *[F.col(c).alias(f"_f{i}") for i, c in enumerate(c_feats)], F.lit(1).alias("_is_cell")
+    ).unionByName(queries.select(
+        *[F.col(q).alias(f"_f{i}") for i, q in enumerate(q_feats)], F.lit(0).alias("_is_cell")
+    ))
     row = both.agg(
         *[F.min(f"_f{i}").alias(f"lo{i}") for i in range(len(c_feats))],
         *[F.max(f"_f{i}").alias(f"hi{i}") for i in range(len(c_feats))],
-        F.count(F.lit(1)).alias("n"),
+        F.sum("_is_cell").alias("cells"),
     ).first()
     spans = [row[f"hi{i}"] - row[f"lo{i}"] for i in range(len(c_feats))
              if row[f"hi{i}"] is not None]
-    return max(spans) if spans else 0.0
+    return (max(spans) if spans else 0.0), int(row["cells"] or 0)
 
 
 def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
@@ -87,9 +89,9 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
     )
     group_cells = cells_n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_cells"))
 
-    extent = _extent(cells_n, queries_n, c_feats, q_feats)
+    extent, n_cells = _extent(cells_n, queries_n, c_feats, q_feats)
+    n_cells = max(1, n_cells)
     if start_width is None:
-        n_cells = max(1, cells_n.count())
         start_width = extent / (n_cells ** (1.0 / len(features))) if extent > 0 else 1.0
     width = max(start_width, 1e-9)
     offsets = list(itertools.product((-1, 0, 1), repeat=len(features)))
@@ -154,8 +156,14 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
         found.append(level)
         if covers_all:
             break
-        served = level.select(*keys, F.col(query_id).alias("_query")).distinct()
-        pending = pending.join(served, [*keys, "_query"], "left_anti").checkpoint(eager=True)
+        # Queries still short: the originals minus those served so far.  The
+        # served sets come from checkpointed levels, so the plan stays small.
+        served = found[0].select(*keys, query_id)
+        for extra in found[1:]:
+            served = served.unionByName(extra.select(*keys, query_id))
+        pending = queries_n.join(
+            served.withColumnRenamed(query_id, "_query").distinct(), [*keys, "_query"], "left_anti"
+        )
         if pending.isEmpty():
             break
         width *= GROWTH

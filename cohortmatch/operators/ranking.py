@@ -41,13 +41,19 @@ def _numbered(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
 
 
 def rank_by_dense_order(df: DataFrame, by: Sequence[str], order_col: str,
-                        output: str = "position", width: int = ROWS_PER_BUCKET) -> DataFrame:
+                        output: str = "position", width: int = ROWS_PER_BUCKET,
+                        max_order: int | None = None) -> DataFrame:
     """Number rows 1..n within ``by`` by ``order_col``, a positive integer column.
 
     Suited to an order column that is already a dense position (1..n within
     some coarser group): buckets of ``width`` consecutive values each hold at
-    most ``width`` rows, with no sampling pass.
+    most ``width`` rows, with no sampling pass.  When ``max_order`` (the largest
+    possible value) fits in one bucket, a plain window is used: no group can
+    then exceed ``width`` rows.
     """
+    if max_order is not None and max_order <= width:
+        return df.withColumn(output, F.row_number().over(
+            Window.partitionBy(*by).orderBy(F.col(order_col))).cast("long"))
     bucket = F.floor((F.col(order_col) - F.lit(1)) / F.lit(width)).cast("long")
     return _numbered(df, by, [F.col(order_col)], bucket, output)
 
@@ -65,7 +71,9 @@ def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (),
     total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
     if buckets == 1:
-        return _numbered(df, by, order, F.lit(0).cast("long"), output)
+        # The whole input fits one bucket, so no group can exceed the bound.
+        return df.withColumn(output, F.row_number().over(
+            Window.partitionBy(*by).orderBy(*order)).cast("long"))
     probabilities = [i / buckets for i in range(1, buckets)]
     bounds = df.approxQuantile(order_col, probabilities, 0.25 / buckets)
     splits = sorted({float(b) for b in bounds})
