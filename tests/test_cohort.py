@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
-
 import pytest
 
-import cohortmatch
 from cohortmatch.operators.cohort import REPORT_COLUMNS, CohortSpec, build_cohort, conform_report, eligible_signups
+from cohortmatch.operators.sql import reference_sql
 from cohortmatch.sources.catalog import SchemaMismatch, Sources
 from conftest import duck
 
-SQL = Path(cohortmatch.__file__).parent / "operators" / "sql"
-
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -23,15 +19,15 @@ def rows(df):
 def test_build_cohort_equals_sql(spark, data_root, folder):
     path = data_root / folder
     got = build_cohort(Sources.at(spark, str(path)), "2019-05-01")
-    expected = duck(path).sql((SQL / "build_cohort.sql").read_text())
+    expected = duck(path).sql(reference_sql("build_cohort"))
     assert got.columns == list(REPORT_COLUMNS) == expected.columns
     assert rows(got) == sorted(tuple(r) for r in expected.fetchall())
 
 
 def test_build_cohort_on_odd_rows_equals_sql(spark, data_root):
-    odd = data_root.parent / "odd" if not (data_root / "odd").exists() else data_root / "odd"
+    odd = data_root / "odd"
     got = build_cohort(Sources.at(spark, str(odd)), "2019-05-01")
-    expected = duck(odd).sql((SQL / "build_cohort.sql").read_text()).fetchall()
+    expected = duck(odd).sql(reference_sql("build_cohort")).fetchall()
     assert rows(got) == sorted(tuple(r) for r in expected)
 
 
