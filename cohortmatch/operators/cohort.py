@@ -3,9 +3,11 @@ order and recruit measures, plus zeroed outcome columns filled in later.
 
 The whole table is one lazy plan.  Each source is filtered to the month before
 it is joined, so filters and column pruning reach the Parquet scans; the four
-dimensions are broadcast (their size is fixed); order lines are reduced to the
-cohort's buyers with a semi-join *before* they are aggregated, so the shuffle
-carries only lines of new members rather than every line of the month.
+dimensions are joined without hints, so Spark broadcasts them only while their
+estimated size stays under ``spark.sql.autoBroadcastJoinThreshold`` and falls
+back to a sort-merge join beyond it.  Order lines are reduced to the cohort's
+buyers with a semi-join *before* they are aggregated, so the shuffle carries
+only lines of new members rather than every line of the month.
 """
 
 from __future__ import annotations
@@ -129,8 +131,8 @@ def eligible_signups(sources: Sources, month, spec: CohortSpec = CohortSpec()) -
     titles = sources.titles.select("title_code", "title_rank")
     periods = sources.periods.select(F.col("period_start"))
     return (
-        panel.join(F.broadcast(titles), "title_code", "inner")
-        .join(F.broadcast(periods), F.col("period") == F.col("period_start"), "inner")
+        panel.join(titles, "title_code", "inner")
+        .join(periods, F.col("period") == F.col("period_start"), "inner")
         .select(
             "period", "member_id", "total_volume", "is_new", "title_code",
             "intent", "country_code", "is_active", "title_rank",
@@ -156,7 +158,7 @@ def badge_earners(sources: Sources, start, end, badge_id: int = GRADUATION_BADGE
         & F.col("awarded_on").between(_lit_date(start), _lit_date(end))
     ).select("account_id", "badge_id", "awarded_on")
     badges = sources.badges.where(F.col("badge_id") == badge_id).select("badge_id", "badge_title")
-    return awards.join(F.broadcast(badges), "badge_id", "inner").select(
+    return awards.join(badges, "badge_id", "inner").select(
         "account_id", "badge_id", "badge_title", "awarded_on"
     )
 
@@ -222,7 +224,7 @@ def recruit_rollup(sources: Sources, month, spec: CohortSpec = CohortSpec()) ->
     titles = sources.titles.select("title_code", "title_rank")
     return (
         sponsors.join(recruits, "member_id", "inner")
-        .join(F.broadcast(titles), "title_code", "left")
+        .join(titles, "title_code", "left")
         .where(F.col("sponsor_id").isNotNull())
         .groupBy("sponsor_id", "period")
         .agg(
@@ -292,7 +294,7 @@ def build_cohort(sources: Sources, month, snapshot_day=None,
             & (F.col("_snapshot_date") == F.col("_day")),
             "left",
         )
-        .join(F.broadcast(countries), F.col("country_code") == F.col("dim_country_code"), "left")
+        .join(countries, F.col("country_code") == F.col("dim_country_code"), "left")
         .join(
             grads,
             (F.col("account_id").cast("string") == F.col("grad_account_text"))

@@ -87,6 +87,7 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
         *[F.col(f).cast("double").alias(q) for f, q in zip(features, q_feats)],
         F.col(need_col).cast("long").alias("_need"),
     )
+    # One row per matching group (a month), so it is broadcast to the pairs.
     group_cells = cells_n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_cells"))
 
     extent, n_cells = _extent(cells_n, queries_n, c_feats, q_feats)

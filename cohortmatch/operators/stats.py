@@ -89,6 +89,7 @@ def trimmed_mean(df: DataFrame, value: str, by: Sequence[str] = (), trim: float
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     numbered = row_index(data.select(*keys, F.col(value).cast("double").alias("_v")),
                          "_v", keys, output="_pos", **kwargs)
+    # One row per group: the comparison groups are a handful of labels.
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.col("_n") * F.lit(trim))
     kept = numbered.join(F.broadcast(sizes), keys, "inner").where(
@@ -104,6 +105,7 @@ def median_abs_deviation(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     """Median and 1.4826 times the median absolute deviation from it, per group."""
     data, keys = _keyed(df.where(F.col(value).isNotNull()), by)
     v = F.col(value).cast("double")
+    # One row per group, so broadcasting the medians back is bounded.
     medians = data.groupBy(*keys).agg(F.percentile(v, 0.5).alias("median"))
     out = (
         data.join(F.broadcast(medians), keys, "inner")

@@ -89,7 +89,10 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "periods": ("period_start",),
 }
 
-# Dimensions of fixed size: safe to broadcast whatever the data volume.
+# Dimensions of fixed size.  Joins name no broadcast hint for them: Spark's
+# planner broadcasts a side only while its estimated size is under
+# spark.sql.autoBroadcastJoinThreshold, so a dimension that outgrew its promise
+# is joined by shuffle instead.
 DIMENSIONS = frozenset({"titles", "periods", "countries", "badges"})
 
 

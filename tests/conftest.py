@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from cohortmatch.session import local_session  # noqa: E402
+from cohortmatch.session import local_session
 
 PROJECT_TABLES = (
     "member_months", "titles", "periods", "program_snapshots", "countries",
