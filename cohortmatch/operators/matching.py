@@ -74,26 +74,37 @@ def _group_summary(df: DataFrame, keys: list[str], id_name: str, n_features: int
 
 
 def check_match_input(treated: DataFrame, pool: DataFrame, keys: list[str],
-                      n_features: int) -> None:
-    """Raise unless ids are unique and present, features are set and pools suffice."""
+                      n_features: int) -> tuple[int, int]:
+    """Raise unless ids are unique and present, features are set and pools suffice.
+
+    Returns the total numbers of treated and pool rows.  The per-group
+    summaries are reduced in the same pass to those totals and to the first
+    offending group, so nothing but one row reaches the driver.
+    """
     t = _group_summary(treated, keys, "tid", n_features).alias("t")
     p = _group_summary(pool, keys, "cid", n_features).alias("p")
-    problems = (
-        t.join(p, keys, "full")
-        .where(
-            (F.coalesce(F.col("t.rows"), F.lit(0)) > F.coalesce(F.col("p.rows"), F.lit(0)))
-            | (F.col("t.rows") != F.col("t.ids")) | (F.col("p.rows") != F.col("p.ids"))
-            | (F.col("t.null_features") > 0) | (F.col("p.null_features") > 0)
-            | (F.col("t.null_ids") > 0) | (F.col("p.null_ids") > 0)
-        )
-        .select(*keys, "t.rows", "t.ids", "t.null_features", "t.null_ids",
-                F.col("p.rows").alias("pool_rows"), F.col("p.ids").alias("pool_ids"),
-                F.col("p.null_features").alias("pool_null_features"),
-                F.col("p.null_ids").alias("pool_null_ids"))
-        .limit(20)
-        .collect()
+    t_rows = F.coalesce(F.col("t.rows"), F.lit(0))
+    p_rows = F.coalesce(F.col("p.rows"), F.lit(0))
+    bad = (
+        (t_rows > p_rows)
+        | (F.col("t.rows") != F.col("t.ids")) | (F.col("p.rows") != F.col("p.ids"))
+        | (F.col("t.null_features") > 0) | (F.col("p.null_features") > 0)
+        | (F.col("t.null_ids") > 0) | (F.col("p.null_ids") > 0)
     )
-    for row in problems:
+    problem = F.struct(
+        *[F.col(k) for k in keys], F.col("t.rows").alias("rows"), F.col("t.ids").alias("ids"),
+        F.col("t.null_features").alias("null_features"), F.col("t.null_ids").alias("null_ids"),
+        F.col("p.rows").alias("pool_rows"), F.col("p.ids").alias("pool_ids"),
+        F.col("p.null_features").alias("pool_null_features"),
+        F.col("p.null_ids").alias("pool_null_ids"),
+    )
+    summary = t.join(p, keys, "full").agg(
+        F.sum(t_rows).alias("treated_rows"),
+        F.sum(p_rows).alias("pool_rows"),
+        F.min(F.when(bad, problem)).alias("problem"),
+    ).first()
+    row = summary["problem"]
+    if row is not None:
         group = {k: row[k] for k in keys if k != ALL}
         if (row["null_features"] or 0) or (row["pool_null_features"] or 0):
             raise InvalidMatchInput(f"null or NaN matching features in group {group}")
@@ -105,6 +116,7 @@ def check_match_input(treated: DataFrame, pool: DataFrame, keys: list[str],
             f"group {group}: {row['rows'] or 0} treated rows but only "
             f"{row['pool_rows'] or 0} pool rows"
         )
+    return int(summary["treated_rows"] or 0), int(summary["pool_rows"] or 0)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -132,12 +144,12 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     feats = [f"_f{i}" for i in range(n_feat)]
     t = _prepare(treated, keys, id_col, features, "tid")
     p = _prepare(pool, keys, id_col, features, "cid")
-    check_match_input(t, p, keys, n_feat)
+    n_treated, n_pool = check_match_input(t, p, keys, n_feat)
 
     # Positions of treated rows within their group: the order they choose in.
     # Positions are deterministic (ordered by a unique id), so caching is enough.
-    t = row_index(t, "tid", keys, output="ord", rows_per_bucket=rows_per_bucket).cache()
-    n_treated = t.count()
+    t = row_index(t, "tid", keys, output="ord", rows_per_bucket=rows_per_bucket,
+                  total=n_treated).cache()
     cells = _checkpoint(
         p.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cap"))
         .withColumn("cell_id", F.monotonically_increasing_id())
@@ -171,7 +183,19 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             )).alias("slot"),
         )
     )
-    state = _checkpoint(
+    def with_lists(rows: DataFrame) -> DataFrame:
+        # Each row carries the length of its vector's list and whether the list
+        # holds the whole pool, so rounds and status checks need no extra join.
+        lists = cand.groupBy(*keys, "qid").agg(
+            F.max("rank").alias("_len"), F.max(F.col("complete").cast("int")).alias("_complete")
+        )
+        return rows.join(lists, [*keys, "qid"], "left").select(
+            *keys, "tid", "ord", "qid", "ptr", "hold_cell", "hold_rank",
+            F.coalesce(F.col("_len"), F.lit(0)).cast("long").alias("list_len"),
+            F.coalesce(F.col("_complete"), F.lit(0)).alias("complete"),
+        )
+
+    state = _checkpoint(with_lists(
         t.join(slots, [*keys, "qid", "slot"], "left")
         .select(
             *keys, "tid", "ord", "qid",
@@ -179,36 +203,23 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             F.lit(None).cast("long").alias("hold_cell"),
             F.lit(None).cast("long").alias("hold_rank"),
         )
-    )
+    ))
 
     rounds = 0
+    free = F.col("hold_cell").isNull()
+    past_end = free & (F.col("ptr") > F.col("list_len"))
     while True:
-        lists = cand.groupBy(*keys, "qid").agg(
-            F.max("rank").alias("list_len"), F.max(F.col("complete").cast("int")).alias("complete")
-        )
-        status = (
-            state.where(F.col("hold_cell").isNull())
-            .join(lists, [*keys, "qid"], "left")
-            .agg(
-                F.count(F.lit(1)).alias("free"),
-                F.sum(((F.col("ptr") > F.coalesce(F.col("list_len"), F.lit(0)))
-                       & (F.coalesce(F.col("complete"), F.lit(0)) == 0)).cast("long")).alias("short"),
-                F.sum(((F.col("ptr") > F.coalesce(F.col("list_len"), F.lit(0)))
-                       & (F.col("complete") == 1)).cast("long")).alias("stuck"),
-            )
-            .first()
-        )
+        status = state.agg(
+            F.sum(free.cast("long")).alias("free"),
+            F.sum((past_end & (F.col("complete") == 0)).cast("long")).alias("short"),
+            F.sum((past_end & (F.col("complete") == 1)).cast("long")).alias("stuck"),
+        ).first()
         if not status["free"]:
             break
         if status["stuck"]:
             raise PoolTooSmall("a treated row ran out of pool rows to propose to")
         if status["short"]:
-            short = (
-                state.where(F.col("hold_cell").isNull())
-                .join(lists, [*keys, "qid"], "left")
-                .where(F.col("ptr") > F.coalesce(F.col("list_len"), F.lit(0)))
-                .select(*keys, "qid").distinct()
-            )
+            short = state.where(past_end).select(*keys, "qid").distinct()
             vectors = _checkpoint(
                 vectors.join(short.withColumn("_grow", F.lit(True)), [*keys, "qid"], "left")
                 .withColumn("need", F.when(F.col("_grow"), F.col("need") * 4).otherwise(F.col("need")))
@@ -216,19 +227,20 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             )
             longer = candidates_for(vectors.join(short, [*keys, "qid"], "left_semi"))
             cand = _checkpoint(cand.join(short, [*keys, "qid"], "left_anti").unionByName(longer))
+            state = _checkpoint(with_lists(state.drop("list_len", "complete")))
             continue
         rounds += 1
-        state = _checkpoint(_proposal_round(state, cand, lists, cells, keys, lookahead,
+        state = _checkpoint(_proposal_round(state, cand, cells, keys, lookahead,
                                             rows_per_bucket, n_treated))
 
-    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket, n_treated)
+    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket, n_treated, n_pool)
     out_keys = [] if keys == [ALL] else keys
     result = pairs.select(*out_keys, *PAIR_COLUMNS)
     return (result, rounds) if with_rounds else result
 
 
-def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells: DataFrame,
-                    keys: list[str], lookahead: int, width: int, n_treated: int) -> DataFrame:
+def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: list[str],
+                    lookahead: int, width: int, n_treated: int) -> DataFrame:
     free = state.where(F.col("hold_cell").isNull())
     held = state.where(F.col("hold_cell").isNotNull())
     fill = held.groupBy(*keys, F.col("hold_cell").alias("cell_id")).agg(
@@ -254,22 +266,20 @@ def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells:
     with_prop = free.join(best, [*keys, "tid"], "left")
     # A row with no open cell in its window moves past it, but never beyond the
     # end of its list: ranks after the end are only examined once refilled.
-    idle = with_prop.where(F.col("prop_cell").isNull()).join(
-        lists.select(*keys, "qid", "list_len"), [*keys, "qid"], "left"
-    ).select(
+    idle = with_prop.where(F.col("prop_cell").isNull()).select(
         *keys, "tid", "ord", "qid",
-        F.least(F.col("ptr") + F.lit(lookahead),
-                F.coalesce(F.col("list_len"), F.lit(0)) + 1).alias("ptr"),
+        F.least(F.col("ptr") + F.lit(lookahead), F.col("list_len") + 1).alias("ptr"),
         F.lit(None).cast("long").alias("hold_cell"), F.lit(None).cast("long").alias("hold_rank"),
+        "list_len", "complete",
     )
     proposals = with_prop.where(F.col("prop_cell").isNotNull()).select(
         *keys, "tid", "ord", "qid", F.col("prop_cell").alias("cell_id"),
-        F.col("prop_rank").alias("cell_rank"),
+        F.col("prop_rank").alias("cell_rank"), "list_len", "complete",
     )
     touched = proposals.select(*keys, "cell_id").distinct()
     holders = held.select(
         *keys, "tid", "ord", "qid", F.col("hold_cell").alias("cell_id"),
-        F.col("hold_rank").alias("cell_rank"),
+        F.col("hold_rank").alias("cell_rank"), "list_len", "complete",
     )
     contenders = holders.join(touched, [*keys, "cell_id"], "left_semi").unionByName(proposals)
     untouched = held.join(
@@ -284,18 +294,21 @@ def _proposal_round(state: DataFrame, cand: DataFrame, lists: DataFrame, cells:
         F.when(kept, F.col("cell_rank")).otherwise(F.col("cell_rank") + 1).alias("ptr"),
         F.when(kept, F.col("cell_id")).alias("hold_cell"),
         F.when(kept, F.col("cell_rank")).alias("hold_rank"),
+        "list_len", "complete",
     )
     return untouched.unionByName(resolved).unionByName(idle)
 
 
 def _assign(state: DataFrame, treated: DataFrame, pool: DataFrame, cells: DataFrame,
-            keys: list[str], feats: list[str], width: int, n_treated: int) -> DataFrame:
+            keys: list[str], feats: list[str], width: int, n_treated: int,
+            n_pool: int) -> DataFrame:
     holders = rank_by_dense_order(
         state.select(*keys, "tid", "ord", F.col("hold_cell").alias("cell_id")),
         [*keys, "cell_id"], "ord", output="slot", width=width, max_order=n_treated,
     )
     members = pool.join(cells.select(*keys, *feats, "cell_id"), [*keys, *feats], "inner")
-    members = row_index(members, "cid", [*keys, "cell_id"], output="slot", rows_per_bucket=width)
+    members = row_index(members, "cid", [*keys, "cell_id"], output="slot", rows_per_bucket=width,
+                        total=n_pool)
     pairs = holders.join(
         members.select(*keys, "cell_id", "slot", "cid", *[F.col(f).alias(f"_c{f}") for f in feats]),
         [*keys, "cell_id", "slot"], "inner",

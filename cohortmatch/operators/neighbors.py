@@ -39,21 +39,25 @@ def _bucket_cols(features: Sequence[str], width: float, prefix: str) -> list:
     ]
 
 
-def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[float, int]:
-    """Largest span of any feature over queries and cells together, and the cell count."""
+def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[float, int, float]:
+    """Largest span of any feature over queries and cells together, the cell
+    count and the mean need of a query, in one pass."""
     both = cells.select(
-        *[F.col(c).alias(f"_f{i}") for i, c in enumerate(c_feats)], F.lit(1).alias("_is_cell")
+        *[F.col(c).alias(f"_f{i}") for i, c in enumerate(c_feats)], F.lit(1).alias("_is_cell"),
+        F.lit(None).cast("long").alias("_need"),
     ).unionByName(queries.select(
-        *[F.col(q).alias(f"_f{i}") for i, q in enumerate(q_feats)], F.lit(0).alias("_is_cell")
+        *[F.col(q).alias(f"_f{i}") for i, q in enumerate(q_feats)], F.lit(0).alias("_is_cell"),
+        "_need",
     ))
     row = both.agg(
         *[F.min(f"_f{i}").alias(f"lo{i}") for i in range(len(c_feats))],
         *[F.max(f"_f{i}").alias(f"hi{i}") for i in range(len(c_feats))],
         F.sum("_is_cell").alias("cells"),
+        F.avg("_need").alias("need"),
     ).first()
     spans = [row[f"hi{i}"] - row[f"lo{i}"] for i in range(len(c_feats))
              if row[f"hi{i}"] is not None]
-    return (max(spans) if spans else 0.0), int(row["cells"] or 0)
+    return (max(spans) if spans else 0.0), int(row["cells"] or 0), float(row["need"] or 1.0)
 
 
 def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
@@ -90,10 +94,13 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
     # One row per matching group (a month), so it is broadcast to the pairs.
     group_cells = cells_n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_cells"))
 
-    extent, n_cells = _extent(cells_n, queries_n, c_feats, q_feats)
+    extent, n_cells, mean_need = _extent(cells_n, queries_n, c_feats, q_feats)
     n_cells = max(1, n_cells)
     if start_width is None:
-        start_width = extent / (n_cells ** (1.0 / len(features))) if extent > 0 else 1.0
+        # Were cells spread evenly, a bucket of this width would hold about
+        # the mean need, so most queries are served by the first level.
+        share = min(1.0, max(1.0, mean_need) / n_cells)
+        start_width = extent * share ** (1.0 / len(features)) if extent > 0 else 1.0
     width = max(start_width, 1e-9)
     offsets = list(itertools.product((-1, 0, 1), repeat=len(features)))
     offset_rows = F.array(*[

@@ -60,15 +60,17 @@ def rank_by_dense_order(df: DataFrame, by: Sequence[str], order_col: str,
 
 def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (),
               output: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET,
-              tie_breakers: Sequence[str] = ()) -> DataFrame:
+              tie_breakers: Sequence[str] = (), total: int | None = None) -> DataFrame:
     """Number rows 1..n within ``by`` in ascending ``order_col`` (numeric), gap-free.
 
     Bucket bounds are approximate quantiles of ``order_col`` computed once, so
     each (group, bucket) holds about ``rows_per_bucket`` rows at most whatever
-    the group sizes.  Equal order values always share a bucket.
+    the group sizes.  Equal order values always share a bucket.  ``total``,
+    the row count of ``df`` when the caller already knows it, saves a count.
     """
     order = [F.col(order_col), *[F.col(c) for c in tie_breakers]]
-    total = df.count()
+    if total is None:
+        total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
     if buckets == 1:
         # The whole input fits one bucket, so no group can exceed the bound.
