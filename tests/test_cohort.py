@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from cohortmatch.operators.cohort import REPORT_COLUMNS, CohortSpec, build_cohort, conform_report, eligible_signups
-from cohortmatch.operators.sql import reference_sql
+from cohortmatch.plans.sql import reference_sql
 from cohortmatch.sources.catalog import SchemaMismatch, Sources
 from conftest import duck
 

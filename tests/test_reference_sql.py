@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from cohortmatch.operators.sql import reference_names, reference_sql
+from cohortmatch.plans.sql import reference_names, reference_sql
 from cohortmatch.plans import jobs
 from conftest import duck
 
