@@ -371,3 +371,30 @@ def nearest_controls(treated: DataFrame, pool: DataFrame, features: Sequence[str
         F.col("cid").alias("control_id"),
         distance.alias("distance"),
     )
+
+
+def match_workload(members: DataFrame, features: Sequence[str], arm_col: str = "arm",
+                   treated: str = "treated", pool: str = "pool",
+                   by: Sequence[str] = ("period",)) -> DataFrame:
+    """Per group: what the matcher will face.
+
+    Returns ``by``, ``treated`` and ``pool`` row counts, ``treated_vectors``
+    and ``pool_cells`` (distinct feature vectors of each arm: the matcher
+    works on these, not on members) and ``largest_cell`` with its share of
+    the pool, which shows how hot the most common pool vector is.
+    """
+    keys = list(by)
+    feats = [F.col(f).cast("double") for f in features]
+    vectors = members.where(F.col(arm_col).isin(treated, pool)).groupBy(
+        *keys, arm_col, *feats
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    is_t = F.col(arm_col) == treated
+    is_p = F.col(arm_col) == pool
+    out = vectors.groupBy(*keys).agg(
+        F.sum(F.when(is_t, F.col("_rows")).otherwise(0)).alias("treated"),
+        F.sum(F.when(is_p, F.col("_rows")).otherwise(0)).alias("pool"),
+        F.sum(is_t.cast("long")).alias("treated_vectors"),
+        F.sum(is_p.cast("long")).alias("pool_cells"),
+        F.max(F.when(is_p, F.col("_rows"))).alias("largest_cell"),
+    )
+    return out.withColumn("largest_cell_share", F.try_divide(F.col("largest_cell"), F.col("pool")))

@@ -116,3 +116,49 @@ def matched_outcome_summary(mc: MatchedCohort, sources: Sources) -> DataFrame:
 def labelled_cohort_rows(mc: MatchedCohort) -> DataFrame:
     """Every cohort row (repeats kept) flagged by the match and labelled by group."""
     return label_groups(mc.flagged())
+
+
+def covariate_balance(mc: MatchedCohort, covariates: Sequence[str] = ("volume", "recruits", "intent"),
+                      by: Sequence[str] = ("period",)) -> DataFrame:
+    """Per month and covariate: the standardised mean difference of participants
+    against the whole pool (before matching) and against their matched controls.
+
+    The difference of means is divided by ``sqrt((var_t + var_c) / 2)`` with
+    sample variances (Rosenbaum and Rubin's balance measure); it is null when
+    both groups are constant.  Members are unpivoted to one row per covariate,
+    so one aggregation with a single shuffle covers every covariate.
+    """
+    members = labelled_members(mc)
+    long = members.select(
+        *by, "arm", "is_control",
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("covariate"), F.col(c).cast("double").alias("value"))
+            for c in covariates
+        ])),
+    )
+    treated = F.col("arm") == "treated"
+    pool = F.col("arm") == "pool"
+    control = pool & (F.col("is_control") == 1)
+    v = F.col("value")
+    stats = long.groupBy(*by, "covariate").agg(
+        F.sum(treated.cast("long")).alias("treated"),
+        F.sum(pool.cast("long")).alias("pool"),
+        F.sum(control.cast("long")).alias("controls"),
+        F.avg(F.when(treated, v)).alias("treated_mean"),
+        F.avg(F.when(pool, v)).alias("pool_mean"),
+        F.avg(F.when(control, v)).alias("control_mean"),
+        F.var_samp(F.when(treated, v)).alias("_vt"),
+        F.var_samp(F.when(pool, v)).alias("_vp"),
+        F.var_samp(F.when(control, v)).alias("_vc"),
+    )
+
+    def smd(other_mean: str, other_var: str):
+        spread = F.sqrt((F.col("_vt") + F.col(other_var)) / F.lit(2.0))
+        return F.try_divide(F.col("treated_mean") - F.col(other_mean),
+                            F.when(spread > 0, spread))
+
+    return stats.select(
+        *by, "covariate", "treated", "pool", "controls", "treated_mean", "pool_mean",
+        "control_mean", smd("pool_mean", "_vp").alias("smd_before"),
+        smd("control_mean", "_vc").alias("smd_after"),
+    )

@@ -26,6 +26,7 @@ from cohortmatch.operators.arms import (
     union_arms,
 )
 from cohortmatch.operators.cohort import SIX_COUNTRIES, CohortSpec, conform_report
+from cohortmatch.operators.matching import match_workload as match_workload_op
 from cohortmatch.operators.matching import nearest_controls
 from cohortmatch.operators.outcomes import (
     backfill_lifetime as backfill_lifetime_op,
@@ -566,6 +567,31 @@ def matched_outcome_differences(spark, source_dir, first="2018-01-01", last="201
     )
 
 
+def cohort_balance_by_covariate(spark, source_dir, first="2018-01-01", last="2019-11-01",
+                                variant="volume", countries=COUNTRIES):
+    """Per month and covariate: standardised mean differences before and after matching."""
+    sources = _sources(spark, source_dir)
+    mc = matched_cohort(sources, month_range(first, last), variant, _spec(countries))
+    return cmp.covariate_balance(mc).select(
+        "period", "covariate", "treated", "pool", "controls", "treated_mean", "pool_mean",
+        "control_mean", "smd_before", "smd_after",
+    )
+
+
+def match_workload(spark, source_dir, first="2018-01-01", last="2019-11-01", variant="volume",
+                   countries=COUNTRIES):
+    """Per month: participants, pool, distinct vectors and the hottest pool cell."""
+    from cohortmatch.plans.study import cohort_members
+
+    sources = _sources(spark, source_dir)
+    cohort = cohort_ops.build_cohort(sources, month_range(first, last), None, _spec(countries))
+    members = cohort_members(cohort, variant)
+    return match_workload_op(members, VARIANT_FEATURES[variant]).select(
+        "period", "treated", "pool", "treated_vectors", "pool_cells", "largest_cell",
+        "largest_cell_share",
+    )
+
+
 def raw_covariate_study(spark, source_dir, month=DEFAULT_MONTH, backfill_month="2019-02-01",
                         report_path=None, countries=COUNTRIES):
     """Store month M matched on raw covariates, backfill month B, describe M's groups."""
