@@ -1,73 +1,45 @@
 """Streaming rollups that stay exact however late rows arrive.
 
 Order lines and badge awards arrive over time, and a line may belong to a
-commission month that closed long ago, so no watermark may drop it.  Each job
-is a stateful streaming aggregation at the finest grain it needs (an order, or
-an account in a month) in ``update`` mode; every micro-batch upserts the keys
-it changed into a Parquet state table partitioned by month, using dynamic
-partition overwrite of just the months it touched.  The upsert replaces rows
-by key with their full running totals, so replaying a batch after a restart
-gives the same table, and the streaming checkpoint makes sure no input file
-is read twice.  The final per-month numbers are a batch rollup of that table.
+commission month that closed long ago, so no watermark may drop it.  Instead
+of keeping running totals in a streaming state store (which, without a
+watermark, would grow with every key ever seen) each micro-batch is
+pre-aggregated on its own to the finest grain it needs (an order, or an
+account in a month) and written as one partition of a Parquet table, keyed by
+the batch id.  A batch therefore writes only as much as it read, whatever the
+size of the history.  Dynamic partition overwrite makes a replayed batch
+replace its own partition, and the streaming checkpoint makes sure no input
+file is read twice, so a restart neither loses nor double-counts a line.  The
+final per-month numbers are a batch rollup that first merges the partials of
+each key across batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmatch.functions.columns import round_half_away
 from cohortmatch.operators.cohort import GRADUATION_BADGE
-from cohortmatch.sources.report_store import path_exists, remove_own_folder
-from cohortmatch.session import work_folder
 
 ORDER_LINES_DDL = (
     "order_id bigint, buyer_id bigint, period date, unit_volume double, quantity bigint, "
     "on_order int, loaded_at timestamp"
 )
 BADGE_AWARDS_DDL = "account_id string, badge_id bigint, awarded_on date, channel string"
+BATCH = "batch"
 
 
-def _key_match(keys: Sequence[str], left: str, right: str):
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert_partitions(spark: SparkSession, batch: DataFrame, state_path: str,
-                      keys: Sequence[str], partition_col: str) -> None:
-    """Replace rows of ``state_path`` by key (nulls equal) with ``batch``'s rows.
+def write_partial(partial: DataFrame, state_path: str, batch_id: int) -> None:
+    """Store one micro-batch's aggregate as partition ``batch=<batch_id>``.
 
-    Only the partitions present in the batch are rewritten.  Safe to repeat.
+    Rewriting the same batch id replaces only that partition, so a batch
+    replayed after a failure leaves the table as a single run would.
     """
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    staged_batch = work_folder(spark, "stream-batch")
-    batch.write.parquet(staged_batch)
-    merged_folder = work_folder(spark, "stream-merge")
-    try:
-        fresh = spark.read.parquet(staged_batch)
-        if path_exists(spark, state_path):
-            old = spark.read.schema(fresh.schema).parquet(state_path).where(
-                F.col(partition_col).isin(touched)
-            )
-            kept = old.alias("o").join(fresh.alias("n"), _key_match(keys, "o", "n"), "left_anti")
-            merged = kept.select(*fresh.columns).unionByName(fresh)
-        else:
-            merged = fresh
-        merged.write.parquet(merged_folder)
-        (spark.read.schema(fresh.schema).parquet(merged_folder).write
-         .partitionBy(partition_col).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(state_path))
-    finally:
-        remove_own_folder(spark, staged_batch)
-        remove_own_folder(spark, merged_folder)
+    (partial.withColumn(BATCH, F.lit(batch_id).cast("long")).write
+     .partitionBy(BATCH).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(state_path))
 
 
 def _source(spark: SparkSession, folder: str, ddl: str, table: str | None,
@@ -83,33 +55,42 @@ def _source(spark: SparkSession, folder: str, ddl: str, table: str | None,
 def start_order_rollup(spark: SparkSession, lines_folder: str, state_path: str,
                        checkpoint_path: str, table: str | None = None,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream order lines into per-order running totals kept at ``state_path``.
+    """Stream order lines into per-batch order totals kept at ``state_path``.
 
     ``lines_folder`` holds Parquet files of order lines; ``table`` restricts the
     stream to ``<table>.parquet`` inside it.  Lines are never dropped for
     lateness.
     """
     lines = _source(spark, lines_folder, ORDER_LINES_DDL, table, files_per_batch)
-    totals = lines.where(F.col("on_order") == 1).groupBy("buyer_id", "period", "order_id").agg(
-        F.sum(F.col("unit_volume") * F.col("quantity")).alias("order_volume"),
-        F.count(F.lit(1)).alias("lines"),
+    counted = lines.where(F.col("on_order") == 1).select(
+        "buyer_id", "period", "order_id", (F.col("unit_volume") * F.col("quantity")).alias("_v")
     )
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(spark, batch, state_path, ["buyer_id", "period", "order_id"], "period")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("buyer_id", "period", "order_id").agg(
+            F.sum("_v").alias("order_volume"), F.count(F.lit(1)).alias("lines"),
+        )
+        write_partial(partial, state_path, batch_id)
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_path))
+    writer = counted.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def order_rollup_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Per buyer and month: order count and volume rounded once, from the state table."""
+    """Per buyer and month: order count and volume rounded once, from the batch partials.
+
+    An order's lines can arrive in several batches, so partials are first
+    merged per order; orders without an id are not counted, as in the batch job.
+    """
     state = spark.read.schema(
-        "buyer_id bigint, order_id bigint, order_volume double, lines bigint, period date"
+        "buyer_id bigint, period date, order_id bigint, order_volume double, lines bigint, "
+        f"{BATCH} bigint"
     ).parquet(state_path)
-    return state.groupBy("buyer_id", "period").agg(
+    orders = state.groupBy("buyer_id", "period", "order_id").agg(
+        F.sum("order_volume").alias("order_volume")
+    )
+    return orders.groupBy("buyer_id", "period").agg(
         F.count("order_id").alias("order_count"),
         round_half_away(F.sum("order_volume"), 0).alias("volume"),
     )
@@ -119,25 +100,27 @@ def start_graduation_counts(spark: SparkSession, awards_folder: str, state_path:
                             checkpoint_path: str, table: str | None = None,
                             badge_id: int = GRADUATION_BADGE, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Stream badge awards into per-(month, account text) award counts at ``state_path``."""
+    """Stream badge awards into per-batch (month, account text) award counts at ``state_path``."""
     awards = _source(spark, awards_folder, BADGE_AWARDS_DDL, table, files_per_batch)
-    counts = awards.where(F.col("badge_id") == badge_id).groupBy(
+    graduations = awards.where(F.col("badge_id") == badge_id).select(
         F.trunc("awarded_on", "month").alias("month"), "account_id"
-    ).agg(F.count(F.lit(1)).alias("awards"))
+    )
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(spark, batch, state_path, ["month", "account_id"], "month")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("awards"))
+        write_partial(partial, state_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_path))
+    writer = graduations.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def graduations_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Per month: distinct graduating account texts and award rows."""
-    state = spark.read.schema("account_id string, awards bigint, month date").parquet(state_path)
-    return state.groupBy("month").agg(
+    state = spark.read.schema(f"month date, account_id string, awards bigint, {BATCH} bigint") \
+        .parquet(state_path)
+    accounts = state.groupBy("month", "account_id").agg(F.sum("awards").alias("awards"))
+    return accounts.groupBy("month").agg(
         F.count(F.lit(1)).alias("graduations"),
         F.sum("awards").cast("bigint").alias("awards"),
     )

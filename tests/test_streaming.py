@@ -48,3 +48,28 @@ def test_graduations_count_distinct_texts(spark, data_root):
     expected = {r.month: (r.g, r.a) for r in awards.groupBy(F.trunc("awarded_on", "month").alias("month")).agg(
         F.count_distinct("account_id").alias("g"), F.count(F.lit(1)).alias("a")).collect()}
     assert got == expected
+
+
+def test_split_order_and_replayed_batch_count_once(spark):
+    # Made-up order lines: order 7 has one line in each batch, one of them
+    # arriving months late; order ids may be null (retail lines).
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="cohortmatch-stream-")
+    state = os.path.join(work, "state")
+    schema = "buyer_id bigint, period date, order_id bigint, _v double"
+    may = dt.date(2019, 5, 1)
+    first = spark.createDataFrame([(1, may, 7, 2.5), (1, may, None, 4.0), (2, may, 8, 1.25)], schema)
+    late = spark.createDataFrame([(1, may, 7, 0.75)], schema)
+
+    def partial(batch):
+        return batch.groupBy("buyer_id", "period", "order_id").agg(
+            F.sum("_v").alias("order_volume"), F.count(F.lit(1)).alias("lines"))
+
+    rollups.write_partial(partial(first), state, 0)
+    rollups.write_partial(partial(late), state, 1)
+    rollups.write_partial(partial(late), state, 1)  # the same batch replayed after a failure
+    got = {(r.buyer_id, r.order_count, r.volume)
+           for r in rollups.order_rollup_from_state(spark, state).collect()}
+    # Buyer 1: order 7 (2.5 + 0.75) and the id-less line; only order 7 is counted.
+    assert got == {(1, 1, 7.0), (2, 1, 1.0)}
