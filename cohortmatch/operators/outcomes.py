@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmatch.functions.columns import null_safe_changed, round_half_away
-from cohortmatch.functions.dates import as_date
+from cohortmatch.functions.dates import add_months_py, as_date
 
 LIFETIME_COLUMNS = ("lifetime_value", "lifetime_recruits", "lifetime_intents")
 CHANGED = "_changed"
@@ -49,13 +49,22 @@ def panel_value_lookup(panel: DataFrame, value_col: str = "total_volume") -> Dat
 
 
 def next_period_value(df: DataFrame, panel: DataFrame, value_col: str = "total_volume",
-                      months: int = 1, output: str = "next_value") -> DataFrame:
+                      months: int = 1, output: str = "next_value",
+                      only: Column | None = None) -> DataFrame:
     """Add the same member's panel value exactly ``months`` calendar months later.
 
     A later month never stands in for a missing one (this is an exact-key
-    lookup, not ``lead``).  Null when there is no such row.
+    lookup, not ``lead``).  Null when there is no such row.  With ``only``,
+    rows of ``df`` failing that predicate are not looked up (their value is null).
+
+    The panel is first reduced to the wanted (member, month) keys with a
+    semi-join, so only those rows are aggregated: a small key set is
+    broadcast and filters the panel where it is read, and a large one shares
+    the semi-join's partitioning with the aggregation that follows.
     """
-    lookup = panel_value_lookup(panel, value_col)
+    keys = df if only is None else df.where(only)
+    wanted = keys.select("member_id", F.add_months(F.col("period"), months).alias("period"))
+    lookup = panel_value_lookup(panel.join(wanted, ["member_id", "period"], "left_semi"), value_col)
     joined = df.join(
         lookup,
         (F.col("member_id") == F.col("_lookup_member"))
@@ -86,7 +95,12 @@ def _in_range(start, end) -> Column:
 def backfill_next_volume(report: DataFrame, panel: DataFrame, start, end) -> DataFrame:
     """Next-month volume for report rows with period in [start, end]; null when absent."""
     columns = [c for c in report.columns if c != CHANGED]
-    looked = next_period_value(report, panel, output="_next")
+    # Only the months after the range can be looked up; saying so lets the
+    # filter reach the panel's scan instead of arriving through the join.
+    following = panel.where(F.col("period").between(
+        F.lit(add_months_py(start, 1)), F.lit(add_months_py(end, 1))
+    ))
+    looked = next_period_value(report, following, output="_next", only=_in_range(start, end))
     new = F.when(_in_range(start, end), round_half_away("_next", 0).cast("double")).otherwise(
         F.col("next_volume")
     )
