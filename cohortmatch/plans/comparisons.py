@@ -162,3 +162,47 @@ def covariate_balance(mc: MatchedCohort, covariates: Sequence[str] = ("volume",
         "control_mean", smd("pool_mean", "_vp").alias("smd_before"),
         smd("control_mean", "_vc").alias("smd_after"),
     )
+
+
+# Two-sided 95% quantile of the standard normal distribution.
+NORMAL_95 = 1.959963984540054
+
+
+def effect_estimates(diffs: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Per group and outcome: the paired effect of the program with its uncertainty.
+
+    ``diffs`` is :func:`pair_outcome_differences`.  For next-month volume,
+    retention and lifetime value this gives the pairs with a difference, the
+    mean and sample standard deviation of the paired differences, the
+    standard error and a normal 95% interval.  For retention it also gives
+    the discordant pairs (only the participant retained, only the control
+    retained), the counts McNemar's test compares.  One unpivot and one
+    aggregation; no pair leaves its partition before the partial aggregates.
+    """
+    outcomes = {"next_volume": "next_volume_diff", "retained": "retained_diff",
+                "lifetime_value": "lifetime_diff"}
+    long = diffs.select(
+        *by, "treated_retained", "control_retained",
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("outcome"), F.col(col).cast("double").alias("diff"))
+            for name, col in outcomes.items()
+        ])),
+    )
+    retention = F.col("outcome") == "retained"
+    stats = long.groupBy(*by, "outcome").agg(
+        F.count("diff").alias("pairs"),
+        F.avg("diff").alias("mean_diff"),
+        F.stddev_samp("diff").alias("sd_diff"),
+        F.sum(F.when(retention & (F.col("treated_retained") == 1) & (F.col("control_retained") == 0), 1)
+              .otherwise(0)).cast("bigint").alias("treated_only"),
+        F.sum(F.when(retention & (F.col("treated_retained") == 0) & (F.col("control_retained") == 1), 1)
+              .otherwise(0)).cast("bigint").alias("control_only"),
+    )
+    se = F.col("sd_diff") / F.sqrt(F.col("pairs").cast("double"))
+    return stats.select(
+        *by, "outcome", "pairs", "mean_diff", "sd_diff", se.alias("std_error"),
+        (F.col("mean_diff") - F.lit(NORMAL_95) * se).alias("ci_low"),
+        (F.col("mean_diff") + F.lit(NORMAL_95) * se).alias("ci_high"),
+        F.when(retention, F.col("treated_only")).alias("treated_only"),
+        F.when(retention, F.col("control_only")).alias("control_only"),
+    )

@@ -592,6 +592,17 @@ def match_workload(spark, source_dir, first="2018-01-01", last="2019-11-01", var
     )
 
 
+def matched_effect_estimates(spark, source_dir, first="2018-01-01", last="2019-11-01",
+                             countries=COUNTRIES):
+    """Per month and outcome: paired effect, standard error, 95% interval and discordant pairs."""
+    sources = _sources(spark, source_dir)
+    mc = matched_cohort(sources, month_range(first, last), "volume", _spec(countries))
+    return cmp.effect_estimates(cmp.pair_outcome_differences(mc, sources)).select(
+        "period", "outcome", "pairs", "mean_diff", "sd_diff", "std_error", "ci_low", "ci_high",
+        "treated_only", "control_only",
+    )
+
+
 def raw_covariate_study(spark, source_dir, month=DEFAULT_MONTH, backfill_month="2019-02-01",
                         report_path=None, countries=COUNTRIES):
     """Store month M matched on raw covariates, backfill month B, describe M's groups."""

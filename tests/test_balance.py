@@ -88,3 +88,31 @@ def test_match_workload_counts_cells(spark, data_root):
     assert r["treated_vectors"] == treated["volume"].nunique()
     assert r["pool_cells"] == pool["volume"].nunique()
     assert r["largest_cell"] == pool["volume"].value_counts().max()
+
+
+def test_effect_estimates_equal_brute_force(spark, data_root):
+    from cohortmatch.plans.comparisons import effect_estimates, pair_outcome_differences
+
+    sources = Sources.at(spark, str(data_root / "odd"))
+    mc = matched_cohort(sources, [dt.date(2019, 4, 1), dt.date(2019, 5, 1)], "volume")
+    diffs = pair_outcome_differences(mc, sources)
+    pdf = diffs.toPandas()
+    got = {(r["period"], r["outcome"]): r for r in effect_estimates(diffs).collect()}
+    columns = {"next_volume": "next_volume_diff", "retained": "retained_diff",
+               "lifetime_value": "lifetime_diff"}
+    assert len(got) == 3 * pdf["period"].nunique()
+    for (period, outcome), r in got.items():
+        part = pdf[pdf["period"] == period]
+        d = part[columns[outcome]].dropna().astype(float)
+        assert r["pairs"] == len(d)
+        assert close(r["mean_diff"], d.mean() if len(d) else None)
+        sd = d.std(ddof=1) if len(d) > 1 else None
+        assert close(r["sd_diff"], sd)
+        if sd is not None:
+            se = sd / math.sqrt(len(d))
+            assert close(r["ci_low"], d.mean() - 1.959963984540054 * se)
+        if outcome == "retained":
+            assert r["treated_only"] == int(((part.treated_retained == 1) & (part.control_retained == 0)).sum())
+            assert r["control_only"] == int(((part.treated_retained == 0) & (part.control_retained == 1)).sum())
+        else:
+            assert r["treated_only"] is None
