@@ -5,9 +5,11 @@ The whole table is one lazy plan.  Each source is filtered to the month before
 it is joined, so filters and column pruning reach the Parquet scans; the four
 dimensions are joined without hints, so Spark broadcasts them only while their
 estimated size stays under ``spark.sql.autoBroadcastJoinThreshold`` and falls
-back to a sort-merge join beyond it.  Order lines are reduced to the cohort's
-buyers with a semi-join *before* they are aggregated, so the shuffle carries
-only lines of new members rather than every line of the month.
+back to a sort-merge join beyond it.  Order lines are rolled up per order and
+then per buyer and month before they meet the cohort: both aggregations
+combine map-side, so the shuffles carry partial sums rather than lines, and a
+buyer holding a large share of the lines (the house account) never lands in
+one task.
 """
 
 from __future__ import annotations
@@ -276,8 +278,10 @@ def build_cohort(sources: Sources, month, snapshot_day=None,
         F.col("badge_id").alias("grad_badge_id"),
         F.col("awarded_on").alias("_awarded_on"),
     )
-    cohort_keys = signups.select(F.col("member_id").alias("buyer_id"), "period").distinct()
-    orders = monthly_order_rollup(sources, months, buyers=cohort_keys).select(
+    # Aggregate before joining: per-order partials spread a hot buyer (the
+    # house account) over many tasks, and map-side combining leaves at most
+    # one row per task for each buyer-month before the second shuffle.
+    orders = monthly_order_rollup(sources, months).select(
         F.col("buyer_id"), F.col("period").alias("order_period"),
         F.col("order_count").alias("m_orders"), F.col("volume").alias("m_volume"),
     )
