@@ -278,12 +278,17 @@ def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: l
     )
     touched = proposals.select(*keys, "cell_id").distinct()
     holders = held.select(
-        *keys, "tid", "ord", "qid", F.col("hold_cell").alias("cell_id"),
+        *keys, "tid", "ord", "qid", "ptr", F.col("hold_cell").alias("cell_id"),
         F.col("hold_rank").alias("cell_rank"), "list_len", "complete",
     )
-    contenders = holders.join(touched, [*keys, "cell_id"], "left_semi").unionByName(proposals)
-    untouched = held.join(
-        touched.withColumnRenamed("cell_id", "hold_cell"), [*keys, "hold_cell"], "left_anti"
+    # Both splits of the holders read the same frame with the same key, so
+    # Spark shuffles the holders once and reuses that exchange.
+    contenders = holders.join(touched, [*keys, "cell_id"], "left_semi").unionByName(
+        proposals.withColumn("ptr", F.col("cell_rank"))
+    )
+    untouched = holders.join(touched, [*keys, "cell_id"], "left_anti").select(
+        *keys, "tid", "ord", "qid", "ptr", F.col("cell_id").alias("hold_cell"),
+        F.col("cell_rank").alias("hold_rank"), "list_len", "complete",
     )
     ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width,
                                  max_order=n_treated)
