@@ -39,9 +39,9 @@ def _bucket_cols(features: Sequence[str], width: float, prefix: str) -> list:
     ]
 
 
-def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[float, int, float]:
+def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[float, int, float, int]:
     """Largest span of any feature over queries and cells together, the cell
-    count and the mean need of a query, in one pass."""
+    count, the mean need of a query and the query count, in one pass."""
     both = cells.select(
         *[F.col(c).alias(f"_f{i}") for i, c in enumerate(c_feats)], F.lit(1).alias("_is_cell"),
         F.lit(None).cast("long").alias("_need"),
@@ -54,10 +54,12 @@ def _extent(cells: DataFrame, queries: DataFrame, c_feats, q_feats) -> tuple[flo
         *[F.max(f"_f{i}").alias(f"hi{i}") for i in range(len(c_feats))],
         F.sum("_is_cell").alias("cells"),
         F.avg("_need").alias("need"),
+        F.sum(F.lit(1) - F.col("_is_cell")).alias("queries"),
     ).first()
     spans = [row[f"hi{i}"] - row[f"lo{i}"] for i in range(len(c_feats))
              if row[f"hi{i}"] is not None]
-    return (max(spans) if spans else 0.0), int(row["cells"] or 0), float(row["need"] or 1.0)
+    return ((max(spans) if spans else 0.0), int(row["cells"] or 0), float(row["need"] or 1.0),
+            int(row["queries"] or 0))
 
 
 def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
@@ -94,7 +96,7 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
     # One row per matching group (a month), so it is broadcast to the pairs.
     group_cells = cells_n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_cells"))
 
-    extent, n_cells, mean_need = _extent(cells_n, queries_n, c_feats, q_feats)
+    extent, n_cells, mean_need, n_queries = _extent(cells_n, queries_n, c_feats, q_feats)
     n_cells = max(1, n_cells)
     if start_width is None:
         # Were cells spread evenly, a bucket of this width would hold about
@@ -113,6 +115,7 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
 
     pending = queries_n
     found: list[DataFrame] = []
+    served_total = 0
     # Two points can be as far apart as the span times sqrt(d) (the diagonal).
     diagonal = extent * math.sqrt(len(features))
     while True:
@@ -164,6 +167,12 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
         found.append(level)
         if covers_all:
             break
+        # Levels serve disjoint queries, and a served query has exactly one
+        # first-ranked row, so counting those on the checkpoint tells whether
+        # any query is still pending without joining back to the queries.
+        served_total += level.where(F.col("rank") == 1).count()
+        if served_total >= n_queries:
+            break
         # Queries still short: the originals minus those served so far.  The
         # served sets come from checkpointed levels, so the plan stays small.
         served = found[0].select(*keys, query_id)
@@ -172,8 +181,6 @@ def nearest_cells(queries: DataFrame, cells: DataFrame, features: Sequence[str],
         pending = queries_n.join(
             served.withColumnRenamed(query_id, "_query").distinct(), [*keys, "_query"], "left_anti"
         )
-        if pending.isEmpty():
-            break
         width *= GROWTH
     result = found[0]
     for extra in found[1:]:
