@@ -169,7 +169,8 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
         return nearest_cells(qvecs, cells, feats, by=keys, query_id="qid", cell_id="cell_id",
                              need_col="need", weight_col="cap")
 
-    cand = _checkpoint(candidates_for(vectors))
+    # Already a union of checkpointed levels, so its lineage is short as it is.
+    cand = candidates_for(vectors)
 
     # The j-th identical treated row starts at the cell holding slot j of the list.
     slots = (
