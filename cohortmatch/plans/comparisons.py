@@ -174,7 +174,9 @@ def effect_estimates(diffs: DataFrame, by: Sequence[str] = ("period",)) -> DataF
     ``diffs`` is :func:`pair_outcome_differences`.  For next-month volume,
     retention and lifetime value this gives the pairs with a difference, the
     mean and sample standard deviation of the paired differences, the
-    standard error and a normal 95% interval.  For retention it also gives
+    standard error and a normal 95% interval (with few pairs a Student t
+    interval would be wider; at cohort sizes in the thousands the two agree
+    to the second decimal).  For retention it also gives
     the discordant pairs (only the participant retained, only the control
     retained), the counts McNemar's test compares.  One unpivot and one
     aggregation; no pair leaves its partition before the partial aggregates.
