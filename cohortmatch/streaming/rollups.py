@@ -12,12 +12,21 @@ replace its own partition, and the streaming checkpoint makes sure no input
 file is read twice, so a restart neither loses nor double-counts a line.  The
 final per-month numbers are a batch rollup that first merges the partials of
 each key across batches.
+
+A long-running stream leaves one partition per micro-batch.  ``compact``
+merges every batch up to a given id into one partition of a sibling table
+(``<state_path>.compacted``, partitioned by ``upto``); readers take the newest
+compaction plus only the batches after it, so old batch files are pruned at
+the scan instead of re-read.  Compacting never deletes anything and rewriting
+the same ``upto`` replaces only that partition, so a compaction that fails or
+is repeated leaves the totals unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmatch.functions.columns import round_half_away
@@ -29,6 +38,13 @@ ORDER_LINES_DDL = (
 )
 BADGE_AWARDS_DDL = "account_id string, badge_id bigint, awarded_on date, channel string"
 BATCH = "batch"
+UPTO = "upto"
+
+# Finest grain of each rollup's partials: the key columns and the additive measures.
+ORDER_PARTIAL_DDL = "buyer_id bigint, period date, order_id bigint, order_volume double, lines bigint"
+ORDER_KEYS, ORDER_SUMS = ("buyer_id", "period", "order_id"), ("order_volume", "lines")
+AWARD_PARTIAL_DDL = "month date, account_id string, awards bigint"
+AWARD_KEYS, AWARD_SUMS = ("month", "account_id"), ("awards",)
 
 
 def write_partial(partial: DataFrame, state_path: str, batch_id: int) -> None:
@@ -42,6 +58,63 @@ def write_partial(partial: DataFrame, state_path: str, batch_id: int) -> None:
      .parquet(state_path))
 
 
+def compacted_path(state_path: str) -> str:
+    """Where the compactions of the partials at ``state_path`` are kept."""
+    return state_path.rstrip("/") + ".compacted"
+
+
+def _newest_compaction(spark: SparkSession, state_path: str, ddl: str):
+    try:
+        compactions = spark.read.schema(f"{ddl}, {UPTO} bigint").parquet(compacted_path(state_path))
+        return compactions, compactions.agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None, None
+
+
+def read_partials(spark: SparkSession, state_path: str, ddl: str) -> DataFrame:
+    """All stored partials: the newest compaction (as batch ``upto``) and the batches after it."""
+    batches = spark.read.schema(f"{ddl}, {BATCH} bigint").parquet(state_path)
+    compactions, newest = _newest_compaction(spark, state_path, ddl)
+    if newest is None:
+        return batches
+    merged = compactions.where(F.col(UPTO) == newest).withColumnRenamed(UPTO, BATCH)
+    return merged.unionByName(batches.where(F.col(BATCH) > newest))
+
+
+def compact(spark: SparkSession, state_path: str, ddl: str, keys, sums,
+            upto_batch: int | None = None) -> int | None:
+    """Merge the partials of every batch up to ``upto_batch`` into one compaction.
+
+    Only committed batches should be named; by default the newest stored batch
+    is used.  Rows are summed per key, so the compaction holds at most one row
+    per key however many batches touched it.  A batch already covered by the
+    newest compaction writes nothing.  Returns the newest ``upto`` afterwards,
+    or None when nothing is stored yet.
+    """
+    _, newest = _newest_compaction(spark, state_path, ddl)
+    partials = read_partials(spark, state_path, ddl)
+    if upto_batch is None:
+        upto_batch = partials.agg(F.max(BATCH)).first()[0]
+    if upto_batch is None or (newest is not None and upto_batch <= newest):
+        return newest
+    merged = (partials.where(F.col(BATCH) <= upto_batch).groupBy(*keys)
+              .agg(*[F.sum(c).alias(c) for c in sums]))
+    (merged.withColumn(UPTO, F.lit(upto_batch).cast("long")).write
+     .partitionBy(UPTO).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(compacted_path(state_path)))
+    return upto_batch
+
+
+def compact_order_rollup(spark: SparkSession, state_path: str, upto_batch: int | None = None):
+    """Compact the per-batch order totals written by ``start_order_rollup``."""
+    return compact(spark, state_path, ORDER_PARTIAL_DDL, ORDER_KEYS, ORDER_SUMS, upto_batch)
+
+
+def compact_graduation_counts(spark: SparkSession, state_path: str, upto_batch: int | None = None):
+    """Compact the per-batch award counts written by ``start_graduation_counts``."""
+    return compact(spark, state_path, AWARD_PARTIAL_DDL, AWARD_KEYS, AWARD_SUMS, upto_batch)
+
+
 def _source(spark: SparkSession, folder: str, ddl: str, table: str | None,
             files_per_batch: int | None):
     reader = spark.readStream.schema(ddl)
@@ -83,11 +156,8 @@ def order_rollup_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     An order's lines can arrive in several batches, so partials are first
     merged per order; orders without an id are not counted, as in the batch job.
     """
-    state = spark.read.schema(
-        "buyer_id bigint, period date, order_id bigint, order_volume double, lines bigint, "
-        f"{BATCH} bigint"
-    ).parquet(state_path)
-    orders = state.groupBy("buyer_id", "period", "order_id").agg(
+    state = read_partials(spark, state_path, ORDER_PARTIAL_DDL)
+    orders = state.groupBy(*ORDER_KEYS).agg(
         F.sum("order_volume").alias("order_volume")
     )
     return orders.groupBy("buyer_id", "period").agg(
@@ -117,9 +187,8 @@ def start_graduation_counts(spark: SparkSession, awards_folder: str, state_path:
 
 def graduations_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Per month: distinct graduating account texts and award rows."""
-    state = spark.read.schema(f"month date, account_id string, awards bigint, {BATCH} bigint") \
-        .parquet(state_path)
-    accounts = state.groupBy("month", "account_id").agg(F.sum("awards").alias("awards"))
+    state = read_partials(spark, state_path, AWARD_PARTIAL_DDL)
+    accounts = state.groupBy(*AWARD_KEYS).agg(F.sum("awards").alias("awards"))
     return accounts.groupBy("month").agg(
         F.count(F.lit(1)).alias("graduations"),
         F.sum("awards").cast("bigint").alias("awards"),

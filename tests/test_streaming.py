@@ -73,3 +73,40 @@ def test_split_order_and_replayed_batch_count_once(spark):
            for r in rollups.order_rollup_from_state(spark, state).collect()}
     # Buyer 1: order 7 (2.5 + 0.75) and the id-less line; only order 7 is counted.
     assert got == {(1, 1, 7.0), (2, 1, 1.0)}
+
+
+def test_compaction_keeps_totals_and_is_idempotent(spark):
+    # Made-up award partials over four batches; account "a" appears in three of them.
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="cohortmatch-stream-")
+    state = os.path.join(work, "state")
+    schema = "month date, account_id string, awards bigint"
+    jan, feb = dt.date(2019, 1, 1), dt.date(2019, 2, 1)
+    batches = [
+        [(jan, "a", 1), (jan, "b", 2)],
+        [(jan, "a", 3), (feb, None, 1)],
+        [(feb, "a", 1)],
+        [(jan, "a", 5), (feb, "c", 1)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        rollups.write_partial(spark.createDataFrame(rows, schema), state, batch_id)
+
+    def totals():
+        return sorted(tuple(r) for r in rollups.graduations_from_state(spark, state).collect())
+
+    before = totals()
+    assert before == [(jan, 2, 11), (feb, 3, 3)]
+    assert rollups.compact_graduation_counts(spark, state, upto_batch=1) == 1
+    assert totals() == before
+    # A repeat, or an older batch id, writes nothing and keeps the newest compaction.
+    assert rollups.compact_graduation_counts(spark, state, upto_batch=0) == 1
+    assert rollups.compact_graduation_counts(spark, state) == 3
+    assert rollups.compact_graduation_counts(spark, state) == 3
+    assert totals() == before
+    newest = spark.read.parquet(rollups.compacted_path(state)).where(F.col("upto") == 3)
+    # One row per key in the newest compaction.
+    assert newest.count() == newest.select("month", "account_id").distinct().count() == 5
+    # A batch after the compaction is still read.
+    rollups.write_partial(spark.createDataFrame([(feb, "d", 2)], schema), state, 4)
+    assert totals() == [(jan, 2, 11), (feb, 4, 5)]
