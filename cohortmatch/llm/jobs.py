@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cohortmatch.llm import mixing, quality_model, token_store, toxicity
+from cohortmatch.llm import decontaminate, katz_model, mixing, ngram_join, quality_model, rule_ledger, secret_scan, token_store, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,43 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers and names."""
+    return decontaminate.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles, links followed through."""
+    return ngram_join.link_documents(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: known forms, and strings too random to be text."""
+    found = secret_scan.scan(table(spark, folder, "documents"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(secret_scan.describe(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.describe(F.concat("known", "found")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word model trained outside fold 2 of 7."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    held_out = fold_of("id", 7) == 2
+    model = katz_model.train(docs.where(~held_out))
+    scored = katz_model.score(docs, model, seen=~held_out)
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and verdict of the current policy for every document."""
+    book = rule_ledger.ledger(table(spark, folder, "documents"))
+    return book.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       (~rule_ledger.passes(F.col("failures"), "base-1")).alias("base_failed"),
+                       rule_ledger.passes(F.col("failures"), "web-2").alias("kept"), "failures")
