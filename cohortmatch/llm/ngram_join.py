@@ -10,9 +10,11 @@ passages that many documents share.
 
 Documents that share a combination are candidates.  Each is first verified
 against the smallest document of its bucket, which settles groups of copies with
-one comparison per member.  Buckets that still hold documents of several
-components are then compared across components.  No link between different
-texts is lost: either it is verified itself or its ends are already connected.
+one comparison per member.  Documents in buckets that still hold several
+components are indexed again with more classes, where each set's most frequent
+combinations can be left out, and are compared across components.  No link
+between different texts is lost: either it is verified itself or its ends are
+already connected.
 """
 
 from __future__ import annotations
@@ -51,8 +53,8 @@ class Similarity:
 class Bands:
     """Size bands such that linked sets lie in one band or in neighbouring ones."""
 
-    def __init__(self, similarity: Similarity):
-        self.num, self.den = similarity.num, similarity.den
+    def __init__(self, similarity: Similarity, extension: float = 0.0):
+        self.num, self.den, self.extension = similarity.num, similarity.den, extension
         self.starts = [1, 2]
         self.plans: dict[int, tuple[int, int]] = {}
 
@@ -69,17 +71,23 @@ class Bands:
             largest = self.starts[band + 1] - 1
             most = (largest + largest * self.den // self.num) * (self.den - self.num) // (self.den + self.num)
             # Spare classes, so that agreement in empty classes alone is as good as impossible.
-            spare = 0
-            while _poisson_tail((most + 1 + spare) * math.exp(-self.starts[band] / (most + 1 + spare)), spare + 1) > 1e-6 and spare < most:
+            spare = math.ceil(self.extension * most)
+            while _poisson_tail((most + 1 + spare) * math.exp(-self.starts[band] / (most + 1 + spare)), spare + 1) > 1e-6 and spare < (1 + self.extension) * most:
                 spare += 1
             self.plans[band] = (most + 1 + spare, most)
         return self.plans[band]
 
-    def signatures(self, tokens: np.ndarray) -> np.ndarray:
-        """One hash per class of tokens, for the set's own band and the one below."""
+    def signatures(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One hash per class of tokens, for the set's own band and the one below.
+
+        With each come its band and the set's slack there: D + 1 less the filled
+        classes, so that slack plus the signatures shared with other sets is how
+        many of the shared ones, rarest first, must be looked at.
+        """
+        none = np.zeros(0, dtype=np.uint64)
         if not len(tokens):
-            return np.zeros(0, dtype=np.uint64)
-        own, out = self.of(len(tokens)), []
+            return none, none.astype(np.int32), none.astype(np.int32)
+        own, out, bands, slack = self.of(len(tokens)), [none], [], []
         for band in (own, own - 1) if own else (own,):
             classes, most = self.plan(band)
             if not most:
@@ -89,11 +97,15 @@ class Bands:
             filled = at[first]
             scheme = np.uint64((band + 1) << 32)
             out.append(mix(np.add.reduceat(mix(tokens), first) ^ mix(filled + scheme)))
+            bands += [band] * len(filled)
+            slack += [most + 1 - len(filled)] * len(filled)
             if classes - len(filled) >= classes - most:
                 # Few tokens in few classes: agreement may lie in empty classes only.
                 empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), filled)
                 out.append(mix(mix(empty + scheme)))
-        return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+                bands += [-1 - band] * len(empty)
+                slack += [classes] * len(empty)
+        return np.concatenate(out), np.array(bands, dtype=np.int32), np.array(slack, dtype=np.int32)
 
 
 def _poisson_tail(mean: float, least: int) -> float:
@@ -141,29 +153,36 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(run, "id long, size long, high long, low long")
 
 
-def index_combinations(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per signature and document.  A task indexes equal sets that it meets again only once."""
+def index_combinations(texts: DataFrame, similarity: Similarity, extension: float = 0.0) -> DataFrame:
+    """A row per signature and document.  A task indexes equal sets that it meets again only once.
+
+    ``extension`` adds classes, as a multiple of D; linked sets then agree in
+    that many more of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, seen = Bands(similarity), set()
+        bands, seen = Bands(similarity, extension), set()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                found, owners, sizes = [], [], []
+                found, owners, sizes, places, slacks = [], [], [], [], []
                 for row, tokens in enumerate(shingle_sets(block, similarity.words), block.rows.start):
                     whole = (len(tokens), int(np.add.reduce(mix(tokens))))
                     if whole in seen:
                         continue
                     seen.add(whole)
-                    own = bands.signatures(tokens)
+                    own, place, slack = bands.signatures(tokens)
+                    places.append(place)
+                    slacks.append(slack)
                     found.append(own)
                     owners.append(np.full(len(own), ids[row], dtype=np.int64))
                     sizes.append(np.full(len(own), len(tokens), dtype=np.int32))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners)),
-                                                      pa.array(np.concatenate(sizes))], ["signature", "id", "size"])
+                                                      pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
+                                                      pa.array(np.concatenate(slacks))], ["signature", "id", "size", "band", "slack"])
 
-    return texts.mapInArrow(run, "signature long, id long, size int")
+    return texts.select("id", "text").mapInArrow(run, "signature long, id long, size int, band int, slack int")
 
 
 def _presence(ids: DataFrame) -> np.ndarray:
@@ -176,6 +195,19 @@ def _presence(ids: DataFrame) -> np.ndarray:
     return bits
 
 
+def only_named(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``, and a few others, found without shuffling any text."""
+    bits = texts.sparkSession.sparkContext.broadcast(_presence(ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(2).to_numpy()
+            kept = (bits.value[place // 64] >> (place % 64)) & 1
+            yield batch.select([0, 1]).filter(pa.array(kept.astype(bool)))
+
+    return texts.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")).where("id is not null").mapInArrow(run, "id long, text binary")
+
+
 def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) that are linked, by comparing their whole sets.
 
@@ -187,15 +219,7 @@ def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFr
     members = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("id"))
     hubs = groups.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
     roles = stored(members.union(hubs), "roles")
-    bits = texts.sparkSession.sparkContext.broadcast(_presence(roles.select("id")))
-
-    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column(2).to_numpy()
-            kept = (bits.value[place // 64] >> (place % 64)) & 1
-            yield batch.select([0, 1]).filter(pa.array(kept.astype(bool)))
-
-    needed = texts.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")).mapInArrow(involved, "id long, text binary")
+    needed = only_named(texts, roles.select("id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, group = np.zeros(0, dtype=np.uint64), None
@@ -216,6 +240,27 @@ def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFr
             .mapInArrow(compare, "a long, b long"))
 
 
+def rare_combinations(texts: DataFrame, roots: DataFrame, similarity: Similarity, extension: float = 2.0) -> DataFrame:
+    """Candidate pairs (a, b) of different components, by the rarest combinations of each document.
+
+    With more classes linked sets agree in many of them, so each set may leave
+    its most frequent combinations out: of those it shares with others only a
+    prefix in order of frequency is looked up.  Variants of one text that are
+    not similar enough to be linked differ in most classes and rarely meet.
+    """
+    each = Window.partitionBy("signature")
+    own = Window.partitionBy("id", "band")
+    shared = index_combinations(texts, similarity, extension).withColumn("df", F.count(F.lit(1)).over(each)).where("df > 1")
+    prefix = (shared.withColumn("rank", F.row_number().over(own.orderBy("df", "signature"))).withColumn("shared", F.count(F.lit(1)).over(own))
+              .where("rank <= slack + shared").select("signature", "id", "size"))
+    placed = prefix.join(roots, F.col("id") == F.col("node"), "left").select("signature", "id", "size", F.coalesce("root", "id").alias("root"))
+    mixed = stored(placed.withColumn("low", F.min("root").over(each)).withColumn("high", F.max("root").over(each)).where("low < high").drop("low", "high"), "mixed")
+    other = mixed.select("signature", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    alike = f"{similarity.den} * least(size, other_size) >= {similarity.num} * greatest(size, other_size)"
+    return (mixed.join(other, "signature").where("root < other_root").where(alike)
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: key, n_shingles and component_id, the smallest key reachable by links.
 
@@ -239,18 +284,14 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), key:
     links = stored(verify(texts, first, similarity).union(copies), "links")
     roots = connected_components(links)
 
-    # Buckets whose documents are not yet all connected are compared across components.
-    placed = shared.select("signature", "id", "size").join(roots, F.col("id") == F.col("node"), "left").select(
-        "signature", "id", "size", F.coalesce("root", "id").alias("root"))
-    mixed = stored(placed, "placed")
-    open_ = mixed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high and n > 2")
-    left = mixed.join(open_.select("signature"), "signature")
-    right = left.select("signature", F.col("id").alias("b"), F.col("size").alias("lead_size"), F.col("root").alias("other"))
-    across = left.join(right, "signature").where("root < other").where(alike).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-    second = stored(across.join(first, ["a", "b"], "left_anti"), "pairs")
-    if not second.isEmpty():
-        more = stored(verify(texts, second, similarity), "links")
-        if not more.isEmpty():
-            roots = connected_components(links.union(more))
+    # Links still missing can only be in buckets whose documents are not all connected.
+    placed = stored(shared.select("signature", "id").join(roots, F.col("id") == F.col("node"), "left")
+                    .select("signature", "id", F.coalesce("root", "id").alias("root")), "placed")
+    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
+    doubtful = stored(placed.join(mixed, "signature").select("id").distinct(), "doubtful")
+    second = stored(rare_combinations(only_named(texts, doubtful), roots, similarity).join(first, ["a", "b"], "left_anti"), "pairs")
+    more = stored(verify(texts, second, similarity), "links")
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
     return sets.join(roots, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
