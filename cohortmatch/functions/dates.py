@@ -1,16 +1,9 @@
-"""Calendar helpers for commission months (a month is its first day).
-
-All of these are Catalyst expressions, so they fold to constants when given
-literals and stay inside whole-stage codegen when given columns.
-"""
+"""Calendar helpers for commission months (a month is its first day)."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def as_date(value: str | dt.date | dt.datetime) -> dt.date:
     """A Python date from an ISO text, a date or a datetime."""
@@ -46,29 +39,3 @@ def month_range(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
         months.append(start)
         start = add_months_py(start, 1)
     return months
-
-
-def month_start(as_of: Column | None = None, months_back: int = 0) -> Column:
-    """First day of the month ``months_back`` months before ``as_of`` (default today)."""
-    base = F.current_date() if as_of is None else as_of
-    return F.add_months(F.trunc(base, "month"), -months_back)
-
-
-def previous_month_end(as_of: Column) -> Column:
-    """The day before the first of ``as_of``'s month: a date minus its day of month."""
-    return F.date_sub(as_of, F.dayofmonth(as_of))
-
-
-def shift_months(column: Column, months: int) -> Column:
-    """Add (or subtract) calendar months."""
-    return F.add_months(column, months)
-
-
-def month_end(column: Column) -> Column:
-    """Last day of the column's calendar month (leap years included)."""
-    return F.last_day(column)
-
-
-def parse_month(text: Column) -> Column:
-    """An ISO first-of-month text as a date."""
-    return F.to_date(text, "yyyy-MM-dd")

@@ -35,11 +35,6 @@ def distinct_members(cohort: DataFrame, by: Sequence[str] = ("period",),
     return cohort.groupBy(*keys).agg(*aggs)
 
 
-def split_by_flag(members: DataFrame, flag: str = "enrolled") -> tuple[DataFrame, DataFrame]:
-    """Treated rows (flag 1) and the pool of possible controls (flag 0)."""
-    return members.where(F.col(flag) == 1), members.where(F.col(flag) == 0)
-
-
 def arm_column(min_tasks: int | None = None):
     """``treated``/``pool`` by enrolment; with ``min_tasks``, enrolled members below it
     (or with no task count) are ``partial``."""

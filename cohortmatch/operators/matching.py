@@ -148,8 +148,8 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
 
     # Positions of treated rows within their group: the order they choose in.
     # Positions are deterministic (ordered by a unique id), so caching is enough.
-    t = row_index(t, "tid", keys, output="ord", rows_per_bucket=rows_per_bucket,
-                  total=n_treated).cache()
+    t = row_index(t, "tid", keys, output="ord",
+                  buckets=max(1, -(-n_treated // rows_per_bucket))).cache()
     cells = _checkpoint(
         p.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cap"))
         .withColumn("cell_id", F.monotonically_increasing_id())
@@ -162,8 +162,7 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     t = (
         t.join(vectors.select(*keys, *feats, "qid"), [*keys, *feats], "inner")
     )
-    t = rank_by_dense_order(t, [*keys, "qid"], "ord", output="slot", width=rows_per_bucket,
-                            max_order=n_treated)
+    t = rank_by_dense_order(t, [*keys, "qid"], "ord", output="slot", width=rows_per_bucket)
 
     def candidates_for(qvecs: DataFrame) -> DataFrame:
         return nearest_cells(qvecs, cells, feats, by=keys, query_id="qid", cell_id="cell_id",
@@ -291,8 +290,7 @@ def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: l
         *keys, "tid", "ord", "qid", "ptr", F.col("cell_id").alias("hold_cell"),
         F.col("cell_rank").alias("hold_rank"), "list_len", "complete",
     )
-    ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width,
-                                 max_order=n_treated)
+    ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width)
     ranked = ranked.join(cells.select(*keys, "cell_id", "cap"), [*keys, "cell_id"], "inner")
     kept = F.col("_pos") <= F.col("cap")
     resolved = ranked.select(
@@ -310,11 +308,11 @@ def _assign(state: DataFrame, treated: DataFrame, pool: DataFrame, cells: DataFr
             n_pool: int) -> DataFrame:
     holders = rank_by_dense_order(
         state.select(*keys, "tid", "ord", F.col("hold_cell").alias("cell_id")),
-        [*keys, "cell_id"], "ord", output="slot", width=width, max_order=n_treated,
+        [*keys, "cell_id"], "ord", output="slot", width=width,
     )
     members = pool.join(cells.select(*keys, *feats, "cell_id"), [*keys, *feats], "inner")
-    members = row_index(members, "cid", [*keys, "cell_id"], output="slot", rows_per_bucket=width,
-                        total=n_pool)
+    members = row_index(members, "cid", [*keys, "cell_id"], output="slot",
+                        buckets=max(1, -(-n_pool // width)))
     pairs = holders.join(
         members.select(*keys, "cell_id", "slot", "cid", *[F.col(f).alias(f"_c{f}") for f in feats]),
         [*keys, "cell_id", "slot"], "inner",

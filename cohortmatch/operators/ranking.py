@@ -3,9 +3,10 @@
 ``row_number().over(Window.partitionBy(g).orderBy(x))`` sends a whole group to
 one task.  When one group holds a third of all rows (the zero-volume members,
 one hot cell of the matcher) that task has to sort the third alone.  Here the
-order column is first cut into buckets of bounded size; rows are numbered
-inside each (group, bucket) and shifted by the row counts of the earlier
-buckets of their group, which come from a small aggregated table.
+order column is first cut into buckets; rows are numbered inside each (group,
+bucket) and shifted by the row counts of the earlier buckets of their group,
+which come from a small aggregated table.  Inputs of every size take this path.
+Rows without an order value come first, as they do in an ascending sort.
 """
 
 from __future__ import annotations
@@ -17,73 +18,62 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows numbered by one window task.
+# Largest number of rows numbered by one window task, where the caller knows how many there are.
 ROWS_PER_BUCKET = 1_000_000
 
 
 def _numbered(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
               bucket: Column, output: str) -> DataFrame:
-    keys = list(by)
+    keys = [*by, "_bucket"]
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
-        *keys, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
     )
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    inner = Window.partitionBy(*keys).orderBy(*order)
     return (
-        tagged.join(offsets, [*keys, "_bucket"], "inner")
+        tagged.join(offsets, same, "inner")
         .withColumn(output, F.col("_offset") + F.row_number().over(inner))
-        .drop("_bucket", "_offset")
+        .drop("_bucket", "_offset", *[f"_of_{k}" for k in keys])
     )
 
 
 def rank_by_dense_order(df: DataFrame, by: Sequence[str], order_col: str,
-                        output: str = "position", width: int = ROWS_PER_BUCKET,
-                        max_order: int | None = None) -> DataFrame:
+                        output: str = "position", width: int = ROWS_PER_BUCKET) -> DataFrame:
     """Number rows 1..n within ``by`` by ``order_col``, a positive integer column.
 
     Suited to an order column that is already a dense position (1..n within
     some coarser group): buckets of ``width`` consecutive values each hold at
-    most ``width`` rows, with no sampling pass.  When ``max_order`` (the largest
-    possible value) fits in one bucket, a plain window is used: no group can
-    then exceed ``width`` rows.
+    most ``width`` rows, with no sampling pass.
     """
-    if max_order is not None and max_order <= width:
-        return df.withColumn(output, F.row_number().over(
-            Window.partitionBy(*by).orderBy(F.col(order_col))).cast("long"))
-    bucket = F.floor((F.col(order_col) - F.lit(1)) / F.lit(width)).cast("long")
+    bucket = F.coalesce(F.floor((F.col(order_col) - F.lit(1)) / F.lit(width)), F.lit(-1)).cast("long")
     return _numbered(df, by, [F.col(order_col)], bucket, output)
 
 
 def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (),
-              output: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET,
-              tie_breakers: Sequence[str] = (), total: int | None = None) -> DataFrame:
+              output: str = "position", buckets: int | None = None,
+              tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Number rows 1..n within ``by`` in ascending ``order_col`` (numeric), gap-free.
 
-    Bucket bounds are approximate quantiles of ``order_col`` computed once, so
-    each (group, bucket) holds about ``rows_per_bucket`` rows at most whatever
-    the group sizes.  Equal order values always share a bucket.  ``total``,
-    the row count of ``df`` when the caller already knows it, saves a count.
+    Bucket bounds are approximate quantiles of ``order_col``, so each (group,
+    bucket) holds at most about one in ``buckets`` of all rows whatever the
+    group sizes.  By default there are as many buckets as shuffle partitions.
+    Equal order values always share a bucket.
     """
     order = [F.col(order_col), *[F.col(c) for c in tie_breakers]]
-    if total is None:
-        total = df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    if buckets == 1:
-        # The whole input fits one bucket, so no group can exceed the bound.
-        return df.withColumn(output, F.row_number().over(
-            Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probabilities = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(order_col, probabilities, 0.25 / buckets)
-    splits = sorted({float(b) for b in bounds})
-    splits = [-math.inf, *splits, math.inf]
-    value = F.col(order_col).cast("double")
-    tagged = df.withColumn("_order_value", value)
+    bounds = df.approxQuantile(order_col, probabilities, 0.25 / buckets) if probabilities else []
+    # The bucketizer wants at least one inner bound; where none is needed any will do.
+    splits = [-math.inf, *sorted({float(b) for b in bounds} or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_order_bucket",
-                          handleInvalid="error").transform(tagged)
-    numbered = _numbered(bucketed.drop("_order_value"), by, order,
-                         F.col("_order_bucket").cast("long"), output)
-    return numbered.drop("_order_bucket")
+                          handleInvalid="keep").transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
+    bucket = F.when(F.col(order_col).isNull(), -1).otherwise(F.col("_order_bucket")).cast("long")
+    return _numbered(bucketed, by, order, bucket, output).drop("_order_value", "_order_bucket")

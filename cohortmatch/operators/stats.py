@@ -22,10 +22,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmatch.operators.ranking import row_index
 
 MAD_SCALE = 1.4826
 QUARTILES = (0.25, 0.5, 0.75)
@@ -42,12 +41,6 @@ def _unkeyed(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.drop(ALL) if keys == [ALL] else df
 
 
-def quartile_columns(value: str | Column) -> list[Column]:
-    v = F.col(value) if isinstance(value, str) else value
-    q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    return [q.alias("_quartiles")]
-
-
 def six_number_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Min, first quartile, median, mean, third quartile, max and the null count.
 
@@ -82,23 +75,24 @@ def long_format(df: DataFrame, columns: Sequence[str], by: Sequence[str],
     return cast.unpivot(list(by), list(columns), variable, value)
 
 
-def trimmed_mean(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.1,
-                 rows_per_bucket: int | None = None) -> DataFrame:
-    """Mean after dropping ``floor(trim * n)`` of the ``n`` non-null values at each end."""
+def trimmed_mean(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.1) -> DataFrame:
+    """Mean after dropping ``floor(trim * n)`` of the ``n`` non-null values at each end.
+
+    Rows are first counted per distinct value, so a value that most of a group
+    shares is one row, and only distinct values are put in order.
+    """
     data, keys = _keyed(df.where(F.col(value).isNotNull()), by)
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    numbered = row_index(data.select(*keys, F.col(value).cast("double").alias("_v")),
-                         "_v", keys, output="_pos", **kwargs)
-    # One row per group: the comparison groups are a handful of labels.
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = data.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("_last", F.sum("_rows").over(upto)).withColumn("_n", F.sum("_rows").over(group))
     cut = F.floor(F.col("_n") * F.lit(trim))
-    kept = numbered.join(F.broadcast(sizes), keys, "inner").where(
-        (F.col("_pos") > cut) & (F.col("_pos") <= F.col("_n") - cut)
-    )
-    out = kept.groupBy(*keys).agg(F.avg("_v").alias("trimmed_mean"))
-    # Groups whose every value was trimmed away keep a null row.
-    out = sizes.select(*keys).join(out, keys, "left")
-    return _unkeyed(out, keys)
+    # Rows of this value whose position lies between the two cuts.
+    kept = F.greatest(F.least(F.col("_last"), F.col("_n") - cut)
+                      - F.greatest(F.col("_last") - F.col("_rows"), cut), F.lit(0))
+    weighted = placed.withColumn("_kept", kept)
+    mean = F.sum(F.when(F.col("_kept") > 0, F.col("_v") * F.col("_kept"))) / F.nullif(F.sum("_kept"), F.lit(0))
+    return _unkeyed(weighted.groupBy(*keys).agg(mean.alias("trimmed_mean")), keys)
 
 
 def median_abs_deviation(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -208,8 +202,3 @@ def boxplot_outliers(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
         F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high")),
     ).where(F.col("side").isNotNull())
     return _unkeyed(flagged.drop("q1", "median", "q3", "mean", "low_fence", "high_fence"), keys)
-
-
-def frequency_table(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Count of rows per value of ``column``."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))

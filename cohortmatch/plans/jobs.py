@@ -42,6 +42,7 @@ from cohortmatch.plans import comparisons as cmp
 from cohortmatch.plans import reporting
 from cohortmatch.plans.study import DEFAULT_MIN_TASKS, VARIANT_FEATURES, matched_cohort
 from cohortmatch.session import work_folder
+from cohortmatch.sources import windowed_sql
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources.extracts import report_round_trip
 from cohortmatch.sources.report_store import read_report
@@ -625,20 +626,22 @@ def scaled_covariate_study(spark, source_dir, month=DEFAULT_MONTH, report_path=N
 
 def report_restatement(spark, source_dir, month=DEFAULT_MONTH, grace_days=5, report_path=None,
                        countries=COUNTRIES):
-    """Rows of a month stored at close (late lines not yet arrived) that differ once rebuilt.
+    """Rows of a stored month that differ once the month is rebuilt from today's sources.
 
-    The month is stored from order lines that had arrived by the close
-    (``grace_days`` after month end), then rebuilt from all lines; each
-    member and measure whose stored value differs from the rebuilt one is
-    listed with both values.
+    With a ``report_path`` the month stored there is read and never written.
+    Without one, the month as it looked at its close stands in for it: built
+    from the order lines that had arrived ``grace_days`` after month end.  Each
+    source-derived measure whose stored value differs is listed with both values.
     """
     sources = _sources(spark, source_dir)
-    path = report_path or work_folder(spark, "report")
-    at_close = sources.with_tables(order_lines=sources.order_lines.where(~quality.late_flag(grace_days)))
-    reporting.store_matched_month(spark, at_close, path, month, "volume", _spec(countries))
-    stored = reporting.report_months(spark, path, month, month)
+    if report_path is None:
+        at_close = sources.with_tables(order_lines=sources.order_lines.where(~quality.late_flag(grace_days)))
+        stored = cohort_ops.build_cohort(at_close, month, None, _spec(countries))
+    else:
+        stored = reporting.report_months(spark, report_path, month, month)
     rebuilt = cohort_ops.build_cohort(sources, month, None, _spec(countries))
-    measures = ["order_count", "volume", "recruits", "ranked_recruits", "enrolled", "graduated"]
+    measures = ["order_count", "volume", "recruits", "ranked_recruits", "enrolled", "graduated", "is_active", "title_rank",
+                "intent", "country_code", "tasks_7", "tasks_1", "tasks_started", "tasks_completed", "badges_received"]
 
     def per_member(df, tag):
         return df.groupBy("period", "member_id").agg(
@@ -673,6 +676,22 @@ def validate_sources(spark, source_dir):
     return quality.validate_sources(_sources(spark, source_dir))
 
 
+DEFAULT_WINDOW_QUERY = """
+SELECT period, country_code, count(*) AS members, count_if(is_new = 1) AS new_members,
+       sum(total_volume) AS volume
+FROM (SELECT DISTINCT * FROM member_months WHERE period BETWEEN :start AND :end)
+GROUP BY period, country_code
+"""
+
+
+def query_window(spark, source_dir, text=DEFAULT_WINDOW_QUERY, start="2019-01-01", end="2019-06-01"):
+    """Rows of an analyst's own query text over the source tables between two dates.
+
+    The default text counts the panel by month and country.
+    """
+    return windowed_sql.query_window(_sources(spark, source_dir), text, start, end)
+
+
 def missing_month_end_snapshots(spark, source_dir):
     """Months whose last day has no snapshot file."""
     return quality.missing_month_end_snapshots(_sources(spark, source_dir))

@@ -39,7 +39,7 @@ def store_matched_month(spark: SparkSession, sources: Sources, report_path: str,
                         mode: str = "replace") -> MatchedCohort:
     """Build and match ``month``, flag its controls and store it in the report."""
     mc = matched_cohort(sources, month, variant, spec)
-    store_months(spark, conform_report(mc.flagged()), report_path, mode)
+    store_months(spark, conform_report(mc.flagged()), report_path, mode, months=[as_date(month)] if mode == "replace" else None)
     return mc
 
 
@@ -84,19 +84,21 @@ def build_history(spark: SparkSession, sources: Sources, report_path: str, first
                   spec: CohortSpec = CohortSpec()) -> dict:
     """Build, match (each month on its own) and backfill every month of [first, last].
 
-    Months already stored are skipped, so a restart resumes at the first month
-    not yet written.  All remaining months are built and matched in one set of
+    Months already stored are not built and matched again, so a restart resumes
+    at the first month not yet written, but their outcomes are backfilled like
+    those of new months.  All new months are built and matched in one set of
     distributed jobs.
     """
     months = month_range(first, last)
     done = set(stored_periods(spark, report_path))
     todo = [m for m in months if m not in done]
-    if not todo:
-        return {"written": [], "rounds": 0}
-    mc = matched_cohort(sources, todo, "volume", spec)
-    fresh = conform_report(mc.flagged()).withColumn(CHANGED, F.lit(True))
-    written = rewrite_changed(spark, _outcomes(fresh, sources, months[0], months[-1]), report_path)
-    return {"written": written, "rounds": mc.rounds}
+    rows, rounds = report_months(spark, report_path, months[0], months[-1]).withColumn(CHANGED, F.lit(False)), 0
+    if todo:
+        mc = matched_cohort(sources, todo, "volume", spec)
+        rows = rows.unionByName(conform_report(mc.flagged()).withColumn(CHANGED, F.lit(True)))
+        rounds = mc.rounds
+    written = rewrite_changed(spark, _outcomes(rows, sources, months[0], months[-1]), report_path, always=todo)
+    return {"written": written, "rounds": rounds}
 
 
 def report_months(spark: SparkSession, report_path: str, first=None, last=None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file states what a job returns over the source tables
 registered as views under their own names.  A ``{name}`` field stands for the
-text of ``name.sql`` (so ``{build_cohort}`` nests the cohort query), and
+text of ``name.sql`` (so ``{month_cohort}`` nests the cohort query), and
 ``{month}``, ``{month_end}`` and ``{countries}`` are the job's parameters.  A
 first line ``-- params: key=value; ...`` overrides the defaults for a file.
 """

@@ -1,5 +1,5 @@
 -- Volume, next-month volume and retention per comparison group of the volume match.
-WITH m AS (SELECT member_id, max(enrolled) AS enrolled, max(volume) AS volume FROM ({build_cohort}) GROUP BY member_id),
+WITH m AS (SELECT member_id, max(enrolled) AS enrolled, max(volume) AS volume FROM ({month_cohort}) GROUP BY member_id),
 f AS (SELECT m.*, CASE WHEN member_id IN (SELECT control_id FROM ({greedy_match_volume})) THEN 1 ELSE 0 END AS is_control
       FROM m),
 nv AS (SELECT DISTINCT member_id, total_volume FROM member_months WHERE period = DATE '{month}' + INTERVAL 1 MONTH),

@@ -1,5 +1,5 @@
 -- Minimum, maximum and span of each matching covariate over the cohort rows.
-WITH c AS (SELECT * FROM ({build_cohort}))
+WITH c AS (SELECT * FROM ({month_cohort}))
 SELECT 'volume' AS covariate, min(volume)::DOUBLE AS min, max(volume)::DOUBLE AS max,
        (max(volume) - min(volume))::DOUBLE AS span FROM c
 UNION ALL

@@ -1,2 +1,2 @@
 -- Program flags of every cohort row.
-SELECT member_id, enrolled, graduated, tasks_7, tasks_1 FROM ({build_cohort})
+SELECT member_id, enrolled, graduated, tasks_7, tasks_1 FROM ({month_cohort})

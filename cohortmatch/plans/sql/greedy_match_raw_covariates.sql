@@ -2,7 +2,7 @@
 WITH RECURSIVE members AS (
   SELECT member_id, max(enrolled) AS enrolled, max(volume) AS v, max(recruits)::DOUBLE AS r,
          max(intent)::DOUBLE AS i
-  FROM ({build_cohort}) GROUP BY member_id
+  FROM ({month_cohort}) GROUP BY member_id
 ), t AS (
   SELECT member_id, v, r, i, row_number() OVER (ORDER BY member_id) AS ord
   FROM members WHERE enrolled = 1

@@ -3,7 +3,7 @@
 -- volume and then the smaller id.
 WITH RECURSIVE members AS (
   SELECT member_id, max(enrolled) AS enrolled, max(volume) AS volume
-  FROM ({build_cohort}) GROUP BY member_id
+  FROM ({month_cohort}) GROUP BY member_id
 ), t AS (
   SELECT member_id, volume, row_number() OVER (ORDER BY member_id) AS ord
   FROM members WHERE enrolled = 1

@@ -1,6 +1,6 @@
 -- Raw-covariate pairs with both members' covariates.
 WITH m AS (SELECT member_id, max(volume) AS volume, max(recruits) AS recruits, max(intent) AS intent
-           FROM ({build_cohort}) GROUP BY member_id)
+           FROM ({month_cohort}) GROUP BY member_id)
 SELECT p.match_order, p.treated_id, p.control_id, t.volume AS treated_volume, c.volume AS control_volume,
        t.recruits AS treated_recruits, c.recruits AS control_recruits, t.intent AS treated_intent,
        c.intent AS control_intent

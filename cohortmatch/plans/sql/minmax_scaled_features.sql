@@ -1,5 +1,5 @@
 -- Cohort rows with covariates scaled to [0, 1] over all rows; constants scale to 0.
-WITH c AS (SELECT * FROM ({build_cohort})),
+WITH c AS (SELECT * FROM ({month_cohort})),
 r AS (SELECT min(volume) AS v0, max(volume) AS v1, min(intent) AS i0, max(intent) AS i1,
              min(recruits) AS r0, max(recruits) AS r1 FROM c)
 SELECT member_id, enrolled,

@@ -93,7 +93,6 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
 # planner broadcasts a side only while its estimated size is under
 # spark.sql.autoBroadcastJoinThreshold, so a dimension that outgrew its promise
 # is joined by shuffle instead.
-DIMENSIONS = frozenset({"titles", "periods", "countries", "badges"})
 
 
 class SchemaMismatch(ValueError):

@@ -1,25 +1,27 @@
 """The reporting table: Parquet partitioned by ``period``.
 
 Parquet has no ``UPDATE``, and overwriting a path that the same plan reads
-deletes its input first.  So every change is computed from the stored table,
-staged to a fresh folder under the checkpoint root, read back from there and
-written with dynamic partition overwrite, which replaces only the partitions
-present in the staged rows and leaves the others alone.  Failures before the
-final write leave the table untouched; the updates are idempotent, so a job
-stopped midway can simply be run again.
+deletes its input first.  So every change is computed from the stored table and
+staged under ``_pending`` in the report's own folder, with the list of months it
+replaces written last.  Then those months are overwritten.  A write that fails
+before staging is complete changes nothing; one that fails later is finished
+from the staged rows by the next job that opens the report, so no row is lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmatch.operators.cohort import REPORT_COLUMNS, REPORT_DDL, REPORT_SCHEMA, conform_report
+from cohortmatch.operators.cohort import REPORT_COLUMNS, REPORT_DDL, conform_report
 from cohortmatch.operators.outcomes import CHANGED
-from cohortmatch.session import work_folder
+
+# Folders whose names begin with an underscore are no part of the table.
+PENDING, APPLIED = "_pending", "_applied"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,7 +44,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def stored_periods(spark: SparkSession, path: str) -> list[dt.date]:
-    """Months with a partition folder in the report (metadata only, no data read)."""
+    """Months with a partition folder in the report, after finishing any pending write."""
+    finish_pending(spark, path)
     if not path_exists(spark, path):
         return []
     fs, jpath = _fs(spark, path)
@@ -66,57 +69,78 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*REPORT_COLUMNS)
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    writer = df.write.partitionBy("period")
-    if mode == "replace":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == "append":
-        writer = writer.mode("append")
-    else:
+def store_months(spark: SparkSession, rows: DataFrame, path: str, mode: str = "replace",
+                 months: Iterable[dt.date] | None = None) -> None:
+    """Write report rows partitioned by period.
+
+    ``replace`` swaps out the given ``months`` (by default those present in
+    ``rows``); a month without rows is stored as an empty one.  ``append`` adds
+    rows, so a second store duplicates them.
+    """
+    rows = conform_report(rows)
+    if mode == "append":
+        rows.write.partitionBy("period").mode("append").parquet(path)
+        return
+    if mode != "replace":
         raise ValueError(f"unknown mode {mode!r}; use 'replace' or 'append'")
-    writer.parquet(path)
+    finish_pending(spark, path)
+    staged = stage(spark, rows, path, months)
+    _apply(spark, staged, path)
+    remove_own_folder(spark, staged)
+
+
+def stage(spark: SparkSession, rows: DataFrame, path: str, months: Iterable[dt.date] | None = None) -> str:
+    """Write the new rows and then the months they replace to a fresh pending folder."""
+    folder = f"{path.rstrip('/')}/{PENDING}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/rows")
+    if months is None:
+        months = [r["period"] for r in spark.read.schema(REPORT_DDL).parquet(f"{folder}/rows").select("period").distinct().collect()]
+    spark.createDataFrame([(m,) for m in months], "period date").coalesce(1).write.parquet(f"{folder}/months")
+    return folder
 
 
-def store_months(spark: SparkSession, rows: DataFrame, path: str, mode: str = "replace") -> None:
-    """Write report rows partitioned by period.
+def _apply(spark: SparkSession, staged: str, path: str) -> None:
+    """Overwrite the staged months.  Safe to repeat while the staged rows exist."""
+    rows = spark.read.schema(REPORT_DDL).parquet(f"{staged}/rows").select(*REPORT_COLUMNS)
+    months = {r["period"] for r in spark.read.schema("period date").parquet(f"{staged}/months").collect()}
+    filled = {r["period"] for r in rows.select("period").distinct().collect()}
+    if filled:
+        _overwrite(rows, path)
+    for month in sorted(months - filled):
+        rows.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(f"{path.rstrip('/')}/period={month}")
+    fs, done = _fs(spark, f"{staged}/{APPLIED}")
+    fs.create(done, True).close()
 
-    ``replace`` swaps out exactly the months present in ``rows`` (storing a
-    month twice gives the same table); ``append`` adds rows, so a second store
-    duplicates them.  Rows are staged first, so a failing plan never reaches
-    the table.
-    """
-    staged = stage(spark, conform_report(rows))
-    try:
-        _write(spark.read.schema(REPORT_DDL).parquet(staged).select(*REPORT_COLUMNS), path, mode)
-    finally:
-        remove_own_folder(spark, staged)
 
+def _overwrite(rows: DataFrame, path: str) -> None:
+    rows.write.partitionBy("period").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-def stage(spark: SparkSession, rows: DataFrame) -> str:
-    """Materialise rows in a fresh folder under the checkpoint root; return the folder."""
-    folder = work_folder(spark, "staged-report")
-    rows.write.mode("errorifexists").parquet(folder)
-    return folder
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Complete writes that stopped after all their rows were staged.
+
+    Folders of stopped runs stay where they are, marked as applied.
+    """
+    fs, pending = _fs(spark, f"{path.rstrip('/')}/{PENDING}")
+    if not fs.exists(pending):
+        return
+    for status in sorted(fs.listStatus(pending), key=lambda s: s.getModificationTime()):
+        staged = status.getPath().toString()
+        if path_exists(spark, f"{staged}/months/_SUCCESS") and not path_exists(spark, f"{staged}/{APPLIED}"):
+            _apply(spark, staged, path)
 
 
 def rewrite_changed(spark: SparkSession, updated: DataFrame, path: str,
                     always: Iterable[dt.date] = ()) -> list[dt.date]:
-    """Store an updated report, rewriting only partitions with a changed row.
+    """Store an updated report, staging and rewriting only months with a changed row.
 
     ``updated`` is the whole new report with a boolean ``_changed`` column;
-    months in ``always`` are rewritten regardless.  Returns the months written.
+    months in ``always`` are rewritten regardless, also when they have no row.
+    Returns the months written.
     """
-    folder = work_folder(spark, "staged-report")
     conform_report(updated)  # fail early, before any write, if a report column is missing
-    typed = [F.col(name).cast(dtype).alias(name) for name, dtype in REPORT_SCHEMA]
-    updated.select(*typed, F.col(CHANGED).cast("boolean").alias(CHANGED)).write.parquet(folder)
-    try:
-        staged = spark.read.parquet(folder)
-        changed = {r["period"] for r in staged.where(F.col(CHANGED)).select("period").distinct().collect()}
-        months = sorted(changed | set(always))
-        if months:
-            rows = staged.where(F.col("period").isin(months)).select(*REPORT_COLUMNS)
-            _write(conform_report(rows), path, "replace")
-        return months
-    finally:
-        remove_own_folder(spark, folder)
+    changed = {r["period"] for r in updated.where(F.col(CHANGED)).select("period").distinct().collect()}
+    months = sorted(changed | set(always))
+    if months:
+        store_months(spark, updated.where(F.col("period").isin(months)).drop(CHANGED), path, months=months)
+    return months

@@ -118,11 +118,10 @@ def compact_graduation_counts(spark: SparkSession, state_path: str, upto_batch:
 def _source(spark: SparkSession, folder: str, ddl: str, table: str | None,
             files_per_batch: int | None):
     reader = spark.readStream.schema(ddl)
-    if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # The table's own path: one file, or a folder of part files that more are added to.
+    return reader.parquet(folder if table is None else f"{folder.rstrip('/')}/{table}.parquet")
 
 
 def start_order_rollup(spark: SparkSession, lines_folder: str, state_path: str,
@@ -130,8 +129,8 @@ def start_order_rollup(spark: SparkSession, lines_folder: str, state_path: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream order lines into per-batch order totals kept at ``state_path``.
 
-    ``lines_folder`` holds Parquet files of order lines; ``table`` restricts the
-    stream to ``<table>.parquet`` inside it.  Lines are never dropped for
+    ``lines_folder`` holds Parquet files of order lines; with ``table`` the stream
+    reads ``<table>.parquet`` inside it, which may be a file or a folder.  Lines are never dropped for
     lateness.
     """
     lines = _source(spark, lines_folder, ORDER_LINES_DDL, table, files_per_batch)

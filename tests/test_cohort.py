@@ -19,7 +19,7 @@ def rows(df):
 def test_build_cohort_equals_sql(spark, data_root, folder):
     path = data_root / folder
     got = build_cohort(Sources.at(spark, str(path)), "2019-05-01")
-    expected = duck(path).sql(reference_sql("build_cohort"))
+    expected = duck(path).sql(reference_sql("month_cohort"))
     assert got.columns == list(REPORT_COLUMNS) == expected.columns
     assert rows(got) == sorted(tuple(r) for r in expected.fetchall())
 
@@ -27,7 +27,7 @@ def test_build_cohort_equals_sql(spark, data_root, folder):
 def test_build_cohort_on_odd_rows_equals_sql(spark, data_root):
     odd = data_root / "odd"
     got = build_cohort(Sources.at(spark, str(odd)), "2019-05-01")
-    expected = duck(odd).sql(reference_sql("build_cohort")).fetchall()
+    expected = duck(odd).sql(reference_sql("month_cohort")).fetchall()
     assert rows(got) == sorted(tuple(r) for r in expected)
 
 

@@ -15,7 +15,7 @@ def test_row_index_with_hot_group(spark):
     # One made-up group holds most rows, as the zero-volume members do.
     data = [("hot" if rng.random() < 0.7 else rng.choice(["a", "b"]), i) for i in rng.sample(range(10**6), 300)]
     df = spark.createDataFrame(data, "arm string, member_id bigint")
-    got = row_index(df, "member_id", ["arm"], rows_per_bucket=7)
+    got = row_index(df, "member_id", ["arm"], buckets=43)
     plain = df.withColumn("expected", F.row_number().over(Window.partitionBy("arm").orderBy("member_id")))
     joined = got.join(plain, ["arm", "member_id"])
     assert joined.where(F.col("position") != F.col("expected")).count() == 0
@@ -28,3 +28,11 @@ def test_rank_by_dense_order(spark):
     got = rank_by_dense_order(df, ["cell"], "ord", output="pos", width=4)
     plain = df.withColumn("expected", F.row_number().over(Window.partitionBy("cell").orderBy("ord")))
     assert got.join(plain, ["cell", "ord"]).where(F.col("pos") != F.col("expected")).count() == 0
+
+
+def test_row_index_keeps_rows_without_an_order_value_or_group(spark):
+    df = spark.createDataFrame([("a", 3), ("a", None), ("a", 1), (None, 2), (None, None)], "arm string, v int")
+    for buckets in (1, 2, 8):
+        rows = row_index(df, "v", ["arm"], buckets=buckets).collect()
+        got = sorted((r["arm"] or "", r["position"], r["v"]) for r in rows)
+        assert got == [("", 1, None), ("", 2, 2), ("a", 1, None), ("a", 2, 1), ("a", 3, 3)]

@@ -10,7 +10,7 @@ from cohortmatch.plans.sql import reference_names, reference_sql
 from cohortmatch.plans import jobs
 from conftest import duck
 
-NAMES = [n for n in reference_names() if n != "build_cohort"]
+NAMES = [n for n in reference_names() if n != "month_cohort"]
 
 
 def normalise(rows):

@@ -6,12 +6,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortmatch.operators.cohort import REPORT_COLUMNS, build_cohort
 from cohortmatch.plans import reporting
 from cohortmatch.sources.catalog import Sources
-from cohortmatch.sources.extracts import report_round_trip
+from cohortmatch.sources import report_store
+from cohortmatch.sources.extracts import read_csv, report_round_trip, write_csv
 from cohortmatch.sources.report_store import read_report, store_months, stored_periods
 
 MAY, JUN = dt.date(2019, 5, 1), dt.date(2019, 6, 1)
@@ -82,3 +84,29 @@ def test_csv_round_trip(spark, data_root):
     back = report_round_trip(spark, cohort, folder("extract"))
     assert back.schema == cohort.schema or [f.dataType for f in back.schema] == [f.dataType for f in cohort.schema]
     assert rows(back) == rows(cohort)
+
+
+def test_empty_month_replaces_a_stored_one_and_stopped_write_is_finished(spark, data_root, monkeypatch):
+    sources = Sources.at(spark, str(data_root / "sf0.001"))
+    may, jun = build_cohort(sources, MAY), build_cohort(sources, JUN)
+    path = folder("report")
+    store_months(spark, may.unionByName(jun), path)
+    store_months(spark, may.where(F.lit(False)), path, months=[MAY])
+    assert rows(read_report(spark, path)) == rows(jun)
+
+    # The overwrite fails after the new rows are staged; opening the report finishes it.
+    def fail(*_):
+        raise OSError("made-up failure of the shared storage")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(report_store, "_overwrite", fail)
+        with pytest.raises(OSError):
+            store_months(spark, may, path, months=[MAY])
+    assert rows(read_report(spark, path)) == sorted(rows(may) + rows(jun))
+
+
+def test_csv_keeps_spaces(spark):
+    text = spark.createDataFrame([(" pad ", 1)], "a string, b int")
+    path = folder("extract")
+    write_csv(text, path)
+    assert read_csv(spark, path, "a string, b int").collect() == text.collect()

@@ -52,7 +52,15 @@ def test_single_value_has_null_sd(spark):
 def test_trimmed_mean_with_small_buckets_equals_brute_force(spark):
     rng = random.Random(4)
     values = [rng.choice([0, 0, 0, 1, 5, 9, 100]) for _ in range(57)]
-    got = stats.trimmed_mean(frame(spark, values), "x", ["grp"], 0.1, rows_per_bucket=5).collect()[0]
+    got = stats.trimmed_mean(frame(spark, values), "x", ["grp"], 0.1).collect()[0]
     ordered = sorted(values)
     cut = int(0.1 * len(values))
     assert got.trimmed_mean == pytest.approx(statistics.mean(ordered[cut:len(values) - cut]))
+
+
+def test_trimmed_mean_with_one_value_in_most_rows(spark):
+    # Made-up volumes: nine of ten rows are zero, as for members who bought nothing.
+    values = [0.0] * 900 + [float(v) for v in range(1, 101)]
+    got = stats.trimmed_mean(frame(spark, values), "x", ["grp"], 0.05)
+    kept = sorted(values)[50:-50]
+    assert got.collect()[0]["trimmed_mean"] == pytest.approx(sum(kept) / len(kept))

@@ -110,3 +110,16 @@ def test_compaction_keeps_totals_and_is_idempotent(spark):
     # A batch after the compaction is still read.
     rollups.write_partial(spark.createDataFrame([(feb, "d", 2)], schema), state, 4)
     assert totals() == [(jan, 2, 11), (feb, 4, 5)]
+
+
+def test_table_stored_as_folder_and_added_file(spark, data_root):
+    lines = spark.read.parquet(str(data_root / "sf0.001" / "order_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="cohortmatch-stream-")
+    table, state, checkpoint = (os.path.join(work, n) for n in ("order_lines.parquet", "state", "checkpoint"))
+    late = F.month("period") > 6
+    for part in (lines.where(~late), lines.where(late)):
+        part.repartition(2).write.mode("append").parquet(table)
+        rollups.run_to_end(rollups.start_order_rollup(spark, work, state, checkpoint, table="order_lines"))
+    got = sorted(tuple(r) for r in rollups.order_rollup_from_state(spark, state).collect())
+    whole = Sources.at(spark, str(data_root / "sf0.001"))
+    assert got == sorted(tuple(r) for r in monthly_order_rollup(whole).collect())
