@@ -74,7 +74,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a word model trained outside fold 2 of 7."""
     docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    held_out = fold_of("id", 7) == 2
+    # A null id belongs to no fold and is trained on.
+    held_out = F.coalesce(fold_of("id", 7) == 2, F.lit(False))
     model = katz_model.train(docs.where(~held_out))
     scored = katz_model.score(docs, model, seen=~held_out)
     return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known",

@@ -145,20 +145,28 @@ def train(texts: DataFrame) -> KatzModel:
 
 
 def score(texts: DataFrame, model: KatzModel, seen: Column | None = None) -> DataFrame:
-    """Per id: n_tokens, n_known, base_score and score, all over the whole text.
+    """Per row of ``texts``: id, n_tokens, n_known, base_score and score, all over the whole text.
 
     ``seen`` marks the rows of ``texts`` that the model was trained on, whose
-    pairs are all in it.  ``base_score`` uses word counts plus one.  Ids must not
-    repeat; an empty text is one end token.
+    pairs are all in it.  ``base_score`` uses word counts plus one.  Null and
+    empty texts are one end token; repeated and null ids each keep a row.
     """
-    pairs = document_pairs(texts)
-    known = pairs.join(model.pairs, ["context", "word"]).select("id", "n", "word_count", "log_p")
-    unseen = document_pairs(texts.where(~seen) if seen is not None else texts).join(model.pairs, ["context", "word"], "left_anti")
+    # Rows are told apart by id and text; equal rows add up and are divided by their number below.
+    key = F.xxhash64("id", F.coalesce("text", F.lit("")))
+    pairs = document_pairs(texts.select(key.alias("id"), "text"))
+    known = pairs.join(model.pairs, ["context", "word"]).select("id", "word", "n", "word_count", "log_p")
+    held_out = texts.where(~F.coalesce(seen, F.lit(False))) if seen is not None else texts
+    unseen = document_pairs(held_out.select(key.alias("id"), "text")).join(model.pairs, ["context", "word"], "left_anti")
     # A context that was never seen leaves the word's own probability as it is.
     backed_off = (unseen.join(model.words.withColumnRenamed("count", "word_count"), "word", "left").join(model.contexts, "context", "left")
-                  .select("id", "n", F.coalesce("word_count", F.lit(0)).alias("word_count"),
+                  .select("id", "word", "n", F.coalesce("word_count", F.lit(0)).alias("word_count"),
                           (F.coalesce("log_p", F.lit(model.log_unknown)) + F.coalesce("log_rest", F.lit(0.0))).alias("log_p")))
     base = F.log10((F.col("word_count") + 1) / F.lit(float(model.tokens + model.types + 1)))
-    return known.union(backed_off).groupBy("id").agg(
+    sums = known.union(backed_off).groupBy(F.col("id").alias("key")).agg(
+        # Every text has one end token.
+        F.sum(F.when(F.col("word") == int(END), F.col("n"))).alias("equal_rows"),
         F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("word_count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.col("log_p")).alias("score"))
+    return texts.select("id", key.alias("key")).join(sums, "key").select(
+        "id", *[(F.col(c) / F.col("equal_rows")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
+        *[(F.col(c) / F.col("equal_rows")).alias(c) for c in ("base_score", "score")])
