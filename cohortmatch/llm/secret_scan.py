@@ -55,8 +55,9 @@ def _log10_p(value: Column) -> Column:
         squares = F.aggregate(F.array_distinct(codes), F.lit(0.0),
                               lambda total, c: total + F.pow(F.size(F.filter(codes, lambda x: x == c)).cast("double"), F.lit(2.0)))
         klass = F.transform(codes, lambda c: F.when((c >= 48) & (c <= 57), 0).when((c >= 65) & (c <= 90), 1).when((c >= 97) & (c <= 122), 2).otherwise(3))
+        # Signs between words, as in long names, are no change of case or to digits.
         changes = let(klass, lambda ks: F.aggregate(F.sequence(F.lit(1), F.size(ks) - 1), F.lit(0.0),
-                                                    lambda total, i: total + (ks[i] != ks[i - 1]).cast("double")))
+                                                    lambda total, i: total + ((ks[i] != ks[i - 1]) & (ks[i] < 3) & (ks[i - 1] < 3)).cast("double")))
         mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
         spread = F.aggregate(codes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
         drift = F.aggregate(F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0),
