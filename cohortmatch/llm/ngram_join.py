@@ -10,11 +10,14 @@ passages that many documents share.
 
 Documents that share a combination are candidates.  Each is first verified
 against the smallest document of its bucket, which settles groups of copies with
-one comparison per member.  Documents in buckets that still hold several
-components are indexed again with more classes, where each set's most frequent
-combinations can be left out, and are compared across components.  No link
-between different texts is lost: either it is verified itself or its ends are
-already connected.
+one comparison per member.  A bucket that still holds several components gets as
+its hub the text that its members are variants of.  What remains are links
+between members of which at least one is not linked to the hub.  Two such members
+always differ from it in some of the same tokens, so variants of one text are
+compared only where they share rare differences.  Members that have little in
+common with the hub are indexed again with more classes, where each set's most
+frequent combinations can be left out.  No link between different texts
+is lost: either it is verified itself or its ends are already connected.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from cohortmatch.llm.words import TextBlock, mix, text_blocks
 
 FILTER_BITS = 1 << 23
 MEMBERS_PER_TASK_GROUP = 500
+NEAR = 3
+COMPARED = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32())
 
 
 @dataclass(frozen=True)
@@ -43,11 +48,12 @@ class Similarity:
     den: int = 100
     words: int = 4
 
-    def linked(self, a: np.ndarray, b: np.ndarray) -> bool:
-        if not len(a) or not len(b) or self.den * min(len(a), len(b)) < self.num * max(len(a), len(b)):
-            return False
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return self.den * both >= self.num * (len(a) + len(b) - both)
+    def apart(self, differing: str, sizes: str, times: float = 1) -> str:
+        """SQL: sets of these sizes in total differ in more than ``times`` what linked sets may differ in."""
+        return f"{differing} * {self.den + self.num} > {times} * {self.den - self.num} * ({sizes})"
+
+    def within(self, differing: int, sizes: int, times: int = 1) -> bool:
+        return differing * (self.den + self.num) <= times * (self.den - self.num) * sizes
 
 
 class Bands:
@@ -209,7 +215,11 @@ def only_named(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) that are linked, by comparing their whole sets.
+    """Every candidate pair (a, b) with whether it is linked, by comparing the whole sets.
+
+    With each pair come the sizes of both sets and ``differing``, the number of
+    tokens that only one of them has.  ``edits`` lists those tokens where they
+    are at most ``NEAR`` times as many as a linked pair may have.
 
     Texts that no pair names are left out by a bit map before anything is
     shuffled.  The partners of one document are split into groups, each with a
@@ -225,19 +235,49 @@ def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFr
         hub, group = np.zeros(0, dtype=np.uint64), None
         for batch in batches:
             a, part, ids = (batch.column(k).to_pylist() for k in range(3))
-            left, right = [], []
+            rows, edits = [], []
             for block in text_blocks(batch.column(3)):
                 for row, tokens in enumerate(shingle_sets(block, similarity.words), block.rows.start):
                     if (a[row], part[row]) != group:
                         group, hub = (a[row], part[row]), tokens  # the hub comes first in its group
-                    elif similarity.linked(hub, tokens):
-                        left.append(a[row])
-                        right.append(ids[row])
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+                        continue
+                    changed, sizes = np.setxor1d(hub, tokens, assume_unique=True), len(hub) + len(tokens)
+                    linked = len(hub) > 0 and len(tokens) > 0 and similarity.within(len(changed), sizes)
+                    rows.append((a[row], ids[row], linked, len(hub), len(tokens), len(changed)))
+                    edits.append(changed.view(np.int64) if similarity.within(len(changed), sizes, NEAR) else None)
+            columns = list(zip(*rows)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, COMPARED)), pa.array(edits, pa.list_(pa.int64()))],
+                                             ["a", "b", "linked", "a_size", "b_size", "differing", "edits"])
 
     placed = roles.join(needed, "id").select("a", "part", "id", "text")
     return (placed.repartition("a", "part").sortWithinPartitions("a", "part", F.col("id") != F.col("a"), "id")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, linked boolean, a_size int, b_size int, differing int, edits array<long>"))
+
+
+def shared_edits(compared: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Candidate pairs (a, b) of different components among the near variants of one hub.
+
+    Let x differ from the hub h in more tokens than linked sets may, and let y be
+    linked to x.  Then y differs from h in some of the same tokens, and these are
+    more than (d + c * (|h| - |y|)) / 2 of the d tokens in which y and h differ, c
+    being the share of both sizes in which linked sets may differ.  So the rest of
+    y's differences, the most frequent ones, need not be looked up.
+    """
+    whole, part = similarity.den + similarity.num, similarity.den - similarity.num
+    near = (compared.where("edits is not null").join(roots, F.col("b") == F.col("node"), "left")
+            .select("a", "b", "linked", "differing", "edits", F.coalesce("root", "b").alias("root"),
+                    F.expr(f"differing - cast(floor((differing * {whole} + {part} * (a_size - b_size)) / {2 * whole}) as int)").alias("needed")))
+    near = stored(near, "variants")
+    mixed = near.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("a")
+    edits = stored(near.join(mixed, "a").select("a", "b", "linked", "root", "differing", "needed", F.explode("edits").alias("token")), "edits")
+    frequent = edits.groupBy("a", "token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    own = Window.partitionBy("a", "b")
+    common = stored(edits.join(frequent, ["a", "token"]).withColumn("rank", F.row_number().over(own.orderBy("df", "token")))
+                    .withColumn("common", F.count(F.lit(1)).over(own)), "edits")
+    # Differences that no other variant has come first in the order and find nobody.
+    rare = common.where("rank <= needed - differing + common").select("a", "token", F.col("b").alias("other"), F.col("root").alias("other_root"))
+    return (common.where("not linked").select("a", "token", "b", "root").join(rare, ["a", "token"]).where("root <> other_root")
+            .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct())
 
 
 def rare_combinations(texts: DataFrame, roots: DataFrame, similarity: Similarity, extension: float = 2.0) -> DataFrame:
@@ -276,21 +316,30 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), key:
 
     bucket = Window.partitionBy("signature").orderBy("id")
     ranked = (index_combinations(texts.where("id is not null"), similarity)
-              .select("signature", "id", "size", F.first("id").over(bucket).alias("lead"), F.first("size").over(bucket).alias("lead_size"),
-                      F.lead("id").over(bucket).alias("next")))
+              .select("signature", "id", F.first("id").over(bucket).alias("lead"), F.lead("id").over(bucket).alias("next")))
     shared = stored(ranked.where("lead <> id or next is not null").drop("next"), "buckets")
-    alike = f"{similarity.den} * least(size, lead_size) >= {similarity.num} * greatest(size, lead_size)"
-    first = stored(shared.where("lead <> id").where(alike).select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = stored(verify(texts, first, similarity).union(copies), "links")
+    first = stored(shared.where("lead <> id").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    compared = stored(verify(texts, first, similarity), "compared")
+    links = stored(compared.where("linked").select("a", "b").union(copies), "links")
     roots = connected_components(links)
 
     # Links still missing can only be in buckets whose documents are not all connected.
     placed = stored(shared.select("signature", "id").join(roots, F.col("id") == F.col("node"), "left")
                     .select("signature", "id", F.coalesce("root", "id").alias("root")), "placed")
-    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    doubtful = stored(placed.join(mixed, "signature").select("id").distinct(), "doubtful")
-    second = stored(rare_combinations(only_named(texts, doubtful), roots, similarity).join(first, ["a", "b"], "left_anti"), "pairs")
-    more = stored(verify(texts, second, similarity), "links")
+    # Each gets as its hub the smallest document that any member is a near variant of, often the text they all come from.
+    hubs = compared.where("edits is not null").groupBy(F.col("b").alias("id")).agg(F.min("a").alias("hub"))
+    mixed = (placed.join(hubs, "id", "left").groupBy("signature")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.coalesce("hub", "id")).alias("a")).where("low < high"))
+    held = stored(placed.join(mixed, "signature").select("a", F.col("id").alias("b")).where("a <> b").distinct(), "pairs")
+    added = stored(verify(texts, held.join(first, ["a", "b"], "left_anti"), similarity), "compared")
+    links = links.union(added.where("linked").select("a", "b"))
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(added.where("linked").select("a", "b")))
+    compared = compared.join(held, ["a", "b"], "left_semi").union(added)
+    # Of two linked sets either both are near variants of their bucket's hub, or both are this far from it.
+    doubtful = stored(compared.where(similarity.apart("differing", "a_size + b_size", NEAR / 2)).select(F.col("b").alias("id")).distinct(), "doubtful")
+    candidates = rare_combinations(only_named(texts, doubtful), roots, similarity).union(shared_edits(compared, roots, similarity)).distinct()
+    second = stored(candidates.join(first, ["a", "b"], "left_anti"), "pairs")
+    more = stored(verify(texts, second, similarity).where("linked").select("a", "b"), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
     return sets.join(roots, F.col("id") == F.col("node"), "left").select(

@@ -56,6 +56,25 @@ def test_join_equals_brute_force(spark):
     assert got == brute_components(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_variants_linked_to_each_other_but_not_to_the_original(spark, seed):
+    rng = random.Random(seed)
+    base = [f"w{k}" for k in range(120)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 90):
+        text, family = list(base), rng.randrange(4)
+        for place in rng.sample(range(7), rng.randrange(1, 7)):
+            text[5 + 16 * place + family] = f"x{family}"
+        if rng.random() < 0.3:
+            text[rng.randrange(len(text))] = f"y{i}"
+        rows.append((i, " ".join(text[:rng.choice([120, 120, 112, 100])])))
+    expected = brute_components(rows)
+    assert len({root for _, root in expected.values()}) > 3
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_documents(docs).collect()}
+    assert got == expected
+
+
 def test_benchmark_question_with_other_numbers_and_names(spark):
     item = "the shop sold 12 kg of apples to our friend Anna and later 30 kg of pears while the old clerk counted 12 boxes twice"
     changed = item.replace("12", "17").replace("30", "45").replace("Anna", "Berta")
