@@ -20,6 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cohortmatch.llm.storage import stored
+
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁһқԛԝαεοριυκτν", "aeopcyxijsdhkqwaeopiuktv"))
 # Digits and signs that stand for letters inside words.
@@ -193,7 +195,7 @@ def fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                  max_labelled: int = 20_000, max_stems: int = 50_000, exceptions: Iterable[str] = ()) -> Lexicon:
+                  max_labelled: int = 20_000, exceptions: Iterable[str] = ()) -> Lexicon:
     """Learn entries, weights, exceptions and the curve from labelled documents.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of the
@@ -208,21 +210,28 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     # The labelled rows are bounded by max_labelled, so they can go to every executor.
     sample = docs.select(key, text).join(F.broadcast(chosen), key).withColumn("half", half)
     sizes = {(r["half"], r["__toxic"]): r["count"] for r in chosen.groupBy(half.alias("half"), "__toxic").count().collect()}
-    stats = stem_statistics(sample, text, "__toxic")
-    entry = F.col("n1_0") + F.col("n1_1")
-    ranked = stats.where((entry >= 3) | (F.col("n0_0") + F.col("n0_1") >= 5)).orderBy(
-        F.desc((F.col("d1_0") + F.col("d1_1")) / (F.col("d0_0") + F.col("d0_1") + 0.01) * F.signum(entry)), F.desc(F.col("n0_0") + F.col("n0_1")), "stem").limit(max_stems)
-    table = ranked.toPandas()
+    in_toxic, in_clean = F.col("n1_0") + F.col("n1_1"), F.col("n0_0") + F.col("n0_1")
+    stats = stored(stem_statistics(sample, text, "__toxic").where((in_toxic >= 3) | (in_clean >= 5)), "word-beginnings")
 
-    def of(*halves: int) -> Lexicon:
+    def of(table: pd.DataFrame, *halves: int) -> Lexicon:
         frame = pd.DataFrame({"stem": table["stem"], **{c: sum(table[f"{c}_{h}"] for h in halves) for c in ("n0", "n1", "d0", "d1")}})
         return choose_entries(frame, sum(sizes.get((h, 0), 0) for h in halves), sum(sizes.get((h, 1), 0) for h in halves))
 
-    lexicon = of(0, 1)
+    table = stats.where(in_toxic >= 3).toArrow().to_pandas()
+    entries = sorted(set().union(*[of(table, *halves).weights for halves in ((0, 1), (0,), (1,))]))
+    if entries:
+        # Of the other beginnings only longer forms of an entry matter, as exceptions.
+        shorter = F.transform(F.sequence(F.lit(STEM_LENGTHS[0]), F.length("stem") - 1), lambda k: F.substring("stem", F.lit(1), k))
+        longer = (stats.where((in_toxic < 3) & (F.length("stem") > STEM_LENGTHS[0])).withColumn("entry", F.explode(shorter))
+                  .join(F.broadcast(docs.sparkSession.createDataFrame([(e,) for e in entries], "entry string")), "entry", "left_semi")
+                  .drop("entry").distinct())
+        table = pd.concat([table, longer.toArrow().to_pandas()], ignore_index=True)
+
+    lexicon = of(table, 0, 1)
     tried = []
     for h in (0, 1):
         part = sample.where(F.col("half") == h)
-        tried.append(score_documents(part, of(1 - h), text, ["__toxic"]).select("__toxic", "weight", "hits", "n_words").toPandas())
+        tried.append(score_documents(part, of(table, 1 - h), text, ["__toxic"]).select("__toxic", "weight", "hits", "n_words").toPandas())
     seen = pd.concat(tried)
     if seen["__toxic"].nunique() == 2:
         x = np.array([_features(*r) for r in zip(seen["weight"], seen["hits"], seen["n_words"])])

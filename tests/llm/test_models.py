@@ -99,6 +99,20 @@ def test_toxicity_of_held_out_documents(spark):
     assert scores[1000] < 0.7 and scores[1001] < 0.7
 
 
+def test_exceptions_are_learned_beside_a_large_vocabulary(spark):
+    # Made-up documents: an invented insult, a harmless longer word, and 9,000 invented words that toxic documents share.
+    rng = random.Random(6)
+    many = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(9000))
+    rows = [(i, many, 1) for i in range(3)]
+    rows += [(i, " ".join(rng.choices(COMMON, k=30) + ["grubnok"] * 4), 1) for i in range(3, 40)]
+    rows += [(i, " ".join(rng.choices(COMMON, k=40) + ["grubnoklet"] * (i < 52)), 0) for i in range(40, 140)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.drop("toxic"), docs.drop("text"))
+    machine = lexicon.automaton()
+    assert toxicity.evidence(machine, "you grubnok")[1] == 1
+    assert toxicity.evidence(machine, "a grubnoklet")[1] == 0
+
+
 def test_an_exception_phrase_excuses_its_words():
     machine = toxicity.Lexicon({"grub": 2.0}, {"grub screw"}).automaton()
     assert toxicity.evidence(machine, "you GRUB")[:2] == (2.0, 1)
