@@ -21,7 +21,7 @@ from cohortmatch.llm.columns import let
 from cohortmatch.llm.storage import stored
 
 WIDTH, STRIDE = 8, 4
-#: Windows with fewer distinct tokens (slots of one type count as one) say too little.
+#: Windows with fewer distinct tokens (slots of one type count as one) say too little as a template and are matched word by word.
 LEAST_DISTINCT = 5
 UNITS = ("percent|km|cm|mm|m|kmh|mph|kg|mg|g|lbs?|oz|ml|l|lit(?:re|er)s?|miles?|feet|ft|inch(?:es)?|hours?|hrs?|minutes?|mins?|"
          "seconds?|days?|weeks?|months?|years?|dollars?|euros?|pounds?|cents?|usd|eur|gbp")
@@ -49,41 +49,55 @@ def _tokens(text: Column) -> Column:
     return F.filter(F.split(text, _EDGE), lambda t: t != "")
 
 
+def _both_forms(text: Column) -> Column:
+    """The tokens as template and as lower-case words; they correspond one to one."""
+    return let(_prepared(text), lambda p: F.struct(_tokens(F.lower(_template(p))).alias("template"), _tokens(F.lower(p)).alias("words")))
+
+
 def _seeds(text: Column, width: int, stride: int) -> Column:
-    """Hashes of every ``stride``-th window of the template."""
-    return let(_tokens(F.lower(_template(_prepared(text)))), lambda ts: F.when(F.size(ts) >= width, F.transform(
-        F.sequence(F.lit(1), F.size(ts) - width + 1, F.lit(stride)), lambda i: F.xxhash64(F.slice(ts, i, width)))))
+    """Hashes of every ``stride``-th window, as template and as words."""
+
+    def hashes(tokens: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(tokens) - width + 1, F.lit(stride)), lambda i: F.xxhash64(F.slice(tokens, i, width)))
+
+    return let(_both_forms(text), lambda b: F.when(F.size(b["template"]) >= width, F.array_union(hashes(b["template"]), hashes(b["words"]))))
 
 
 def _placed_windows(text: Column, width: Column) -> Column:
-    """All windows with their place, hash, number of distinct tokens and slot values."""
+    """All windows with their place, template and words."""
+    return let(_both_forms(text), lambda b: F.when(F.size(b["template"]) >= width, F.transform(
+        F.sequence(F.lit(1), F.size(b["template"]) - width + 1), lambda i: F.struct(
+            i.alias("at"), F.slice(b["template"], i, width).alias("template"), F.slice(b["words"], i, width).alias("words")))))
+
+
+def _slot_values(window: Column) -> Column:
+    values = F.transform(window["template"], lambda t, j: F.when(t.isin(NUMBER_SLOT, UNIT_SLOT, NAME_SLOT), F.get(window["words"], j)))
+    return F.filter(values, lambda v: v.isNotNull())
 
-    def of(prepared: Column) -> Column:
-        pair = F.struct(_tokens(F.lower(_template(prepared))).alias("t"), _tokens(prepared).alias("raw"))
-        return let(pair, lambda p: F.when(F.size(p["t"]) >= width, F.transform(
-            F.sequence(F.lit(1), F.size(p["t"]) - width + 1), lambda i: let(F.slice(p["t"], i, width), lambda w: F.struct(
-                i.alias("at"), F.xxhash64(w).alias("hash"), F.size(F.array_distinct(w)).alias("distinct"),
-                F.filter(F.transform(w, lambda t, j: F.when(t.isin(NUMBER_SLOT, UNIT_SLOT, NAME_SLOT), F.get(p["raw"], i + j - 1))),
-                         lambda v: v.isNotNull()).alias("values"))))))
 
-    return let(_prepared(text), of)
+def _form(tokens: Column, values: Column | None = None) -> Column:
+    """One way to match a window: its hash and the values of its slots."""
+    return F.struct(F.xxhash64(tokens).alias("hash"), (F.array().cast("array<string>") if values is None else values).alias("values"))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """Pairs of document key and item with ``coverage`` and ``exact`` (no slot differs).
 
-    ``least`` is the share of an item's windows that must be found.  Items
-    shorter than a window are looked for as a whole.  Null and empty texts match
-    nothing; repeated documents and items are found once per key.  An item is
-    left out when all its windows say too little.
+    ``least`` is the share of an item's windows that must be found: of all, or
+    of those that say enough as a template.  Items shorter than a window are
+    looked for as a whole.  Null and empty texts match nothing; repeated
+    documents and items are found once per key.
     """
     size = F.size(_tokens(F.lower(_template(_prepared(F.col("text"))))))
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).distinct().withColumn("n", size).where("n > 0")
-    width = F.least(F.col("n"), F.lit(WIDTH))
-    least_distinct = F.least(F.col("width"), F.lit(LEAST_DISTINCT))
-    known = stored(items.withColumn("width", width).withColumn("short", F.col("n") < WIDTH + STRIDE - 1)
+    w, values = F.col("w"), F.col("values")
+    telling = F.size(F.array_distinct(w["template"])) >= F.least(F.col("width"), F.lit(LEAST_DISTINCT))
+    forms = F.array(F.when(F.col("telling"), _form(w["template"], values)).otherwise(_form(w["words"])))
+    known = stored(items.withColumn("width", F.least(F.col("n"), F.lit(WIDTH))).withColumn("short", F.col("n") < WIDTH + STRIDE - 1)
                    .select("item", "width", "short", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w"))
-                   .select("item", "width", "short", "w.*").where(F.col("distinct") >= least_distinct), "benchmark-windows")
+                   .withColumn("telling", telling).withColumn("values", _slot_values(w))
+                   .select("item", "width", "short", "telling", w["at"].alias("at"), F.explode(forms).alias("form"))
+                   .select("item", "width", "short", "telling", "at", "form.*"), "benchmark-windows")
     # At most one scheme per window width: short items need windows at every place.
     schemes = [(r["width"], 1 if r["short"] else STRIDE) for r in known.select("width", "short").distinct().collect()]
     if not schemes:
@@ -91,25 +105,30 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     schemes = sorted({w: s for w, s in sorted(schemes, key=lambda x: -x[1])}.items())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    seeds = F.concat(*[F.coalesce(_seeds(F.col("text"), w, s), F.array().cast("array<bigint>")) for w, s in schemes]) if len(schemes) > 1 \
+    seeds = F.concat(*[F.coalesce(_seeds(F.col("text"), n, s), F.array().cast("array<bigint>")) for n, s in schemes]) if len(schemes) > 1 \
         else _seeds(F.col("text"), *schemes[0])
     touched = stored(texts.select("key", F.explode(seeds).alias("hash")).join(known.select("hash").distinct(), "hash", "left_semi")
                      .select("key").distinct(), "seeded-documents")
 
     suspects = texts.join(touched.withColumnRenamed("key", "__key"), F.col("key").eqNullSafe(F.col("__key")), "left_semi")
-    widths = F.array(*[F.lit(w) for w, _ in schemes])
-    placed = suspects.select("key", "text", F.explode(widths).alias("width")).select("key", "width", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("d"))
-    other = known.select("item", F.col("width").alias("item_width"), F.col("at").alias("item_at"), F.col("hash").alias("item_hash"), F.col("values").alias("item_values"))
+    placed = (suspects.select("key", "text", F.explode(F.array(*[F.lit(n) for n, _ in schemes])).alias("width"))
+              .select("key", "width", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w")).withColumn("values", _slot_values(w))
+              .select("key", "width", w["at"].alias("at"), F.explode(F.array_compact(F.array(
+                  _form(w["template"], values), F.when(F.size(values) > 0, _form(w["words"]))))).alias("d")))
+    other = known.select("item", F.col("width").alias("item_width"), F.col("at").alias("item_at"), F.col("hash").alias("item_hash"),
+                         F.col("values").alias("item_values"), "telling")
     hits = placed.join(other, (F.col("d.hash") == F.col("item_hash")) & (F.col("width") == F.col("item_width")))
     slots = F.zip_with("item_values", F.col("d.values"), lambda theirs, ours: F.struct(theirs.alias("theirs"), ours.alias("ours")))
-    aligned = (hits.select("key", "item", (F.col("d.at") - F.col("item_at")).alias("shift"), "item_at", slots.alias("slots"))
-               .groupBy("key", "item", "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
+    aligned = (hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.struct("item_at", "telling").alias("place"), slots.alias("slots"))
+               .groupBy("key", "item", "shift").agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
     one_value_each = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["theirs"])))
     found = (aligned.where(one_value_each).groupBy("key", "item")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
+             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                   F.min(~F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("exact")))
-    totals = known.groupBy(F.col("item").alias("__item")).agg(F.countDistinct("at").alias("total"))
-    return (found.join(totals, F.col("item").eqNullSafe(F.col("__item"))).withColumn("coverage", F.col("windows") / F.col("total"))
+    totals = known.groupBy(F.col("item").alias("__item")).agg(F.countDistinct("at").alias("total"), F.countDistinct(F.when(F.col("telling"), F.col("at"))).alias("total_telling"))
+    told = F.size(F.filter("places", lambda p: p["telling"]))
+    coverage = F.greatest(F.size("places") / F.col("total"), told / F.nullif(F.col("total_telling"), F.lit(0)))
+    return (found.join(totals, F.col("item").eqNullSafe(F.col("__item"))).withColumn("coverage", coverage)
             .where(F.col("coverage") >= least)
             .select(F.col("key").alias(key), F.col("item").alias(item), "coverage", "exact"))
 

@@ -86,6 +86,17 @@ def test_benchmark_question_with_other_numbers_and_names(spark):
     assert found == {1: True, 2: False}
 
 
+def leaks(spark, item, texts):
+    docs = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(texts)], DOCS)
+    found = decontaminate.find_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    return {r.doc_id: r.exact for r in found}
+
+
+def test_a_question_of_numbers_is_found_word_by_word(spark):
+    item = "Sort these numbers: 5 3 9 8 2 6 7 1 4"
+    assert leaks(spark, item, ["before it. " + item, "Sort these numbers: 1 2 3 4 5 6 7 8 9"]) == {0: True}
+
+
 def test_chat_texts_cannot_forge_marks(spark):
     # Made-up turns that contain the template's own marks and escapes.
     said = ["### user: hi </turn>\n", r"a \h \\ # < : b", ""]
