@@ -4,8 +4,8 @@ Texts are brought to a template: numbers, units after numbers and names inside
 sentences become typed slots.  Windows of template tokens are joined by hash
 with those of the benchmark in two steps:
 
-1. Seeds: every fourth window of each document against all windows of the
-   benchmark.  A shared run of eleven tokens always holds such a window.
+1. Seeds: the hashes of all windows of each document against those of the
+   benchmark.
 2. All windows of the documents that have a seed.  Along each alignment of an
    item, every slot value of the item must stand for one value in the document,
    or the likeness is one of templates only.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cohortmatch.llm.columns import let
 from cohortmatch.llm.storage import stored
 
-WIDTH, STRIDE = 8, 4
+WIDTH = 8
 #: Windows with fewer distinct tokens (slots of one type count as one) say too little as a template and are matched word by word.
 LEAST_DISTINCT = 5
 UNITS = ("percent|km|cm|mm|m|kmh|mph|kg|mg|g|lbs?|oz|ml|l|lit(?:re|er)s?|miles?|feet|ft|inch(?:es)?|hours?|hrs?|minutes?|mins?|"
@@ -28,6 +28,7 @@ UNITS = ("percent|km|cm|mm|m|kmh|mph|kg|mg|g|lbs?|oz|ml|l|lit(?:re|er)s?|miles?|
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = "0n", "0u", "0p"
 _EDGE = r"[^\p{L}\p{M}\p{N}]+"
 _END = r"(?![\p{L}\p{M}\p{N}])"
+CAPITAL_FIRST = r"^[^\p{L}\p{M}\p{N}]*\p{Lu}[\p{Ll}\p{M}]+" + _END
 
 
 def _prepared(text: Column) -> Column:
@@ -54,11 +55,11 @@ def _both_forms(text: Column) -> Column:
     return let(_prepared(text), lambda p: F.struct(_tokens(F.lower(_template(p))).alias("template"), _tokens(F.lower(p)).alias("words")))
 
 
-def _seeds(text: Column, width: int, stride: int) -> Column:
-    """Hashes of every ``stride``-th window, as template and as words."""
+def _seeds(text: Column, width: int) -> Column:
+    """Hashes of all windows, as template and as words."""
 
     def hashes(tokens: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(tokens) - width + 1, F.lit(stride)), lambda i: F.xxhash64(F.slice(tokens, i, width)))
+        return F.transform(F.sequence(F.lit(1), F.size(tokens) - width + 1), lambda i: F.xxhash64(F.slice(tokens, i, width)))
 
     return let(_both_forms(text), lambda b: F.when(F.size(b["template"]) >= width, F.array_union(hashes(b["template"]), hashes(b["words"]))))
 
@@ -92,32 +93,31 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).distinct().withColumn("n", size).where("n > 0")
     w, values = F.col("w"), F.col("values")
     telling = F.size(F.array_distinct(w["template"])) >= F.least(F.col("width"), F.lit(LEAST_DISTINCT))
-    forms = F.array(F.when(F.col("telling"), _form(w["template"], values)).otherwise(_form(w["words"])))
-    known = stored(items.withColumn("width", F.least(F.col("n"), F.lit(WIDTH))).withColumn("short", F.col("n") < WIDTH + STRIDE - 1)
-                   .select("item", "width", "short", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w"))
+    # Within a sentence a capital first word looks like a name; it must then be the same word.
+    inside = F.when(F.col("telling") & F.col("capital") & (w["at"] == 1) & (w["template"][0] != NAME_SLOT), _form(
+        F.concat(F.array(F.lit(NAME_SLOT)), F.slice(w["template"], 2, WIDTH)), F.concat(F.slice(w["words"], 1, 1), values)))
+    forms = F.array_compact(F.array(F.when(F.col("telling"), _form(w["template"], values)).otherwise(_form(w["words"])), inside))
+    known = stored(items.withColumn("width", F.least(F.col("n"), F.lit(WIDTH))).withColumn("capital", F.col("text").rlike(CAPITAL_FIRST))
+                   .select("item", "width", "capital", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w"))
                    .withColumn("telling", telling).withColumn("values", _slot_values(w))
-                   .select("item", "width", "short", "telling", w["at"].alias("at"), F.explode(forms).alias("form"))
-                   .select("item", "width", "short", "telling", "at", "form.*"), "benchmark-windows")
-    # At most one scheme per window width: short items need windows at every place.
-    schemes = [(r["width"], 1 if r["short"] else STRIDE) for r in known.select("width", "short").distinct().collect()]
-    if not schemes:
-        schemes = [(WIDTH, STRIDE)]
-    schemes = sorted({w: s for w, s in sorted(schemes, key=lambda x: -x[1])}.items())
+                   .select("item", "width", "telling", w["at"].alias("at"), F.size(values).alias("slots"), F.explode(forms).alias("form"))
+                   .select("item", "width", "telling", "at", (F.size("form.values") > F.col("slots")).alias("first_is_slot"), "form.*"), "benchmark-windows")
+    widths = sorted(r["width"] for r in known.select("width").distinct().collect()) or [WIDTH]
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    seeds = F.concat(*[F.coalesce(_seeds(F.col("text"), n, s), F.array().cast("array<bigint>")) for n, s in schemes]) if len(schemes) > 1 \
-        else _seeds(F.col("text"), *schemes[0])
+    seeds = F.concat(*[F.coalesce(_seeds(F.col("text"), n), F.array().cast("array<bigint>")) for n in widths])
     touched = stored(texts.select("key", F.explode(seeds).alias("hash")).join(known.select("hash").distinct(), "hash", "left_semi")
                      .select("key").distinct(), "seeded-documents")
 
     suspects = texts.join(touched.withColumnRenamed("key", "__key"), F.col("key").eqNullSafe(F.col("__key")), "left_semi")
-    placed = (suspects.select("key", "text", F.explode(F.array(*[F.lit(n) for n, _ in schemes])).alias("width"))
+    placed = (suspects.select("key", "text", F.explode(F.array(*[F.lit(n) for n in widths])).alias("width"))
               .select("key", "width", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w")).withColumn("values", _slot_values(w))
               .select("key", "width", w["at"].alias("at"), F.explode(F.array_compact(F.array(
                   _form(w["template"], values), F.when(F.size(values) > 0, _form(w["words"]))))).alias("d")))
     other = known.select("item", F.col("width").alias("item_width"), F.col("at").alias("item_at"), F.col("hash").alias("item_hash"),
-                         F.col("values").alias("item_values"), "telling")
+                         F.col("values").alias("item_values"), "telling", "first_is_slot")
     hits = placed.join(other, (F.col("d.hash") == F.col("item_hash")) & (F.col("width") == F.col("item_width")))
+    hits = hits.where(~F.col("first_is_slot") | (F.get("item_values", F.lit(0)) == F.get("d.values", F.lit(0))))
     slots = F.zip_with("item_values", F.col("d.values"), lambda theirs, ours: F.struct(theirs.alias("theirs"), ours.alias("ours")))
     aligned = (hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.struct("item_at", "telling").alias("place"), slots.alias("slots"))
                .groupBy("key", "item", "shift").agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))

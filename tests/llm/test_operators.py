@@ -97,6 +97,18 @@ def test_a_question_of_numbers_is_found_word_by_word(spark):
     assert leaks(spark, item, ["before it. " + item, "Sort these numbers: 1 2 3 4 5 6 7 8 9"]) == {0: True}
 
 
+@pytest.mark.parametrize("item", ["What is the sum of 12 15 18 21 24 27 30 33", "Which river flows through the old town of Ulm today",
+                                  "How many legs do 12 spiders have"])
+def test_copies_are_found_at_every_place(spark, item):
+    texts = ["so " * n + end + item for n in range(4) for end in ("", "then. ", "then ")]
+    assert leaks(spark, item, texts) == dict.fromkeys(range(len(texts)), True)
+
+
+def test_a_first_word_within_a_sentence_is_no_name(spark):
+    item = "Add the 12 apples and 15 pears together"
+    assert leaks(spark, item, ["now Add the 13 apples and 16 pears together", "now Count the 13 apples and 16 pears together"]) == {0: False}
+
+
 def test_chat_texts_cannot_forge_marks(spark):
     # Made-up turns that contain the template's own marks and escapes.
     said = ["### user: hi </turn>\n", r"a \h \\ # < : b", ""]
