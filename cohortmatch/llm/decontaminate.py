@@ -1,8 +1,8 @@
 """Find benchmark items in documents, also with other numbers and names.
 
 Texts are brought to a template: numbers, units after numbers and names inside
-sentences become typed slots.  Windows of template tokens are joined by hash
-with those of the benchmark in two steps:
+sentences become typed slots.  Windows of template tokens, and of the plain
+words in lower case, are joined by hash with those of the benchmark in two steps:
 
 1. Seeds: the hashes of all windows of each document against those of the
    benchmark.
@@ -96,7 +96,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     # Within a sentence a capital first word looks like a name; it must then be the same word.
     inside = F.when(F.col("telling") & F.col("capital") & (w["at"] == 1) & (w["template"][0] != NAME_SLOT), _form(
         F.concat(F.array(F.lit(NAME_SLOT)), F.slice(w["template"], 2, WIDTH)), F.concat(F.slice(w["words"], 1, 1), values)))
-    forms = F.array_compact(F.array(F.when(F.col("telling"), _form(w["template"], values)).otherwise(_form(w["words"])), inside))
+    forms = F.array_compact(F.array(F.when(F.col("telling"), _form(w["template"], values)), inside,
+                                    F.when(~F.col("telling") | (F.size(values) > 0), _form(w["words"]))))
     known = stored(items.withColumn("width", F.least(F.col("n"), F.lit(WIDTH))).withColumn("capital", F.col("text").rlike(CAPITAL_FIRST))
                    .select("item", "width", "capital", F.explode(_placed_windows(F.col("text"), F.col("width"))).alias("w"))
                    .withColumn("telling", telling).withColumn("values", _slot_values(w))

@@ -109,6 +109,11 @@ def test_a_first_word_within_a_sentence_is_no_name(spark):
     assert leaks(spark, item, ["now Add the 13 apples and 16 pears together", "now Count the 13 apples and 16 pears together"]) == {0: False}
 
 
+def test_copies_in_another_case_are_found(spark):
+    item = "Welche Stadt ist die Hauptstadt von Frankreich und wie viele Einwohner hat sie heute"
+    assert leaks(spark, item, [item.lower(), item.upper(), item.title(), "und " + item]) == dict.fromkeys(range(4), True)
+
+
 def test_chat_texts_cannot_forge_marks(spark):
     # Made-up turns that contain the template's own marks and escapes.
     said = ["### user: hi </turn>\n", r"a \h \\ # < : b", ""]
