@@ -134,9 +134,11 @@ def train(texts: DataFrame) -> KatzModel:
     words = word_counts.withColumn("log_p", F.log10(_discounted(F.col("count"), factors) / whole))
 
     pair_factors = discounts(_counts_of_counts(counted))
-    totals = counted.groupBy("context").agg(F.sum("count").alias("total"))
+    discounted = _discounted(F.col("count"), pair_factors)
+    # Every context gives up half a count at least, also where all its pairs are frequent.
+    totals = counted.groupBy("context").agg(F.greatest(F.sum("count"), F.sum(discounted) + 0.5).alias("total"))
     pairs = (counted.join(words.select("word", F.col("count").alias("word_count"), F.col("log_p").alias("word_log_p")), "word").join(totals, "context")
-             .select("context", "word", "word_count", "word_log_p", (_discounted(F.col("count"), pair_factors) / F.col("total")).alias("p")))
+             .select("context", "word", "word_count", "word_log_p", (discounted / F.col("total")).alias("p")))
     pairs = stored(pairs, "pairs")
     rest = (1 - F.sum("p")) / (1 - F.sum(F.pow(F.lit(10.0), F.col("word_log_p"))))
     contexts = pairs.groupBy("context").agg(F.log10(F.greatest(rest, F.lit(1e-12))).alias("log_rest"))

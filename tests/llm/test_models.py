@@ -73,6 +73,12 @@ def test_an_untrained_language_model_scores_without_failing(spark):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
 
 
+def test_words_of_a_much_copied_text_leave_room_for_others(spark):
+    texts = ["alpha beta gamma delta"] * 8 + ["one two three", "two three one"]
+    model = katz_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert min(r.log_rest for r in model.contexts.collect()) > -3
+
+
 def labelled_texts(count, seed):
     """Made-up documents; those with label 1 hold invented insults, some written with digits or look-alike letters."""
     rng = random.Random(seed)
