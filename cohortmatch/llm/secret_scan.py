@@ -105,10 +105,13 @@ def scan(docs: DataFrame, false_share: float = 0.01, key: str = "doc_id", text:
                         F.floor(F.least(_log10_p(m["value"]), F.lit(MOST_DECADES)) * BINS_PER_DECADE).cast("int").alias("bin"),
                         F.floor(F.log2(F.length(m["value"]) / 20.0) * 2).cast("int").alias("size"))
 
+    def outside(text: Column, known: Column) -> Column:
+        """The text with blanks in place of the known spans."""
+        return F.aggregate(known, text, lambda t, k: F.overlay(t, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1, k["end"] - k["start"]))
+
     def spans(text: Column) -> Column:
-        return let(known_forms(text), lambda known: F.struct(known.alias("known"), F.transform(
-            F.filter(matches(text, CANDIDATE), lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))),
-            tested).alias("candidates")))
+        return let(known_forms(text), lambda known: F.struct(
+            known.alias("known"), F.transform(let(outside(text, known), lambda rest: matches(rest, CANDIDATE)), tested).alias("candidates")))
 
     folder = work_folder(docs.sparkSession, "secret-candidates")
     (docs.select(docs[key].alias("key"), let(F.coalesce(docs[text], F.lit("")), spans).alias("s"))

@@ -148,3 +148,11 @@ def test_random_strings_are_found_among_ordinary_names(spark):
     found = {r.doc_id: [(s.start, s.end) for s in r.found] for r in secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {i for i, spans in found.items() if spans} == set(secrets)
     assert all(found[i] == [(4, 4 + len(t))] for i, t in secrets.items())
+
+
+def test_a_random_string_beside_a_known_form_is_found(spark):
+    # A made-up key joined to a made-up hexadecimal run.
+    key = "".join(random.Random(8).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
+    docs = spark.createDataFrame([(0, f"see {'0123456789abcdef' * 2}_{key} there")], "doc_id long, text string")
+    row = secret_scan.scan(docs).first()
+    assert ([(s.start, s.end) for s in row.known], [(s.start, s.end) for s in row.found]) == ([(4, 36)], [(36, 77)])
