@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cohortmatch.llm import decontaminate, jobs, mixing, ngram_join, quality_model, token_store
 from cohortmatch.llm.storage import stored
 
+#: Near copies share at least 80% of their five-word shingles.
+NEAR_COPIES = ngram_join.Similarity(num=80, den=100, words=5)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are at least acceptable by the quality model."""
@@ -20,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of every group of near copies; rows that repeat an id go as copies do."""
-    linked = ngram_join.link_documents(docs)
+    linked = ngram_join.link_documents(docs, NEAR_COPIES)
     copies = stored(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct(), "copies")
     return docs.join(copies, docs["doc_id"] == F.col("__copy"), "left_anti")
 
