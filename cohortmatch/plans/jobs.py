@@ -497,8 +497,8 @@ def append_report_month(spark, source_dir, month=DEFAULT_MONTH, mode="replace",
     return read_report(spark, path).select("period", "member_id", "is_control", "volume")
 
 
-def monthly_refresh(spark, source_dir, as_of=None, report_path=None):
-    """The monthly run against a report (fresh unless given); return the report after it."""
+def monthly_refresh(spark, source_dir, as_of="2019-06-15", report_path=None):
+    """The monthly run of a day against a report (fresh unless given); return the report after it."""
     path = report_path or work_folder(spark, "report")
     reporting.monthly_refresh(spark, _sources(spark, source_dir), path, as_of)
     return read_report(spark, path).select(

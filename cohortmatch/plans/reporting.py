@@ -37,9 +37,10 @@ from cohortmatch.sources.report_store import read_report, rewrite_changed, store
 def store_matched_month(spark: SparkSession, sources: Sources, report_path: str, month,
                         variant: str = "volume", spec: CohortSpec = CohortSpec(),
                         mode: str = "replace") -> MatchedCohort:
-    """Build and match ``month``, flag its controls and store it in the report."""
-    mc = matched_cohort(sources, month, variant, spec)
-    store_months(spark, conform_report(mc.flagged()), report_path, mode, months=[as_date(month)] if mode == "replace" else None)
+    """Build and match ``month`` (one or many), flag its controls and store it in the report."""
+    months = [as_date(m) for m in (month if isinstance(month, (list, tuple)) else [month])]
+    mc = matched_cohort(sources, months, variant, spec)
+    store_months(spark, conform_report(mc.flagged()), report_path, mode, months)
     return mc
 
 

@@ -13,6 +13,8 @@ import string
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
+#: Texts that only stand inside others.
+PARTS = ("month_cohort",)
 DEFAULTS = {"month": "2019-05-01", "month_end": "2019-05-31", "countries": "1, 2, 6, 13"}
 
 
@@ -34,4 +36,5 @@ def reference_sql(name: str, **params: str) -> str:
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in FOLDER.glob("*.sql"))
+    """The jobs whose result is stated in SQL."""
+    return sorted(p.stem for p in FOLDER.glob("*.sql") if p.stem not in PARTS)

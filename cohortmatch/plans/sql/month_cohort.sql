@@ -37,7 +37,7 @@ recruiting AS (
   GROUP BY sponsor_id
 )
 SELECT
-  n.period, n.member_id, n.country_code, place.country_name, place.region_name, n.is_active, n.is_new, n.title_rank,
+  n.period, n.member_id, place.country_code, place.country_name, place.region_name, n.is_active, n.is_new, n.title_rank,
   CASE WHEN n.title_rank = 6 THEN 'BA' WHEN n.title_rank IN (7, 8) THEN 'QBR/BR'
        WHEN n.title_rank BETWEEN 9 AND 14 THEN 'BP+' ELSE 'Unknown' END AS title_band,
   (progress.account_id IS NOT NULL)::INT AS enrolled, n.intent, coalesce(has_badge, false)::INT AS graduated,

@@ -120,8 +120,9 @@ def _source(spark: SparkSession, folder: str, ddl: str, table: str | None,
     reader = spark.readStream.schema(ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The table's own path: one file, or a folder of part files that more are added to.
-    return reader.parquet(folder if table is None else f"{folder.rstrip('/')}/{table}.parquet")
+    # A table is one file, or a folder of part files that more are added to.  A plain path
+    # must be a folder; a pattern may name either, and this one matches nothing else.
+    return reader.parquet(folder if table is None else f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def start_order_rollup(spark: SparkSession, lines_folder: str, state_path: str,

@@ -10,8 +10,6 @@ from cohortmatch.plans.sql import reference_names, reference_sql
 from cohortmatch.plans import jobs
 from conftest import duck
 
-NAMES = [n for n in reference_names() if n != "month_cohort"]
-
 
 def normalise(rows):
     def value(v):
@@ -22,7 +20,7 @@ def normalise(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", reference_names())
 def test_job_equals_reference_sql(spark, data_root, folder, name):
     path = data_root / folder
     expected = normalise(duck(path).sql(reference_sql(name)).fetchall())
