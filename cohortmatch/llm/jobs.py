@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cohortmatch.llm import decontaminate, katz_model, mixing, ngram_join, quality_model, rule_ledger, secret_scan, token_store, toxicity
+from cohortmatch.llm import (decontaminate, katz_model, mixing, ngram_join, phrases, quality_model, rule_ledger, secret_scan, token_store,
+                             toxicity)
+from cohortmatch.llm import token_counts as token_counting
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +90,14 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return book.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        (~rule_ledger.passes(F.col("failures"), "base-1")).alias("base_failed"),
                        rule_ledger.passes(F.col("failures"), "web-2").alias("kept"), "failures")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1024 tokens."""
+    counted = token_counting.count_tokens(table(spark, folder, "documents"), token_counting.WholeTokens.from_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that are most typical of it."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 21
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -31,7 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_KEYS = mix(np.arange(256, dtype=np.uint64))[_LOWER]
+_BYTE_KEYS = mix(np.arange(256, dtype=np.uint64))[LOWER]
 _BASE = 0xD1342543DE82EF95
 
 
@@ -80,10 +80,11 @@ class TextBlock:
         return mix(raw ^ (self.ends - self.starts).astype(np.uint64))
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, gaps: np.ndarray = _SPACE) -> Iterator[TextBlock]:
     """Split a column of texts into blocks of whole documents; null texts are empty.
 
     A block holds about ``block_bytes``, or one document where that is longer.
+    ``gaps`` marks the bytes that are no part of a word.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
@@ -95,13 +96,13 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         stop = min(stop, len(column))
         own = offsets[row:stop + 1] - offsets[row]
         part = data[offsets[row]:offsets[stop]]
-        yield _block(slice(row, stop), part, own)
+        yield _block(slice(row, stop), part, own, gaps)
         row = stop
 
 
-def _block(rows: slice, data: np.ndarray, offsets: np.ndarray) -> TextBlock:
+def _block(rows: slice, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> TextBlock:
     solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~gaps[data]
     begins = solid[1:-1] & ~solid[:-2]
     finishes = solid[1:-1] & ~solid[2:]
     # Neighbouring documents have no gap between them: words end and begin at their edges.
