@@ -11,7 +11,7 @@ finds it in parallel rounds of joins:
 
 1. Cells: pool rows with identical features form one cell with a capacity.
 2. Candidates: each distinct treated vector gets its nearest cells in exact
-   order from :func:`nearest_cells` (a grid join, never a Cartesian product).
+   order from :func:`nearest_cells` (a join by slabs, never a Cartesian product).
 3. Rounds: every free treated row proposes to its best cell that is not
    already filled by earlier rows; each cell keeps its earliest proposers up
    to capacity and releases the rest.  A hold is tentative until no row is
@@ -21,8 +21,9 @@ finds it in parallel rounds of joins:
    never dropped or approximated.
 5. Assign: within a cell, the i-th earliest holder takes the i-th smallest id.
 
-State is checkpointed to the session's checkpoint folder each round, which
-cuts lineage and lets a round survive lost executors.  Ranking inside cells
+Each round's state is written to the session's checkpoint folder and read back,
+which cuts lineage, lets a round survive lost executors and keeps size estimates
+true, so planning takes as long in the last round as in the first.  Ranking inside cells
 uses bucketed row numbers, so a hot cell (the zero-volume members) is not
 sorted by one task.
 """
@@ -36,8 +37,8 @@ from pyspark.sql import functions as F
 
 from cohortmatch.functions.columns import squared_distance
 from cohortmatch.operators.neighbors import nearest_cells
-from cohortmatch.operators.ranking import ROWS_PER_BUCKET, rank_by_dense_order, row_index
-from cohortmatch.session import checkpoint_root
+from cohortmatch.operators.ranking import ROWS_PER_BUCKET, latest_mark, rank_by_dense_order, row_index
+from cohortmatch.session import stored
 
 PAIR_COLUMNS = ("treated_id", "control_id", "match_order", "distance")
 ALL = "_all_rows"
@@ -119,10 +120,6 @@ def check_match_input(treated: DataFrame, pool: DataFrame, keys: list[str],
     return int(summary["treated_rows"] or 0), int(summary["pool_rows"] or 0)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
                  id_col: str = "member_id", by: Sequence[str] = (), lookahead: int = 16,
                  rows_per_bucket: int = ROWS_PER_BUCKET, with_rounds: bool = False):
@@ -138,7 +135,6 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     Raises :class:`PoolTooSmall` when a group has fewer pool than treated
     rows and :class:`InvalidMatchInput` for null features or repeated ids.
     """
-    checkpoint_root(treated.sparkSession)
     keys = list(by) if by else [ALL]
     n_feat = len(features)
     feats = [f"_f{i}" for i in range(n_feat)]
@@ -147,42 +143,21 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
     n_treated, n_pool = check_match_input(t, p, keys, n_feat)
 
     # Positions of treated rows within their group: the order they choose in.
-    # Positions are deterministic (ordered by a unique id), so caching is enough.
-    t = row_index(t, "tid", keys, output="ord",
-                  buckets=max(1, -(-n_treated // rows_per_bucket))).cache()
-    cells = _checkpoint(
+    t = stored(row_index(t, "tid", keys, output="ord", buckets=max(1, -(-n_treated // rows_per_bucket))), "match-treated")
+    cells = stored(
         p.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cap"))
-        .withColumn("cell_id", F.monotonically_increasing_id())
+        .withColumn("cell_id", F.monotonically_increasing_id()), "match-cells"
     )
-    vectors = _checkpoint(
+    vectors = stored(
         t.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("qid", F.monotonically_increasing_id())
-        .withColumn("need", F.col("cnt") * 2 + F.lit(lookahead))
-    )
-    t = (
-        t.join(vectors.select(*keys, *feats, "qid"), [*keys, *feats], "inner")
+        .withColumn("need", F.col("cnt") * 2 + F.lit(lookahead)), "match-vectors"
     )
-    t = rank_by_dense_order(t, [*keys, "qid"], "ord", output="slot", width=rows_per_bucket)
 
     def candidates_for(qvecs: DataFrame) -> DataFrame:
         return nearest_cells(qvecs, cells, feats, by=keys, query_id="qid", cell_id="cell_id",
                              need_col="need", weight_col="cap")
 
-    # Already a union of checkpointed levels, so its lineage is short as it is.
-    cand = candidates_for(vectors)
-
-    # The j-th identical treated row starts at the cell holding slot j of the list.
-    slots = (
-        cand.join(vectors.select(*keys, "qid", "cnt"), [*keys, "qid"], "inner")
-        .where(F.col("weight_before") < F.col("cnt"))
-        .select(
-            *keys, "qid", "rank",
-            F.explode(F.sequence(
-                F.col("weight_before") + 1,
-                F.least(F.col("weight_before") + F.col("weight"), F.col("cnt")),
-            )).alias("slot"),
-        )
-    )
     def with_lists(rows: DataFrame) -> DataFrame:
         # Each row carries the length of its vector's list and whether the list
         # holds the whole pool, so rounds and status checks need no extra join.
@@ -190,23 +165,22 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             F.max("rank").alias("_len"), F.max(F.col("complete").cast("int")).alias("_complete")
         )
         return rows.join(lists, [*keys, "qid"], "left").select(
-            *keys, "tid", "ord", "qid", "ptr", "hold_cell", "hold_rank",
+            *keys, "tid", "ord", "qid", "ptr", "cell_id", "cap",
             F.coalesce(F.col("_len"), F.lit(0)).cast("long").alias("list_len"),
             F.coalesce(F.col("_complete"), F.lit(0)).alias("complete"),
         )
 
-    state = _checkpoint(with_lists(
-        t.join(slots, [*keys, "qid", "slot"], "left")
-        .select(
-            *keys, "tid", "ord", "qid",
-            F.coalesce(F.col("rank"), F.lit(1)).cast("long").alias("ptr"),
-            F.lit(None).cast("long").alias("hold_cell"),
-            F.lit(None).cast("long").alias("hold_rank"),
-        )
-    ))
+    cand = candidates_for(vectors)
+    # The j-th identical treated row starts at the cell holding slot j of the list.
+    numbered = rank_by_dense_order(t.join(vectors.select(*keys, *feats, "qid"), [*keys, *feats], "inner"),
+                                   [*keys, "qid"], "ord", output="slot", width=rows_per_bucket)
+    starts = cand.select(*keys, "qid", (F.col("weight_before") + 1).alias("slot"), F.col("rank").cast("long").alias("ptr"))
+    first = latest_mark(numbered.select(*keys, "qid", "slot", "tid", "ord"), starts, [*keys, "qid"], "slot", "ptr", rows_per_bucket)
+    none = F.lit(None).cast("long")
+    state = stored(with_lists(first.withColumns({"ptr": F.coalesce("ptr", F.lit(1)), "cell_id": none, "cap": none})), "match-state")
 
     rounds = 0
-    free = F.col("hold_cell").isNull()
+    free = F.col("cell_id").isNull()
     past_end = free & (F.col("ptr") > F.col("list_len"))
     while True:
         status = state.agg(
@@ -220,94 +194,64 @@ def greedy_match(treated: DataFrame, pool: DataFrame, features: Sequence[str],
             raise PoolTooSmall("a treated row ran out of pool rows to propose to")
         if status["short"]:
             short = state.where(past_end).select(*keys, "qid").distinct()
-            vectors = _checkpoint(
+            vectors = stored(
                 vectors.join(short.withColumn("_grow", F.lit(True)), [*keys, "qid"], "left")
                 .withColumn("need", F.when(F.col("_grow"), F.col("need") * 4).otherwise(F.col("need")))
-                .drop("_grow")
+                .drop("_grow"), "match-vectors"
             )
             longer = candidates_for(vectors.join(short, [*keys, "qid"], "left_semi"))
-            cand = _checkpoint(cand.join(short, [*keys, "qid"], "left_anti").unionByName(longer))
-            state = _checkpoint(with_lists(state.drop("list_len", "complete")))
+            cand = stored(cand.join(short, [*keys, "qid"], "left_anti").unionByName(longer), "match-candidates")
+            state = stored(with_lists(state.drop("list_len", "complete")), "match-state")
             continue
         rounds += 1
-        state = _checkpoint(_proposal_round(state, cand, cells, keys, lookahead,
-                                            rows_per_bucket, n_treated))
+        state = stored(_proposal_round(state, cand, keys, lookahead, rows_per_bucket), "match-state")
 
-    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket, n_treated, n_pool)
+    pairs = _assign(state, t, p, cells, keys, feats, rows_per_bucket, n_pool)
     out_keys = [] if keys == [ALL] else keys
     result = pairs.select(*out_keys, *PAIR_COLUMNS)
     return (result, rounds) if with_rounds else result
 
 
-def _proposal_round(state: DataFrame, cand: DataFrame, cells: DataFrame, keys: list[str],
-                    lookahead: int, width: int, n_treated: int) -> DataFrame:
-    free = state.where(F.col("hold_cell").isNull())
-    held = state.where(F.col("hold_cell").isNotNull())
-    fill = held.groupBy(*keys, F.col("hold_cell").alias("cell_id")).agg(
-        F.count(F.lit(1)).alias("n_held"), F.max("ord").alias("last_ord")
-    )
-    window = free.withColumn(
+def _proposal_round(state: DataFrame, cand: DataFrame, keys: list[str], lookahead: int, width: int) -> DataFrame:
+    """Every free row proposes to the next cell that may take it; every cell keeps its earliest rows.
+
+    A row's ``cell_id`` is the cell that holds it, at ``ptr`` in its list, or null.
+    """
+    row = [*keys, "tid", "ord", "qid", "list_len", "complete"]
+    held = state.where(F.col("cell_id").isNotNull())
+    # A cell that is full of earlier rows stays so, and later rows pass it by.
+    full = held.groupBy(*keys, "cell_id").agg(
+        F.count(F.lit(1)).alias("_held"), F.max("ord").alias("_last"), F.max("cap").alias("_cap")
+    ).where("_held >= _cap").select(*keys, "cell_id", "_last")
+    window = state.where(F.col("cell_id").isNull()).withColumn(
         "rank", F.explode(F.sequence(F.col("ptr"), F.col("ptr") + F.lit(lookahead - 1)))
     )
-    options = (
-        window.join(cand.select(*keys, "qid", "rank", "cell_id", "weight"), [*keys, "qid", "rank"], "inner")
-        .join(fill, [*keys, "cell_id"], "left")
-        .where(
-            F.col("n_held").isNull()
-            | (F.col("n_held") < F.col("weight"))
-            | (F.col("last_ord") > F.col("ord"))
-        )
-    )
-    best = options.groupBy(*keys, "tid").agg(
-        F.min(F.struct("rank", "cell_id")).alias("_best")
-    ).select(*keys, "tid", F.col("_best.rank").alias("prop_rank"),
-             F.col("_best.cell_id").alias("prop_cell"))
-
-    with_prop = free.join(best, [*keys, "tid"], "left")
-    # A row with no open cell in its window moves past it, but never beyond the
-    # end of its list: ranks after the end are only examined once refilled.
-    idle = with_prop.where(F.col("prop_cell").isNull()).select(
-        *keys, "tid", "ord", "qid",
-        F.least(F.col("ptr") + F.lit(lookahead), F.col("list_len") + 1).alias("ptr"),
-        F.lit(None).cast("long").alias("hold_cell"), F.lit(None).cast("long").alias("hold_rank"),
-        "list_len", "complete",
-    )
-    proposals = with_prop.where(F.col("prop_cell").isNotNull()).select(
-        *keys, "tid", "ord", "qid", F.col("prop_cell").alias("cell_id"),
-        F.col("prop_rank").alias("cell_rank"), "list_len", "complete",
-    )
-    touched = proposals.select(*keys, "cell_id").distinct()
-    holders = held.select(
-        *keys, "tid", "ord", "qid", "ptr", F.col("hold_cell").alias("cell_id"),
-        F.col("hold_rank").alias("cell_rank"), "list_len", "complete",
-    )
-    # Both splits of the holders read the same frame with the same key, so
-    # Spark shuffles the holders once and reuses that exchange.
-    contenders = holders.join(touched, [*keys, "cell_id"], "left_semi").unionByName(
-        proposals.withColumn("ptr", F.col("cell_rank"))
-    )
-    untouched = holders.join(touched, [*keys, "cell_id"], "left_anti").select(
-        *keys, "tid", "ord", "qid", "ptr", F.col("cell_id").alias("hold_cell"),
-        F.col("cell_rank").alias("hold_rank"), "list_len", "complete",
+    options = window.drop("cell_id", "cap").join(
+        cand.select(*keys, "qid", F.col("rank").cast("long").alias("rank"), "cell_id", F.col("weight").alias("cap")), [*keys, "qid", "rank"], "left"
+    ).join(full, [*keys, "cell_id"], "left")
+    open_cell = F.col("cell_id").isNotNull() & (F.col("_last").isNull() | (F.col("_last") > F.col("ord")))
+    proposals = options.groupBy(*row, "ptr").agg(
+        F.min(F.when(open_cell, F.struct("rank", "cell_id", "cap"))).alias("_best")
+    ).select(
+        # A row with no open cell in its window moves past it, but never beyond the
+        # end of its list: ranks after the end are only examined once refilled.
+        *row, F.coalesce("_best.rank", F.least(F.col("ptr") + F.lit(lookahead), F.col("list_len") + 1)).alias("ptr"),
+        "_best.cell_id", "_best.cap",
     )
-    ranked = rank_by_dense_order(contenders, [*keys, "cell_id"], "ord", output="_pos", width=width)
-    ranked = ranked.join(cells.select(*keys, "cell_id", "cap"), [*keys, "cell_id"], "inner")
-    kept = F.col("_pos") <= F.col("cap")
-    resolved = ranked.select(
-        *keys, "tid", "ord", "qid",
-        F.when(kept, F.col("cell_rank")).otherwise(F.col("cell_rank") + 1).alias("ptr"),
-        F.when(kept, F.col("cell_id")).alias("hold_cell"),
-        F.when(kept, F.col("cell_rank")).alias("hold_rank"),
-        "list_len", "complete",
+    # Rows without a cell are ranked among themselves, to no effect.
+    ranked = rank_by_dense_order(held.select(*row, "ptr", "cell_id", "cap").unionByName(proposals),
+                                 [*keys, "cell_id"], "ord", output="_pos", width=width)
+    released = F.col("_pos") > F.col("cap")
+    return ranked.select(
+        *row, F.when(released, F.col("ptr") + 1).otherwise(F.col("ptr")).alias("ptr"),
+        F.when(~released, F.col("cell_id")).alias("cell_id"), F.when(~released, F.col("cap")).alias("cap"),
     )
-    return untouched.unionByName(resolved).unionByName(idle)
 
 
 def _assign(state: DataFrame, treated: DataFrame, pool: DataFrame, cells: DataFrame,
-            keys: list[str], feats: list[str], width: int, n_treated: int,
-            n_pool: int) -> DataFrame:
+            keys: list[str], feats: list[str], width: int, n_pool: int) -> DataFrame:
     holders = rank_by_dense_order(
-        state.select(*keys, "tid", "ord", F.col("hold_cell").alias("cell_id")),
+        state.select(*keys, "tid", "ord", "cell_id"),
         [*keys, "cell_id"], "ord", output="slot", width=width,
     )
     members = pool.join(cells.select(*keys, *feats, "cell_id"), [*keys, *feats], "inner")
@@ -342,14 +286,14 @@ def nearest_controls(treated: DataFrame, pool: DataFrame, features: Sequence[str
     feats = [f"_f{i}" for i in range(len(features))]
     t = _prepare(treated, keys, id_col, features, "tid")
     p = _prepare(pool, keys, id_col, features, "cid")
-    cells = _checkpoint(
+    cells = stored(
         p.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cap"))
-        .withColumn("cell_id", F.monotonically_increasing_id())
+        .withColumn("cell_id", F.monotonically_increasing_id()), "match-cells"
     )
-    vectors = _checkpoint(
+    vectors = stored(
         t.groupBy(*keys, *feats).agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("qid", F.monotonically_increasing_id())
-        .withColumn("need", F.lit(k).cast("long"))
+        .withColumn("need", F.lit(k).cast("long")), "match-vectors"
     )
     cand = nearest_cells(vectors, cells, feats, by=keys, query_id="qid", cell_id="cell_id",
                          need_col="need", weight_col="cap")
