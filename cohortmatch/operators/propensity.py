@@ -6,8 +6,10 @@ iteration is one distributed aggregation, and only the coefficients reach the
 driver.  IRLS converges to the exact maximum-likelihood fit, unlike a
 regularised or early-stopped gradient fit.
 
-When the classes are completely separable the likelihood has no maximum; the
-job then fails rather than reporting a meaningless fit.
+When the features separate the classes, wholly or in part, the likelihood has no
+maximum and the coefficients grow without end.  A fit that exists takes about
+ten steps, so one that hasn't settled after ``MOST_STEPS`` fails the job rather
+than reporting a meaningless result.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PROPENSITY_FEATURES = ("volume", "recruits", "intent")
+MOST_STEPS = 25
 
 
 class SeparableData(ValueError):
@@ -27,6 +30,13 @@ class SeparableData(ValueError):
 
 
 def _fit_one(members: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    # A feature with one value says nothing and would leave the fit undetermined.
+    ranges = members.agg(F.avg(label).alias("share"), *[(F.min(f) < F.max(f)).alias(f) for f in features]).first()
+    features = [f for f in features if ranges[f]]
+    if ranges["share"] in (None, 0.0, 1.0):
+        raise SeparableData("only one class present; the enrolment model cannot be fitted")
+    if not features:
+        return members.withColumn("propensity", F.lit(ranges["share"]))
     data = members.select(
         "*", F.col(label).cast("double").alias("_label"),
         *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
@@ -36,17 +46,13 @@ def _fit_one(members: DataFrame, features: Sequence[str], label: str) -> DataFra
     ).transform(data)
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="_features", labelCol="_label",
-        predictionCol="propensity", linkPredictionCol="_eta", maxIter=100, tol=1e-12,
+        predictionCol="propensity", linkPredictionCol="_eta", maxIter=MOST_STEPS, tol=1e-8,
         regParam=0.0, fitIntercept=True,
     )
     model = glm.fit(assembled)
     scored = model.transform(assembled)
-    bounds = scored.groupBy("_label").agg(F.min("_eta").alias("lo"), F.max("_eta").alias("hi")).collect()
-    by_label = {r["_label"]: r for r in bounds}
-    if len(by_label) < 2:
-        raise SeparableData("only one class present; the enrolment model cannot be fitted")
-    if by_label[0.0]["hi"] < by_label[1.0]["lo"]:
-        raise SeparableData("enrolled and non-enrolled members are completely separated")
+    if model.summary.numIterations >= MOST_STEPS:
+        raise SeparableData("the features separate enrolled from non-enrolled members, at least in part")
     return scored.drop("_label", "_features", "_eta", *[f"_x{i}" for i in range(len(features))])
 
 

@@ -3,8 +3,7 @@
 Definitions follow the usual statistics-package conventions:
 
 * quantiles interpolate linearly between order statistics (position
-  ``1 + (n - 1) p``; Hyndman and Fan's type 7), which is Spark's exact
-  ``percentile``;
+  ``1 + (n - 1) p``; Hyndman and Fan's type 7);
 * skew and kurtosis are the moment ratios with small-sample factors
   (Joanes and Gill's type 3): ``g1 ((n-1)/n)^1.5`` and
   ``(g2 + 3)((n-1)/n)^2 - 3``; both are null for a constant group;
@@ -13,18 +12,19 @@ Definitions follow the usual statistics-package conventions:
 * box-plot whiskers (Tukey) are the most extreme observed values inside
   ``1.5 IQR`` of the quartiles.
 
-Everything is an aggregation or a join with a small per-group table; the
-trimmed mean numbers values with the bucketed row index, so a group holding
-a third of all rows is not sorted by one task.
+Quantiles and trimmed means come from the counts of distinct values.  These are put
+in order in buckets, whose totals tell where each order statistic lies, so no
+task ever holds all values of a group, however large it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmatch.operators.ranking import value_counts
 
 MAD_SCALE = 1.4826
 QUARTILES = (0.25, 0.5, 0.75)
@@ -41,6 +41,33 @@ def _unkeyed(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.drop(ALL) if keys == [ALL] else df
 
 
+def _matched(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-group tables by their keys; a null key is a group like any other."""
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return left.join(right.withColumnsRenamed({k: f"_of_{k}" for k in keys}), same, how).drop(*[f"_of_{k}" for k in keys])
+
+
+def _quantile(p: float) -> Column:
+    """Over the distinct values of a group: interpolated between the two order statistics around ``p``."""
+    place = (F.col("total") - 1) * F.lit(float(p))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + F.col("rows")), F.col("value")))
+
+    low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+    return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+
+def quantiles(df: DataFrame, value: str, by: Sequence[str], named: dict[str, float], weight: str | None = None) -> DataFrame:
+    """Exact quantiles of each group, one column per name; nulls are left out."""
+    return value_counts(df, value, by, weight).groupBy(*by).agg(*[_quantile(p).alias(name) for name, p in named.items()])
+
+
+BOX = dict(zip(("q1", "median", "q3"), QUARTILES))
+
+
 def six_number_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Min, first quartile, median, mean, third quartile, max and the null count.
 
@@ -48,24 +75,9 @@ def six_number_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> Dat
     ``missing`` is 0.
     """
     v = F.col(value).cast("double")
-    aggs = [
-        F.min(v).alias("min"),
-        F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"),
-        F.avg(v).alias("mean"),
-        F.max(v).alias("max"),
-        F.sum(v.isNull().cast("long")).alias("_missing"),
-    ]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return grouped.select(
-        *by,
-        "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        "mean",
-        F.col("_q")[2].alias("q3"),
-        "max",
-        F.coalesce(F.col("_missing"), F.lit(0)).cast("bigint").alias("missing"),
-    )
+    plain = df.groupBy(*by).agg(F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max"),
+                                F.coalesce(F.sum(v.isNull().cast("long")), F.lit(0)).alias("missing"))
+    return _matched(plain, quantiles(df, value, by, BOX), by, "left").select(*by, "min", "q1", "median", "mean", "q3", "max", "missing")
 
 
 def long_format(df: DataFrame, columns: Sequence[str], by: Sequence[str],
@@ -81,32 +93,27 @@ def trimmed_mean(df: DataFrame, value: str, by: Sequence[str] = (), trim: float
     Rows are first counted per distinct value, so a value that most of a group
     shares is one row, and only distinct values are put in order.
     """
-    data, keys = _keyed(df.where(F.col(value).isNotNull()), by)
-    counts = data.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.withColumn("_last", F.sum("_rows").over(upto)).withColumn("_n", F.sum("_rows").over(group))
-    cut = F.floor(F.col("_n") * F.lit(trim))
+    cut = F.floor(F.col("total") * F.lit(trim))
     # Rows of this value whose position lies between the two cuts.
-    kept = F.greatest(F.least(F.col("_last"), F.col("_n") - cut)
-                      - F.greatest(F.col("_last") - F.col("_rows"), cut), F.lit(0))
-    weighted = placed.withColumn("_kept", kept)
-    mean = F.sum(F.when(F.col("_kept") > 0, F.col("_v") * F.col("_kept"))) / F.nullif(F.sum("_kept"), F.lit(0))
-    return _unkeyed(weighted.groupBy(*keys).agg(mean.alias("trimmed_mean")), keys)
+    kept = F.greatest(F.least(F.col("before") + F.col("rows"), F.col("total") - cut) - F.greatest(F.col("before"), cut), F.lit(0))
+    weighted = value_counts(df, value, by).withColumn("_kept", kept)
+    mean = F.sum(F.when(F.col("_kept") > 0, F.col("value") * F.col("_kept"))) / F.nullif(F.sum("_kept"), F.lit(0))
+    return _grouped(weighted, by, mean.alias("trimmed_mean"))
+
+
+def _grouped(df: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per group that has rows; without ``by`` at most one row."""
+    data, keys = _keyed(df, by)
+    return _unkeyed(data.groupBy(*keys).agg(*aggregates), keys)
 
 
 def median_abs_deviation(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Median and 1.4826 times the median absolute deviation from it, per group."""
     data, keys = _keyed(df.where(F.col(value).isNotNull()), by)
-    v = F.col(value).cast("double")
-    # One row per group, so broadcasting the medians back is bounded.
-    medians = data.groupBy(*keys).agg(F.percentile(v, 0.5).alias("median"))
-    out = (
-        data.join(F.broadcast(medians), keys, "inner")
-        .groupBy(*keys, "median")
-        .agg((F.percentile(F.abs(v - F.col("median")), 0.5) * F.lit(MAD_SCALE)).alias("mad"))
-    )
-    return _unkeyed(out, keys)
+    medians = quantiles(data, value, keys, {"median": 0.5})
+    deviations = _matched(data.select(*keys, F.col(value).cast("double").alias("_v")), medians, keys).select(
+        *keys, "median", F.abs(F.col("_v") - F.col("median")).alias("_away"))
+    return _unkeyed(quantiles(deviations, "_away", [*keys, "median"], {"mad": 0.5}).withColumn("mad", F.col("mad") * MAD_SCALE), keys)
 
 
 def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str],
@@ -121,7 +128,6 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str],
         n.alias("n"),
         F.avg("value").alias("mean"),
         sd.alias("sd"),
-        F.percentile("value", 0.5).alias("median"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.skewness("value").alias("_g1"),
@@ -135,7 +141,6 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str],
         F.col("n").cast("bigint").alias("n"),
         "mean",
         "sd",
-        "median",
         "min",
         "max",
         (F.col("max") - F.col("min")).alias("range"),
@@ -146,8 +151,7 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str],
         (F.col("sd") / F.sqrt(F.col("n"))).alias("se"),
     )
     trimmed = trimmed_mean(long, "value", keys, trim).withColumnRenamed("trimmed_mean", "trimmed")
-    mads = median_abs_deviation(long, "value", keys).drop("median")
-    out = described.join(trimmed, keys, "left").join(mads, keys, "left")
+    out = _matched(_matched(described, trimmed, keys), median_abs_deviation(long, "value", keys), keys)
     return out.select(
         *keys, "n", "mean", "sd", "median", "trimmed", "mad", "min", "max", "range",
         "skew", "kurtosis", "se",
@@ -157,17 +161,8 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str],
 def box_fences(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, mean and Tukey fences (1.5 IQR beyond the quartiles) per group."""
     data, keys = _keyed(df.where(F.col(value).isNotNull()), by)
-    v = F.col(value).cast("double")
-    stats = data.groupBy(*keys).agg(
-        F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"),
-        F.avg(v).alias("mean"),
-    ).select(
-        *keys,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        "mean",
-    )
+    means = data.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias("mean"))
+    stats = _matched(quantiles(data, value, keys, BOX), means, keys)
     iqr = F.col("q3") - F.col("q1")
     return _unkeyed(stats.withColumns({
         "low_fence": F.col("q1") - F.lit(1.5) * iqr,
@@ -181,12 +176,12 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     fences = box_fences(data, value, keys)
     v = F.col(value).cast("double")
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
-    whiskers = data.join(F.broadcast(fences), keys, "inner").groupBy(*keys).agg(
+    whiskers = _matched(data, fences, keys).groupBy(*keys).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
         F.sum((~inside).cast("long")).alias("outliers"),
     )
-    out = fences.join(whiskers, keys, "inner").select(
+    out = _matched(fences, whiskers, keys).select(
         *keys, "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker", "outliers"
     )
     return _unkeyed(out, keys)
@@ -197,7 +192,7 @@ def boxplot_outliers(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
     data, keys = _keyed(df, by)
     fences = box_fences(data, value, keys)
     v = F.col(value).cast("double")
-    flagged = data.join(F.broadcast(fences), keys, "inner").withColumn(
+    flagged = _matched(data, fences, keys).withColumn(
         "side",
         F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high")),
     ).where(F.col("side").isNotNull())

@@ -208,3 +208,35 @@ def effect_estimates(diffs: DataFrame, by: Sequence[str] = ("period",)) -> DataF
         F.when(retention, F.col("treated_only")).alias("treated_only"),
         F.when(retention, F.col("control_only")).alias("control_only"),
     )
+
+
+def weighted_effect(members: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    """Per outcome: participants against everyone else, weighted to be like them.
+
+    ``members`` has ``enrolled``, ``propensity`` and the outcomes.  Others count with
+    the odds of enrolling, so their mean is what participants would have reached
+    without the program.  Members without an outcome are left out of it.
+    """
+    long = members.select("enrolled", "propensity", F.inline(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("value")) for o in outcomes])))
+    joined, known = F.col("enrolled") == 1, F.col("value").isNotNull()
+    weight = F.when(~joined & known, F.col("propensity") / (1 - F.col("propensity")))
+    means = long.groupBy("outcome").agg(
+        F.count(F.when(joined & known, 1)).alias("participants"), F.count(F.when(~joined & known, 1)).alias("others"),
+        F.avg(F.when(joined, F.col("value"))).alias("participant_mean"), (F.sum(weight * F.col("value")) / F.sum(weight)).alias("weighted_mean"))
+    return means.withColumn("effect", F.col("participant_mean") - F.col("weighted_mean"))
+
+
+def match_comparison(mc: MatchedCohort, members: DataFrame) -> DataFrame:
+    """One row for a match: its pairs, how far apart they are, and how each side fared.
+
+    ``members`` has the covariates and outcomes of all members.  Without pairs
+    the measures are null.
+    """
+    covariates, results = ("volume", "recruits", "intent"), ("retained", "next_volume")
+    sides = [members.select("period", *[F.col(c).alias(f"{side}_{c}") for c in ("member_id", *covariates, *results)]) for side in ("treated", "control")]
+    pairs = mc.pairs.select("period", F.col("treated_id").alias("treated_member_id"), F.col("control_id").alias("control_member_id"))
+    joined = pairs.join(sides[0], ["period", "treated_member_id"]).join(sides[1], ["period", "control_member_id"])
+    return joined.agg(
+        F.count(F.lit(1)).alias("pairs"), *[F.avg(F.abs(F.col(f"treated_{c}") - F.col(f"control_{c}"))).alias(f"{c}_gap") for c in covariates],
+        *[F.avg(f"{side}_{r}").alias(f"{side}_{'retention' if r == 'retained' else r}") for r in results for side in ("treated", "control")])

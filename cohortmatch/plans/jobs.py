@@ -38,10 +38,11 @@ from cohortmatch.operators.outcomes import (
 )
 from cohortmatch.operators.propensity import fit_propensity
 from cohortmatch.operators.scaling import column_ranges, minmax_scale
+from cohortmatch.operators.sponsorship import downline_totals
 from cohortmatch.plans import comparisons as cmp
-from cohortmatch.plans import reporting
-from cohortmatch.plans.study import DEFAULT_MIN_TASKS, VARIANT_FEATURES, matched_cohort
-from cohortmatch.session import work_folder
+from cohortmatch.plans import followup, reporting
+from cohortmatch.plans.study import DEFAULT_MIN_TASKS, VARIANT_FEATURES, match_cohort, matched_cohort
+from cohortmatch.session import stored, work_folder
 from cohortmatch.sources import windowed_sql
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources.extracts import report_round_trip
@@ -668,6 +669,59 @@ def cohort_csv_export(spark, source_dir, month=DEFAULT_MONTH, folder=None, count
     )
 
 
+# ---------------------------------------------------------------- after sign-up
+
+
+def outcome_curves(spark, source_dir, first="2018-01-01", last="2019-11-01", countries=COUNTRIES):
+    """Per cohort month, group and month after sign-up: retention and mean volume."""
+    sources = _sources(spark, source_dir)
+    return followup.outcome_curves(matched_cohort(sources, month_range(first, last), "volume", _spec(countries)), sources)
+
+
+def signup_dashboard(spark, source_dir, first="2018-01-01", last="2019-11-01", report_path=None, countries=COUNTRIES):
+    """Monthly sign-up totals of the history report by region, title band and group, with every subtotal."""
+    path = report_path or work_folder(spark, "report")
+    reporting.build_history(spark, _sources(spark, source_dir), path, first, last, _spec(countries))
+    return followup.signup_totals(reporting.report_months(spark, path, first, last))
+
+
+def program_funnel(spark, source_dir, countries=COUNTRIES):
+    """Per sign-up month and month after it: members enrolled, with tasks done, and graduated by then."""
+    return followup.program_funnel(_sources(spark, source_dir), _spec(countries))
+
+
+def six_month_lifetime(spark, source_dir):
+    """The lifetime table that the report's backfill reads, built from panel and sponsors."""
+    return followup.six_month_lifetime(_sources(spark, source_dir))
+
+
+def downline_rollup(spark, source_dir, month=DEFAULT_MONTH):
+    """Per sponsor: everyone below them, how deep that goes, and its active members and volume in a month."""
+    sources = _sources(spark, source_dir)
+    panel = sources.member_months.where(F.col("period") == F.lit(month).cast("date"))
+    measures = panel.groupBy("member_id").agg(F.max((F.col("is_active") == 1).cast("long")).alias("active"), F.max("total_volume").alias("volume"))
+    return downline_totals(sources.members, measures, ["active", "volume"])
+
+
+def propensity_weighted_effect(spark, source_dir, month=DEFAULT_MONTH, countries=COUNTRIES):
+    """Participants' outcomes against those of all others, weighted by their odds of enrolling."""
+    sources = _sources(spark, source_dir)
+    members = fit_propensity(distinct_members(build_cohort(spark, source_dir, month, countries=countries)))
+    return cmp.weighted_effect(cmp.with_member_outcomes(members, sources, lifetime=True), ["next_volume", "retained", "lifetime_value"])
+
+
+def matching_comparison(spark, source_dir, month=DEFAULT_MONTH, countries=COUNTRIES):
+    """One row for each of the four matchings of a month: balance and outcomes of its pairs."""
+    sources = _sources(spark, source_dir)
+    cohort = stored(build_cohort(spark, source_dir, month, countries=countries), "cohort")
+    members = stored(cmp.with_member_outcomes(distinct_members(cohort), sources), "members")
+    rows = None
+    for method, variant in (("volume", "volume"), ("raw_covariates", "raw"), ("scaled_covariates", "scaled"), ("strict", "strict")):
+        row = cmp.match_comparison(match_cohort(cohort, variant), members).select(F.lit(method).alias("method"), "*")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 # ---------------------------------------------------------------- source checks
 
 

@@ -89,7 +89,11 @@ def matched_cohort(sources: Sources, month, variant: str = "volume",
                    spec: CohortSpec = CohortSpec(), min_tasks: int = DEFAULT_MIN_TASKS,
                    snapshot_day=None) -> MatchedCohort:
     """Build the cohort of ``month`` (one or many), split it and match it."""
-    cohort = build_cohort(sources, month, snapshot_day, spec).cache()
+    return match_cohort(build_cohort(sources, month, snapshot_day, spec).cache(), variant, min_tasks)
+
+
+def match_cohort(cohort: DataFrame, variant: str = "volume", min_tasks: int = DEFAULT_MIN_TASKS) -> MatchedCohort:
+    """Split a cohort that is already built and match it."""
     members = cohort_members(cohort, variant, min_tasks).cache()
     pairs, rounds = match_members(members, variant, with_rounds=True)
     return MatchedCohort(cohort, members, pairs.cache(), variant, rounds)

@@ -68,6 +68,7 @@ TABLE_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "members": {
         "member_id": T.LongType(),
         "sponsor_id": T.LongType(),
+        "signup_date": T.DateType(),
     },
     "lifetime": {
         "member_id": T.LongType(),
