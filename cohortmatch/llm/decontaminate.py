@@ -121,9 +121,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, key: s
     hits = hits.where(~F.col("first_is_slot") | (F.get("item_values", F.lit(0)) == F.get("d.values", F.lit(0))))
     slots = F.zip_with("item_values", F.col("d.values"), lambda theirs, ours: F.struct(theirs.alias("theirs"), ours.alias("ours")))
     aligned = (hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.struct("item_at", "telling").alias("place"), slots.alias("slots"))
-               .groupBy("key", "item", "shift").agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
+               .withColumn("same", F.when(F.forall("slots", lambda s: s["theirs"] == s["ours"]), F.col("place")))
+               .groupBy("key", "item", "shift").agg(F.collect_set("place").alias("places"), F.collect_set("same").alias("same"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
     one_value_each = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["theirs"])))
-    found = (aligned.where(one_value_each).groupBy("key", "item")
+    # Where one value became several, only the windows that are the same word for word count.
+    judged = aligned.withColumn("places", F.when(one_value_each, F.col("places")).otherwise(F.col("same"))).where("size(places) > 0")
+    found = (judged.groupBy("key", "item")
              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                   F.min(~F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("exact")))
     totals = known.groupBy(F.col("item").alias("__item")).agg(F.countDistinct("at").alias("total"), F.countDistinct(F.when(F.col("telling"), F.col("at"))).alias("total_telling"))

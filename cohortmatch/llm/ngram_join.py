@@ -33,9 +33,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from cohortmatch.llm.components import connected_components
 from cohortmatch.llm.storage import stored
 from cohortmatch.llm.words import TextBlock, mix, text_blocks
+from cohortmatch.llm.workers import lean
 
 FILTER_BITS = 1 << 23
 MEMBERS_PER_TASK_GROUP = 500
+REMEMBERED = 200_000  # sets that a task knows again
 NEAR = 3
 COMPARED = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32())
 
@@ -156,7 +158,7 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(high, dtype=np.uint64).view(np.int64)),
                                               pa.array(np.array(low, dtype=np.uint64).view(np.int64))], ["id", "size", "high", "low"])
 
-    return texts.mapInArrow(run, "id long, size long, high long, low long")
+    return texts.mapInArrow(lean(run), "id long, size long, high long, low long")
 
 
 def index_combinations(texts: DataFrame, similarity: Similarity, extension: float = 0.0) -> DataFrame:
@@ -176,6 +178,8 @@ def index_combinations(texts: DataFrame, similarity: Similarity, extension: floa
                     whole = (len(tokens), int(np.add.reduce(mix(tokens))))
                     if whole in seen:
                         continue
+                    if len(seen) >= REMEMBERED:
+                        seen.clear()
                     seen.add(whole)
                     own, place, slack = bands.signatures(tokens)
                     places.append(place)
@@ -188,7 +192,7 @@ def index_combinations(texts: DataFrame, similarity: Similarity, extension: floa
                                                       pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
                                                       pa.array(np.concatenate(slacks))], ["signature", "id", "size", "band", "slack"])
 
-    return texts.select("id", "text").mapInArrow(run, "signature long, id long, size int, band int, slack int")
+    return texts.select("id", "text").mapInArrow(lean(run), "signature long, id long, size int, band int, slack int")
 
 
 def _presence(ids: DataFrame) -> np.ndarray:
@@ -211,7 +215,7 @@ def only_named(texts: DataFrame, ids: DataFrame) -> DataFrame:
             kept = (bits.value[place // 64] >> (place % 64)) & 1
             yield batch.select([0, 1]).filter(pa.array(kept.astype(bool)))
 
-    return texts.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")).where("id is not null").mapInArrow(run, "id long, text binary")
+    return texts.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")).where("id is not null").mapInArrow(lean(run), "id long, text binary")
 
 
 def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -251,7 +255,7 @@ def verify(texts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFr
 
     placed = roles.join(needed, "id").select("a", "part", "id", "text")
     return (placed.repartition("a", "part").sortWithinPartitions("a", "part", F.col("id") != F.col("a"), "id")
-            .mapInArrow(compare, "a long, b long, linked boolean, a_size int, b_size int, differing int, edits array<long>"))
+            .mapInArrow(lean(compare), "a long, b long, linked boolean, a_size int, b_size int, differing int, edits array<long>"))
 
 
 def shared_edits(compared: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:

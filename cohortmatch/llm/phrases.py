@@ -24,13 +24,16 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cohortmatch.llm.storage import stored
 from cohortmatch.llm.words import LOWER, TextBlock, mix, text_blocks
+from cohortmatch.llm.workers import give_back, lean
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _BREAK = np.isin(np.arange(256), list(BREAKS))
 _GAP = np.isin(np.arange(256), list(SPACES + BREAKS))
 NEVER = 1 << 20
 #: Phrases that a task gathers before it counts and packs them, and that one group of counts should hold.
-GATHERED, PER_PART = 4_000_000, 1_000_000
+GATHERED, PER_PART = 1_500_000, 500_000
+#: Rows of spelled words that a task gathers before it adds them up.
+SPELLED = 300_000
 #: Bits for every phrase that reached the threshold; the bit map of a length never takes more than 8 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 26
 COUNTS = "words array<long>, n long, key long, lang string, text string"
@@ -114,12 +117,12 @@ def _spelled(block: TextBlock, word: np.ndarray, langs: pa.Array, owner: np.ndar
     ends = np.cumsum(sizes)
     letters = np.arange(ends[-1] if len(ends) else 0) + np.repeat(block.starts[first] - (ends - sizes), sizes)
     text = pa.Array.from_buffers(pa.large_utf8(), len(first), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(LOWER[block.data[letters]])])
-    return pa.table([word, n.astype(np.int64), langs.take(pa.array(owner[first])), text], ["w0", "n", "lang", "text"])
+    return pa.table([word, langs.take(pa.array(owner[first])), text, n.astype(np.int64)], ["w0", "lang", "text", "n"])
 
 
 def _summed(rows: pa.Table, keys: list[str]) -> pa.Table:
     summed = rows.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-    return summed.rename_columns([*keys, "n"] if summed.column_names[-1] == "n_sum" else ["n", *keys])
+    return summed.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
 
 
 def scan(texts: DataFrame, step: int, cycle: int, longest: int, reached: dict[int, dict[int, np.ndarray]], parts: tuple[int, int]) -> DataFrame:
@@ -143,7 +146,7 @@ def scan(texts: DataFrame, step: int, cycle: int, longest: int, reached: dict[in
                 word = mix(block.word_hashes() ^ lang[owner])
                 if step < cycle:
                     spelled.append(_spelled(block, word, batch.column(0).slice(block.rows.start, block.documents), owner))
-                    if sum(map(len, spelled)) > PER_PART:
+                    if sum(map(len, spelled[1:])) > SPELLED:
                         spelled = [_summed(pa.concat_tables(spelled), ["w0", "lang", "text"])]
                 piece = np.cumsum(_BREAK[block.data], dtype=np.int32)[block.starts]
                 joined = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1])
@@ -161,14 +164,15 @@ def scan(texts: DataFrame, step: int, cycle: int, longest: int, reached: dict[in
                         if len(begin):
                             group = gathered.setdefault((length, at), _Gatherer(length, at, parts[1]))
                             group.add([word[begin + i] for i in range(length)])
-                            if group.size > GATHERED:
-                                yield from group.packed()
+                if sum(group.size for group in gathered.values()) > GATHERED:
+                    for group in gathered.values():
+                        yield from group.packed()
         for group in gathered.values():
             yield from group.packed()
         if spelled:
             yield from _dealt(1, 0, parts[0], _summed(pa.concat_tables(spelled), ["w0", "lang", "text"]))
 
-    return texts.mapInArrow(run, "length int, since int, part int, packed binary")
+    return texts.mapInArrow(lean(run), "length int, since int, part int, packed binary")
 
 
 def merge(packed: DataFrame, length: int, least: int) -> DataFrame:
@@ -179,6 +183,7 @@ def merge(packed: DataFrame, length: int, least: int) -> DataFrame:
     """
 
     def run(group: pa.Table) -> pa.Table:
+        give_back()  # what the group before left
         keys = _names(length) + ["lang", "text"] * (length == 1)
         rows = _summed(pa.concat_tables(pa.ipc.open_stream(p).read_all() for p in group.column("packed").to_pylist()), keys)
         n = rows.column("n").to_numpy()

@@ -19,6 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cohortmatch.llm.words import TextBlock, text_blocks
+from cohortmatch.llm.workers import lean
+
+#: Documents whose features are held at once, however short they are.
+BLOCK_DOCUMENTS = 1000
 
 
 def features(block: TextBlock, bits: int) -> np.ndarray:
@@ -110,11 +114,11 @@ def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str =
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grades = batch.column("__grade")
-            for block in text_blocks(batch.column("__text")):
+            for block in text_blocks(batch.column("__text"), most=BLOCK_DOCUMENTS):
                 rows = features(block, bits).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([grades[block.rows.start:block.rows.stop], pa.array([r.tobytes() for r in rows], pa.binary())], ["grade", "x"])
 
-    table = sample.select("__grade", "__text").mapInArrow(vectors, "grade int, x binary").toArrow()
+    table = sample.select("__grade", "__text").mapInArrow(lean(vectors), "grade int, x binary").toArrow()
     if not table.num_rows:
         return OrdinalModel(np.zeros((1 << bits) + 1, dtype=np.float32), np.log(np.arange(1, levels) / np.arange(levels - 1, 0, -1)), bits)
     x = np.frombuffer(b"".join(table.column("x").to_pylist()), dtype=np.float16).reshape(table.num_rows, -1).astype(np.float32)
@@ -131,7 +135,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, key: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), most=BLOCK_DOCUMENTS):
                 tails = model.tails(features(block, model.bits)).astype(np.float64)
                 offsets = np.arange(0, tails.size + 1, tails.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -140,7 +144,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, key: str = "doc_id", t
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(docs[key], docs[text].cast("binary").alias("__text"))
-            .mapInArrow(run, f"key {kind}, expected_grade double, at_least array<double>").withColumnRenamed("key", key))
+            .mapInArrow(lean(run), f"key {kind}, expected_grade double, at_least array<double>").withColumnRenamed("key", key))
 
 
 def keep_documents(docs: DataFrame, model: OrdinalModel, grade: int = 1, least: float = 0.5, text: str = "text") -> DataFrame:
@@ -150,8 +154,8 @@ def keep_documents(docs: DataFrame, model: OrdinalModel, grade: int = 1, least:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(at)):
+            for block in text_blocks(batch.column(at), most=BLOCK_DOCUMENTS):
                 kept = model.tails(features(block, model.bits))[:, grade - 1] >= least
                 yield batch.slice(block.rows.start, block.documents).filter(pa.array(kept))
 
-    return docs.mapInArrow(run, fields)
+    return docs.mapInArrow(lean(run), fields)

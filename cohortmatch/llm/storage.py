@@ -1,18 +1,5 @@
 """Tables written once to shared storage between the steps of an operator."""
 
-from __future__ import annotations
+from cohortmatch.session import stored
 
-from pyspark.sql import DataFrame
-
-from cohortmatch.session import work_folder
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` under the session's checkpoint folder and read them back.
-
-    This cuts lineage, survives lost executors, and lets the planner see the
-    table's true size when it chooses how to join.
-    """
-    folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+__all__ = ["stored"]

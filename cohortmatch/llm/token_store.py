@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortmatch.llm.words import mix
+from cohortmatch.llm.workers import lean
 from cohortmatch.session import work_folder
 
 # How byte-level BPE vocabularies of this kind cut a text before merging.
@@ -60,7 +61,7 @@ class Vocabulary:
 class ChunkEncoder(dict):
     """Encodes texts chunk by chunk and remembers the chunks, since most words recur."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, most: int = 200_000):
         super().__init__()
         self.encode_ordinary = vocabulary.encoding().encode_ordinary
         self.dtype, self.most = vocabulary.dtype, most
@@ -124,7 +125,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048,
         if ready:
             yield flush()
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(run, SCHEMA)
+    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(lean(run), SCHEMA)
 
 
 def permute(numbers: np.ndarray, count: int, seed: int, rounds: int = 6) -> np.ndarray:

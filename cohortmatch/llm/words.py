@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -80,11 +80,11 @@ class TextBlock:
         return mix(raw ^ (self.ends - self.starts).astype(np.uint64))
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, gaps: np.ndarray = _SPACE) -> Iterator[TextBlock]:
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, gaps: np.ndarray = _SPACE, most: int = 1 << 20) -> Iterator[TextBlock]:
     """Split a column of texts into blocks of whole documents; null texts are empty.
 
-    A block holds about ``block_bytes``, or one document where that is longer.
-    ``gaps`` marks the bytes that are no part of a word.
+    A block holds about ``block_bytes``, or one document where that is longer,
+    and no more than ``most`` documents.  ``gaps`` marks the bytes that are no part of a word.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
@@ -93,7 +93,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, gaps: np.ndarr
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1)
-        stop = min(stop, len(column))
+        stop = min(stop, row + most, len(column))
         own = offsets[row:stop + 1] - offsets[row]
         part = data[offsets[row]:offsets[stop]]
         yield _block(slice(row, stop), part, own, gaps)

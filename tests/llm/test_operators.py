@@ -109,6 +109,12 @@ def test_a_first_word_within_a_sentence_is_no_name(spark):
     assert leaks(spark, item, ["now Add the 13 apples and 16 pears together", "now Count the 13 apples and 16 pears together"]) == {0: False}
 
 
+def test_a_copy_with_one_number_changed_is_found(spark):
+    # "12" stands for two numbers in the changed copy; all other windows are the same word for word.
+    item = "A shop sold 12 kg of apples to a friend " + " ".join(f"and then word{k}" for k in range(12)) + " while the old clerk counted 12 boxes"
+    assert leaks(spark, item, [item.replace("12 boxes", "13 boxes"), "A shop sold 15 kg of pears and 12 boxes to a friend"]) == {0: False}
+
+
 def test_copies_in_another_case_are_found(spark):
     item = "Welche Stadt ist die Hauptstadt von Frankreich und wie viele Einwohner hat sie heute"
     assert leaks(spark, item, [item.lower(), item.upper(), item.title(), "und " + item]) == dict.fromkeys(range(4), True)

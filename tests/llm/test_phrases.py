@@ -65,6 +65,8 @@ def test_small_bit_maps_change_no_result(spark, monkeypatch):
     # Nearly all bits are set, so nearly every phrase is counted.
     monkeypatch.setattr(phrases, "MOST_BITS", 64)
     monkeypatch.setattr(phrases, "GATHERED", 50)
+    monkeypatch.setattr(phrases, "SPELLED", 5)
+    monkeypatch.setattr("cohortmatch.llm.words.BLOCK_BYTES", 500)
     rows = made_up(5)
     assert sorted(map(tuple, phrases.collocations(spark.createDataFrame(rows, SCHEMA)).collect())) == brute_force(rows, 10, 3, 2000)
 
