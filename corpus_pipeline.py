@@ -22,10 +22,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near copies; rows that repeat an id go as copies do."""
-    linked = ngram_join.link_documents(docs, NEAR_COPIES)
-    copies = stored(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct(), "copies")
-    return docs.join(copies, docs["doc_id"] == F.col("__copy"), "left_anti")
+    """The first row of every group of near copies, whatever the ids of its rows are."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    linked = ngram_join.link_documents(rows, NEAR_COPIES, key="__row")
+    copies = stored(linked.where("__row <> component_id").select("__row"), "copies")
+    return rows.join(copies, "__row", "left_anti").drop("__row")
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
