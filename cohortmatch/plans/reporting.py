@@ -8,10 +8,10 @@
 * :func:`build_history` builds every month of a range at once, resuming at
   the months not yet written.
 
-All of them compute the new table from the stored one, stage it, and only
-then overwrite the partitions that change, so an error (a pool smaller than
-its treated set, two lifetime rows for a member) leaves the table as it was,
-and a run stopped midway can simply be run again.
+All of them compute the new table from the stored one, write the months that
+change and then publish them together, so an error (a pool smaller than its
+treated set, two lifetime rows for a member) leaves the table as it was, and a
+run stopped midway can simply be run again.
 """
 
 from __future__ import annotations
@@ -104,9 +104,4 @@ def build_history(spark: SparkSession, sources: Sources, report_path: str, first
 
 def report_months(spark: SparkSession, report_path: str, first=None, last=None) -> DataFrame:
     """Stored report rows, optionally of months in [first, last]."""
-    report = read_report(spark, report_path)
-    if first is not None:
-        report = report.where(F.col("period") >= F.lit(as_date(first)))
-    if last is not None:
-        report = report.where(F.col("period") <= F.lit(as_date(last)))
-    return report
+    return read_report(spark, report_path, first, last)

@@ -1,27 +1,31 @@
-"""The reporting table: Parquet partitioned by ``period``.
-
-Parquet has no ``UPDATE``, and overwriting a path that the same plan reads
-deletes its input first.  So every change is computed from the stored table and
-staged under ``_pending`` in the report's own folder, with the list of months it
-replaces written last.  Then those months are overwritten.  A write that fails
-before staging is complete changes nothing; one that fails later is finished
-from the staged rows by the next job that opens the report, so no row is lost.
+"""The reporting table: Parquet files by month, and versions that name them.
+
+Parquet has no ``UPDATE``, and a reader must never see half a write.  So every
+write puts its rows into a folder of its own, and then publishes a new version: one
+small file that names the folders of each month, moved into place in one step.  A
+reader takes the newest version and sees the table before or after a write, never a
+mix.  A write that fails publishes nothing.  Older versions stay readable, since no
+file is ever changed.
+
+One job writes to a report at a time; where the storage refuses to move a file onto
+another, the later of two fails.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmatch.functions.dates import as_date
 from cohortmatch.operators.cohort import REPORT_COLUMNS, REPORT_DDL, conform_report
 from cohortmatch.operators.outcomes import CHANGED
 
-# Folders whose names begin with an underscore are no part of the table.
-PENDING, APPLIED = "_pending", "_applied"
+ROWS, VERSIONS = "rows", "versions"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,108 +35,82 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def report_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the published versions, oldest first."""
+    return [int(name[:-len(".json")]) for name in _names(spark, f"{path.rstrip('/')}/{VERSIONS}") if name.endswith(".json") and name[0] != "."]
 
 
-def stored_periods(spark: SparkSession, path: str) -> list[dt.date]:
-    """Months with a partition folder in the report, after finishing any pending write."""
-    finish_pending(spark, path)
-    if not path_exists(spark, path):
-        return []
-    fs, jpath = _fs(spark, path)
-    months = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("period="):
-            months.append(dt.date.fromisoformat(name.split("=", 1)[1][:10]))
-    return sorted(months)
+def _version_file(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSIONS}/{version:08}.json"
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_DDL)
+def _months(spark: SparkSession, path: str, version: int | None = None) -> dict[str, list[str]]:
+    """The folders that hold each month's rows, by month."""
+    known = report_versions(spark, path)
+    if not known:
+        return {}
+    return json.loads(spark.read.text(_version_file(path, known[-1] if version is None else version), wholetext=True).first()[0])
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The stored report in the 31-column order (empty when nothing is stored yet)."""
-    if not stored_periods(spark, path):
-        return empty_report(spark)
-    df = spark.read.schema(REPORT_DDL).parquet(path)
-    return df.select(*REPORT_COLUMNS)
+def _publish(spark: SparkSession, path: str, months: dict[str, list[str]]) -> int:
+    """Make ``months`` the newest version, in one step."""
+    version = (report_versions(spark, path) or [0])[-1] + 1
+    fs, draft = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(months, sort_keys=True).encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, _version_file(path, version))[1]):
+        raise RuntimeError(f"version {version} of {path} was published by another job")
+    return version
+
+
+def stored_periods(spark: SparkSession, path: str) -> list[dt.date]:
+    """Months in the report, also those stored without rows."""
+    return sorted(as_date(m) for m in _months(spark, path))
+
+
+def read_report(spark: SparkSession, path: str, first=None, last=None, version: int | None = None) -> DataFrame:
+    """The report in its 31 columns, as it is or as it was in a ``version`` (empty when nothing is stored yet).
+
+    With ``first`` or ``last`` only the files of those months are read.
+    """
+    folders = [f for month, held in _months(spark, path, version).items() for f in held
+               if (first is None or as_date(month) >= as_date(first)) and (last is None or as_date(month) <= as_date(last))]
+    if not folders:
+        return spark.createDataFrame([], REPORT_DDL)
+    return spark.read.schema(REPORT_DDL).parquet(*[f"{path.rstrip('/')}/{ROWS}/{f}" for f in folders]).select(*REPORT_COLUMNS)
 
 
 def store_months(spark: SparkSession, rows: DataFrame, path: str, mode: str = "replace",
                  months: Iterable[dt.date] | None = None) -> None:
-    """Write report rows partitioned by period.
+    """Write report rows and publish them as a new version.
 
     ``replace`` swaps out the given ``months`` (by default those present in
     ``rows``); a month without rows is stored as an empty one.  ``append`` adds
     rows, so a second store duplicates them.
     """
-    rows = conform_report(rows)
-    if mode == "append":
-        rows.write.partitionBy("period").mode("append").parquet(path)
-        return
-    if mode != "replace":
+    if mode not in ("replace", "append"):
         raise ValueError(f"unknown mode {mode!r}; use 'replace' or 'append'")
-    finish_pending(spark, path)
-    staged = stage(spark, rows, path, months)
-    _apply(spark, staged, path)
-    remove_own_folder(spark, staged)
-
-
-def stage(spark: SparkSession, rows: DataFrame, path: str, months: Iterable[dt.date] | None = None) -> str:
-    """Write the new rows and then the months they replace to a fresh pending folder."""
-    folder = f"{path.rstrip('/')}/{PENDING}/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{folder}/rows")
-    if months is None:
-        months = [r["period"] for r in spark.read.schema(REPORT_DDL).parquet(f"{folder}/rows").select("period").distinct().collect()]
-    spark.createDataFrame([(m,) for m in months], "period date").coalesce(1).write.parquet(f"{folder}/months")
-    return folder
-
-
-def _apply(spark: SparkSession, staged: str, path: str) -> None:
-    """Overwrite the staged months.  Safe to repeat while the staged rows exist."""
-    rows = spark.read.schema(REPORT_DDL).parquet(f"{staged}/rows").select(*REPORT_COLUMNS)
-    months = {r["period"] for r in spark.read.schema("period date").parquet(f"{staged}/months").collect()}
-    filled = {r["period"] for r in rows.select("period").distinct().collect()}
-    if filled:
-        _overwrite(rows, path)
-    for month in sorted(months - filled):
-        rows.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(f"{path.rstrip('/')}/period={month}")
-    fs, done = _fs(spark, f"{staged}/{APPLIED}")
-    fs.create(done, True).close()
-
-
-def _overwrite(rows: DataFrame, path: str) -> None:
-    rows.write.partitionBy("period").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def finish_pending(spark: SparkSession, path: str) -> None:
-    """Complete writes that stopped after all their rows were staged.
-
-    Folders of stopped runs stay where they are, marked as applied.
-    """
-    fs, pending = _fs(spark, f"{path.rstrip('/')}/{PENDING}")
-    if not fs.exists(pending):
-        return
-    for status in sorted(fs.listStatus(pending), key=lambda s: s.getModificationTime()):
-        staged = status.getPath().toString()
-        if path_exists(spark, f"{staged}/months/_SUCCESS") and not path_exists(spark, f"{staged}/{APPLIED}"):
-            _apply(spark, staged, path)
+    folder = uuid.uuid4().hex
+    target = f"{path.rstrip('/')}/{ROWS}/{folder}"
+    conform_report(rows).withColumn("month", F.col("period")).write.partitionBy("month").parquet(target)
+    written = {name.split("=", 1)[1]: [f"{folder}/{name}"] for name in _names(spark, target) if name.startswith("month=")}
+    table = _months(spark, path)
+    if mode == "append":
+        table |= {month: table.get(month, []) + held for month, held in written.items()}
+    else:
+        table |= {str(as_date(m)): [] for m in months or ()} | written
+    _publish(spark, path, table)
 
 
 def rewrite_changed(spark: SparkSession, updated: DataFrame, path: str,
                     always: Iterable[dt.date] = ()) -> list[dt.date]:
-    """Store an updated report, staging and rewriting only months with a changed row.
+    """Store an updated report, writing only months with a changed row.
 
     ``updated`` is the whole new report with a boolean ``_changed`` column;
     months in ``always`` are rewritten regardless, also when they have no row.

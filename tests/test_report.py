@@ -86,23 +86,29 @@ def test_csv_round_trip(spark, data_root):
     assert rows(back) == rows(cohort)
 
 
-def test_empty_month_replaces_a_stored_one_and_stopped_write_is_finished(spark, data_root, monkeypatch):
+def test_readers_see_the_table_before_or_after_a_write(spark, data_root, monkeypatch):
     sources = Sources.at(spark, str(data_root / "sf0.001"))
     may, jun = build_cohort(sources, MAY), build_cohort(sources, JUN)
     path = folder("report")
     store_months(spark, may.unionByName(jun), path)
-    store_months(spark, may.where(F.lit(False)), path, months=[MAY])
-    assert rows(read_report(spark, path)) == rows(jun)
+    both, opened = sorted(rows(may) + rows(jun)), read_report(spark, path)
 
-    # The overwrite fails after the new rows are staged; opening the report finishes it.
     def fail(*_):
         raise OSError("made-up failure of the shared storage")
 
+    # All rows are written, but the write stops before it is published.
     with monkeypatch.context() as patched:
-        patched.setattr(report_store, "_overwrite", fail)
+        patched.setattr(report_store, "_publish", fail)
         with pytest.raises(OSError):
-            store_months(spark, may, path, months=[MAY])
-    assert rows(read_report(spark, path)) == sorted(rows(may) + rows(jun))
+            store_months(spark, may.where(F.lit(False)), path, months=[MAY])
+    assert rows(read_report(spark, path)) == both
+
+    store_months(spark, may.where(F.lit(False)), path, months=[MAY])
+    assert rows(read_report(spark, path)) == rows(jun) and stored_periods(spark, path) == [MAY, JUN]
+    # A reader that opened the report earlier still sees all of it, and so does one that asks for that version.
+    assert rows(opened) == both == rows(read_report(spark, path, version=1))
+    assert report_store.report_versions(spark, path) == [1, 2]
+    assert rows(read_report(spark, path, last=MAY)) == []
 
 
 def test_csv_keeps_spaces(spark):
