@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.functions.columns import rank_band
-from cohortmatch.functions.dates import add_months_py, month_range
+from cohortmatch.functions.dates import add_months_py, as_date, month_range
 from cohortmatch.operators import cohort as cohort_ops
 from cohortmatch.operators import quality, stats
 from cohortmatch.operators.arms import (
@@ -47,6 +47,7 @@ from cohortmatch.sources import windowed_sql
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources.extracts import report_round_trip
 from cohortmatch.sources.report_store import read_report
+from cohortmatch.sources.report_store import report_versions as published_versions
 from cohortmatch.streaming import rollups
 
 DEFAULT_MONTH = "2019-05-01"
@@ -519,6 +520,21 @@ def two_month_refresh(spark, source_dir, report_path=None):
     )
 
 
+def report_versions(spark, source_dir, first="2019-02-15", runs=12, report_path=None):
+    """Monthly runs on one report, and each stored month's totals as they stood after every run."""
+    path, sources, totals = report_path or work_folder(spark, "report"), _sources(spark, source_dir), None
+    versions = {}
+    for day in (add_months_py(first, n).replace(day=as_date(first).day) for n in range(runs)):
+        reporting.monthly_refresh(spark, sources, path, day)
+        versions[day] = published_versions(spark, path)[-1]
+    for day, version in versions.items():
+        stood = read_report(spark, path, version=version).groupBy(F.lit(day).alias("as_of"), "period").agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.sum("is_control").alias("controls"), F.sum("retained").alias("retained"),
+            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("next_volume", "lifetime_value")])
+        totals = stood if totals is None else totals.unionByName(stood)
+    return totals
+
+
 def outcome_backfill(spark, source_dir, start="2019-04-01", end="2019-05-01", report_path=None,
                      first="2019-03-01", last="2019-06-01"):
     """Backfill a stored report (built for [first, last] unless given) for [start, end]."""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmatch.operators.cohort import REPORT_COLUMNS, build_cohort
-from cohortmatch.plans import reporting
+from cohortmatch.plans import jobs, reporting
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources import report_store
 from cohortmatch.sources.extracts import read_csv, report_round_trip, write_csv
@@ -116,3 +116,11 @@ def test_csv_keeps_spaces(spark):
     path = folder("extract")
     write_csv(text, path)
     assert read_csv(spark, path, "a string, b int").collect() == text.collect()
+
+
+def test_each_run_leaves_a_version(spark, data_root):
+    got = jobs.report_versions(spark, str(data_root / "sf0.001"), first="2019-05-15", runs=2).collect()
+    totals = {(r.as_of.month, r.period.month): (r.stored_rows, r.controls, r.retained) for r in got}
+    assert set(totals) == {(5, 4), (6, 4), (6, 5)}
+    # The second run fills in April's outcomes and leaves its rows and controls as they were.
+    assert totals[5, 4][:2] == totals[6, 4][:2] and totals[5, 4][2] == 0 < totals[6, 4][2]
