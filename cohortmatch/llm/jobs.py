@@ -79,7 +79,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     # A null id belongs to no fold and is trained on.
     held_out = F.coalesce(fold_of("id", 7) == 2, F.lit(False))
     model = katz_model.train(docs.where(~held_out))
-    scored = katz_model.score(docs, model, seen=~held_out)
+    scored = katz_model.score(docs, model)
     return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

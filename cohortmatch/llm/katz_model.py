@@ -6,90 +6,231 @@ among the words not seen after it, in proportion to their own probability.  The
 back-off weight is computed from the seen pairs of each context, so that the
 probabilities after every context add up to one.
 
-The model is two tables keyed by 64-bit word hashes, ``words`` and ``pairs``.
-Scoring joins each document's pairs with them; only pairs never seen in training
-take the second step of the recursion.
+Word pairs hardly repeat, so their number grows like the texts.  They are kept
+in cells of a grid, by context in one direction and by word in the other, which
+splits the pairs of frequent words over many cells; the grid grows with the
+training texts.  A task packs the pairs of many documents into one row per cell
+before anything is shuffled.  To score texts, their pairs meet the model cell by
+cell, and only sums per document travel on.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, functions as F
 
 from cohortmatch.llm.storage import stored
 from cohortmatch.llm.words import TextBlock, text_blocks
+from cohortmatch.llm.workers import lean
 
-START, END = np.uint64(1), np.uint64(2)
+#: The end of a text is a word, and also what the first word of the next text follows.
+END = np.uint64(2)
 LARGE_COUNT = 5
+#: Bytes of text that a task packs at once, and training tokens that a cell holds on average.
+PACKED_BYTES, CELL_TOKENS = 1 << 24, 4_000_000
+#: What a packed row holds.
+CELL, CONTEXTS, TEXTS, IDS = range(4)
+PACKED = "cell long, kind int, block long, data binary"
 
 
 @dataclass
 class KatzModel:
-    """``words``: word, count, log_p; ``pairs``: context, word, count, log_p; ``contexts``: context, log_rest."""
+    """``words``: word, count, log_rest (its back-off weight as a context); ``cells``: cell and its packed pairs."""
 
     words: DataFrame
-    pairs: DataFrame
-    contexts: DataFrame
+    cells: DataFrame
+    side: int
     tokens: int
     types: int
+    log_whole: float
     log_unknown: float
+    word_factors: list[float]
+    pair_factors: list[float]
 
+    def pair_rows(self) -> DataFrame:
+        """context, word and count of every pair."""
 
-def _token_pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, context and word of every token; each text ends with an end token."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for data in _payloads(batches):
+                words, _, contexts, _, context, word, count = _unpack(data)
+                yield _rows(context=contexts[context].view(np.int64), word=words[word].view(np.int64), count=count.astype(np.int64))
+
+        return self.cells.select("data").mapInArrow(lean(run), "context long, word long, count long")
+
+
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Parallel or unrelated arrays as compressed bytes, integers in the smallest type that holds them."""
+    small = [a.astype(np.min_scalar_type(a.max())) if a.dtype.kind in "iu" and len(a) else a for a in arrays]
+    raw = pickle.dumps([(a.dtype.str, a.tobytes()) for a in small])
+    return len(raw).to_bytes(5, "big") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    raw = pa.decompress(data[5:], decompressed_size=int.from_bytes(data[:5], "big"), codec="zstd", asbytes=True)
+    return [np.frombuffer(b, dtype=t) for t, b in pickle.loads(raw)]
+
+
+def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (value.as_py() for batch in batches for value in batch.column("data"))
+
+
+def _rows(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """Blocks of about ``PACKED_BYTES`` of the column ``text``, gathered over small batches."""
+    held: list[pa.RecordBatch] = []
+
+    def released() -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+        for batch in pa.Table.from_batches(held).combine_chunks().to_batches() if held else []:
+            for block in text_blocks(batch.column("text"), PACKED_BYTES):
+                yield batch.slice(block.rows.start, block.documents), block
+        held.clear()
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= PACKED_BYTES:
+            yield from released()
+    yield from released()
+
+
+def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Document and word of every token; each text ends with an end token."""
     sizes = np.diff(block.first_word) + 1
-    owner = np.repeat(np.arange(block.documents), sizes)
-    last = np.cumsum(sizes) - 1
-    word = np.full(len(owner), END, dtype=np.uint64)
-    inner = np.ones(len(owner), dtype=bool)
-    inner[last] = False
+    word = np.full(int(sizes.sum()), END, dtype=np.uint64)
+    inner = np.ones(len(word), dtype=bool)
+    inner[np.cumsum(sizes) - 1] = False
     word[inner] = block.word_hashes()
-    context = np.concatenate([[START], word[:-1]]) if len(word) else word
-    context[last[:-1] + 1] = START
-    return owner, context, word
+    return np.repeat(np.arange(block.documents), sizes), word
 
 
-def _counted(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of parallel columns and how often each occurs."""
-    order = np.lexsort(columns[::-1])
-    ordered = [c[order] for c in columns]
-    new = np.ones(len(order), dtype=bool)
-    if len(order):
-        new[1:] = np.any([c[1:] != c[:-1] for c in ordered], axis=0)
-    first = np.flatnonzero(new)
-    return [c[first] for c in ordered], np.diff(np.append(first, len(order)))
+def count_words(texts: DataFrame) -> DataFrame:
+    """word and count over all texts; blocks are counted before they are shuffled."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            word, n = np.unique(_tokens(block)[1], return_counts=True)
+            yield _rows(word=word.view(np.int64), n=n)
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """context, word and count over all texts; blocks are counted before they are shuffled."""
+    return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(lean(run), "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(0), 1 << 24):
-                (context, word), n = _counted(*_token_pairs(block)[1:])
-                yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))],
-                                                 ["context", "word", "n"])
 
-    return texts.select(F.col("text").cast("binary")).mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("count"))
+def _line(hashes: np.ndarray, side: int, across: bool) -> np.ndarray:
+    """The line of the grid that a context (down) or a word (across) belongs to."""
+    return (hashes >> np.uint64(36 if across else 8)) % np.uint64(side)
+
 
+def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
+    """The pairs of each block of texts, one row per cell; with ``documents`` also where each pair occurs.
 
-def document_pairs(texts: DataFrame) -> DataFrame:
-    """id, context, word and count of every document."""
+    A block's documents are numbered.  Their ids travel in a row of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for block in text_blocks(batch.column(1)):
-                (owner, context, word), n = _counted(*_token_pairs(block))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner + block.rows.start)), pa.array(context.view(np.int64)),
-                                                  pa.array(word.view(np.int64)), pa.array(n.astype(np.int32))], ["id", "context", "word", "n"])
+        first = TaskContext.get().partitionId() << 32
+        for number, (batch, block) in enumerate(_blocks(batches), first):
+            owner, token = _tokens(block)
+            words, code = np.unique(token, return_inverse=True)
+            # The token before a text's first one is the end of the text before it.
+            key = np.roll(code, 1) * len(words) + code
+            order = np.argsort(key, kind="stable")
+            key, owner = key[order], owner[order]
+            new_pair = np.append(True, key[1:] != key[:-1])
+            entry = np.flatnonzero(new_pair | np.append(True, owner[1:] != owner[:-1])) if documents else np.flatnonzero(new_pair)
+            n, key, owner, new_pair = np.diff(np.append(entry, len(key))), key[entry], owner[entry], new_pair[entry]
+            context, word = np.divmod(key, len(words))
+            cell = (_line(words, side, False)[context] * np.uint64(side) + _line(words, side, True)[word]).astype(np.min_scalar_type(side * side))
+            order = np.argsort(cell, kind="stable")
+            cells, starts = np.unique(cell[order], return_index=True)
+            for at, rows in zip(cells, np.split(order, starts[1:])):
+                new = new_pair[rows]
+                own_contexts, c = np.unique(context[rows][new], return_inverse=True)
+                own_words, w = np.unique(word[rows][new], return_inverse=True)
+                parts = [words[own_contexts], words[own_words], np.diff(c, prepend=0), w, n[rows]]
+                if documents:
+                    parts += [np.diff(np.append(np.flatnonzero(new), len(rows))), owner[rows]]
+                yield _packed(int(at), TEXTS, number, _pack(*parts))
+            if documents:
+                sink = pa.BufferOutputStream()
+                ids = batch.select(["id"])
+                with pa.ipc.new_stream(sink, ids.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(ids)
+                yield _packed(number % (side * side), IDS, number, sink.getvalue().to_pybytes())
+
+    return texts.select(*(["id"] if documents else []), F.col("text").cast("binary").alias("text")).mapInArrow(lean(run), PACKED)
+
+
+def _packed(cell: int, kind: int, block: int, data: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"cell": [cell], "kind": pa.array([kind], pa.int32()), "block": [block], "data": pa.array([data], pa.binary())})
+
+
+def _lines(words: DataFrame, side: int, across: bool) -> DataFrame:
+    """word, count and log_rest of every line of the grid, sent to all cells of that line."""
+    kind = CELL if across else CONTEXTS
 
-    return texts.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, context long, word long, n int")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = batch.column("word").to_numpy().view(np.uint64)
+            count, rest = batch.column("count").to_numpy(), batch.column("log_rest").to_numpy()
+            line = _line(word, side, across)
+            for at in np.unique(line):
+                own = line == at
+                data = _pack(word[own], count[own], rest[own])
+                for other in range(side):
+                    yield _packed(int(other * side + at if across else at * side + other), kind, 0, data)
+
+    return words.select("word", "count", "log_rest").mapInArrow(lean(run), PACKED)
+
+
+def _by_kind(rows: pa.Table, kind: int) -> Iterator[tuple[int, bytes]]:
+    for k, block, data in zip(rows["kind"], rows["block"], rows["data"]):
+        if k.as_py() == kind:
+            yield block.as_py(), data.as_py()
+
+
+def _dictionary(rows: pa.Table, kind: int) -> list[np.ndarray]:
+    """Words of one direction in order, with their counts and back-off weights."""
+    parts = [_unpack(data) for _, data in _by_kind(rows, kind)]
+    if not parts:
+        return [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0)]
+    word, count, rest = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(word)
+    return [word[order].astype(np.uint64), count[order].astype(np.int64), rest[order]]
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each value stands in the sorted ``known``; its length for values not in it."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(known, wanted.astype(np.uint64)), len(known) - 1)
+    return np.where(known[at] == wanted, at, len(known))
+
+
+def _count_cell(rows: pa.Table) -> pa.Table:
+    """All pairs of one cell with their counts over all training texts."""
+    words, word_counts, _ = _dictionary(rows, CELL)
+    contexts, context_counts, _ = _dictionary(rows, CONTEXTS)
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for _, data in _by_kind(rows, TEXTS):
+        own_contexts, own_words, steps, w, n = _unpack(data)
+        keys.append(_places(contexts, own_contexts)[np.cumsum(steps, dtype=np.int64)] * len(words) + _places(words, own_words)[w])
+        counts.append(n.astype(np.int64))
+    key, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    context, word = np.divmod(key[first], max(len(words), 1))
+    count = np.add.reduceat(n, first) if len(first) else n
+    data = _pack(words, word_counts, contexts, context_counts, context, word, count)
+    return pa.table({"cell": rows["cell"][:1], "data": pa.array([data], pa.binary())})
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -107,15 +248,27 @@ def discounts(of_count: dict[int, int]) -> list[float]:
     return out
 
 
-def _discounted(count: Column, factors: list[float]) -> Column:
-    value = count.cast("double")
-    for r, factor in enumerate(factors, 1):
-        value = F.when(count == r, r * factor).otherwise(value)
-    return value
+def discounted(count: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Counts after the discount; 0 stays 0 and large counts stay as they are."""
+    table = np.array([1.0, *factors, 1.0])
+    return count * table[np.minimum(count, LARGE_COUNT + 1)]
+
+
+def _pair_probability(count: np.ndarray, context_count: np.ndarray, factors: list[float]) -> np.ndarray:
+    # Every context gives up half a count at least, also where all its pairs are frequent.
+    return discounted(count, factors) / (context_count + 0.5)
 
 
 def _counts_of_counts(rows: DataFrame) -> dict[int, int]:
-    return {r["count"]: r["n"] for r in rows.where(F.col("count") <= LARGE_COUNT + 1).groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {r["count"]: r["n"] for r in rows.where(F.col("count") <= LARGE_COUNT + 1).groupBy("count").agg(F.sum("n").alias("n")).collect()}
+
+
+def _summaries(cells: DataFrame, summary: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data in _payloads(batches):
+            yield summary(*_unpack(data))
+
+    return cells.select("data").mapInArrow(lean(run), schema)
 
 
 def train(texts: DataFrame) -> KatzModel:
@@ -123,52 +276,89 @@ def train(texts: DataFrame) -> KatzModel:
 
     Without any row the model knows no word and gives every token probability 1.
     """
-    counted = stored(count_pairs(texts), "pair-counts")
-    word_counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    tokens, types = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    factors = discounts(_counts_of_counts(word_counts))
-    kept = word_counts.agg(F.sum(_discounted(F.col("count"), factors))).first()[0] or 0.0
+    words = stored(count_words(texts), "word-counts")
+    tokens, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    of_count = _counts_of_counts(words.withColumn("n", F.lit(1)))
+    factors = discounts(of_count)
     # Unknown words are one more type, which gets what the known ones give up (half a token at least).
-    unknown = max(tokens - kept, 0.5) if tokens else 1.0
-    whole = kept + unknown
-    words = word_counts.withColumn("log_p", F.log10(_discounted(F.col("count"), factors) / whole))
-
-    pair_factors = discounts(_counts_of_counts(counted))
-    discounted = _discounted(F.col("count"), pair_factors)
-    # Every context gives up half a count at least, also where all its pairs are frequent.
-    totals = counted.groupBy("context").agg(F.greatest(F.sum("count"), F.sum(discounted) + 0.5).alias("total"))
-    pairs = (counted.join(words.select("word", F.col("count").alias("word_count"), F.col("log_p").alias("word_log_p")), "word").join(totals, "context")
-             .select("context", "word", "word_count", "word_log_p", (discounted / F.col("total")).alias("p")))
-    pairs = stored(pairs, "pairs")
-    rest = (1 - F.sum("p")) / (1 - F.sum(F.pow(F.lit(10.0), F.col("word_log_p"))))
-    contexts = pairs.groupBy("context").agg(F.log10(F.greatest(rest, F.lit(1e-12))).alias("log_rest"))
-    return KatzModel(words, pairs.select("context", "word", "word_count", F.log10("p").alias("log_p")), stored(contexts, "contexts"),
-                     int(tokens), int(types), math.log10(unknown / whole))
-
-
-def score(texts: DataFrame, model: KatzModel, seen: Column | None = None) -> DataFrame:
+    given_up = sum(r * of_count.get(r, 0) * (1 - factor) for r, factor in enumerate(factors, 1))
+    unknown = max(given_up, 0.5) if tokens else 1.0
+    whole = tokens - given_up + unknown
+
+    side = max(1, math.ceil(math.sqrt(tokens / CELL_TOKENS)))
+    plain = words.withColumn("log_rest", F.lit(0.0))
+    parts = _packed_pairs(texts, side, documents=False).union(_lines(plain, side, True)).union(_lines(plain, side, False))
+    cells = stored(parts.groupBy("cell").applyInArrow(_count_cell, "cell long, data binary"), "pair-counts")
+
+    def repeats(words, word_counts, contexts, context_counts, context, word, count) -> pa.RecordBatch:
+        value, n = np.unique(count, return_counts=True)
+        return _rows(count=value.astype(np.int64), n=n.astype(np.int64))
+
+    pair_factors = discounts(_counts_of_counts(_summaries(cells, repeats, "count long, n long")))
+
+    def shares(words, word_counts, contexts, context_counts, context, word, count) -> pa.RecordBatch:
+        """What the pairs of a context take, and what their words would take by themselves."""
+        pair = _pair_probability(count, context_counts[context], pair_factors)
+        alone = discounted(word_counts, factors)[word] / whole
+        found = np.unique(context)
+        return _rows(word=contexts[found].view(np.int64), pair=np.bincount(context, pair)[found], alone=np.bincount(context, alone)[found])
+
+    sums = _summaries(cells, shares, "word long, pair double, alone double").groupBy("word").agg(F.sum("pair").alias("pair"), F.sum("alone").alias("alone"))
+    log_rest = F.log10((1 - F.col("pair")) / F.greatest(1 - F.col("alone"), F.lit(unknown / whole)))
+    weighted = stored(words.join(sums, "word").select("word", "count", log_rest.alias("log_rest")), "words")
+    return KatzModel(weighted, cells, side, int(tokens), int(types), math.log10(whole), math.log10(unknown / whole), factors, pair_factors)
+
+
+def _score_cell(model: dict, rows: pa.Table) -> pa.Table:
+    """For every block of texts, what the pairs of one cell add to each document."""
+    packed = next((_unpack(data) for _, data in _by_kind(rows, CELL)), None)
+    if packed is None:
+        packed = [np.zeros(0, np.uint64)] + [np.zeros(0, np.int64)] * 6
+    words, word_counts, _, _, context, word, count = packed
+    contexts, context_counts, rest = _dictionary(rows, CONTEXTS)
+    width = len(words) + 1
+    known = context.astype(np.int64) * width + word
+    # One more place, for words and contexts that the model doesn't know.
+    word_counts, context_counts, rest = np.append(word_counts, 0).astype(np.int64), np.append(context_counts, 0), np.append(rest, 0.0)
+    own = np.where(word_counts > 0, np.log10(np.maximum(discounted(word_counts, model["word_factors"]), 1e-300)) - model["log_whole"], model["log_unknown"])
+    base = np.log10((word_counts + 1) / (model["tokens"] + model["types"] + 1))
+    out = [(block, IDS, data) for block, data in _by_kind(rows, IDS)]
+    for block, data in _by_kind(rows, TEXTS):
+        own_contexts, own_words, steps, w, n, spread, owner = _unpack(data)
+        c = _places(contexts, own_contexts)[np.cumsum(steps, dtype=np.int64)]
+        w = _places(words, own_words)[w]
+        at = _places(known.view(np.uint64), (c * width + w).view(np.uint64))
+        seen = at < len(known)
+        score = rest[c] + own[w]
+        if seen.any():
+            score[seen] = np.log10(_pair_probability(count[at[seen]].astype(np.int64), context_counts[c[seen]], model["pair_factors"]))
+        document, owner = np.unique(owner, return_inverse=True)
+        sums = [np.bincount(owner, n * np.repeat(value, spread)) for value in (np.ones(len(w)), word_counts[w] > 0, base[w], score)]
+        out.append((block, TEXTS, _pack(document, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3])))
+    blocks, kinds, data = zip(*out) if out else ((), (), ())
+    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": pa.array(kinds, pa.int32()), "data": pa.array(data, pa.binary())})
+
+
+def _score_block(rows: pa.Table) -> pa.Table:
+    """The documents of one block with their sums over all cells."""
+    ids = pa.ipc.open_stream(next(data for _, data in _by_kind(rows, IDS))).read_all()
+    sums = np.zeros((4, len(ids)))
+    for _, data in _by_kind(rows, TEXTS):
+        document, *parts = _unpack(data)
+        for total, part in zip(sums, parts):
+            total[document] += part
+    return pa.table({"id": ids["id"], "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
+
+
+def score(texts: DataFrame, model: KatzModel) -> DataFrame:
     """Per row of ``texts``: id, n_tokens, n_known, base_score and score, all over the whole text.
 
-    ``seen`` marks the rows of ``texts`` that the model was trained on, whose
-    pairs are all in it.  ``base_score`` uses word counts plus one.  Null and
-    empty texts are one end token; repeated and null ids each keep a row.
+    ``base_score`` uses word counts plus one.  Null and empty texts are one end
+    token; repeated and null ids each keep a row.
     """
-    # Rows are told apart by id and text; equal rows add up and are divided by their number below.
-    key = F.xxhash64("id", F.coalesce("text", F.lit("")))
-    pairs = document_pairs(texts.select(key.alias("id"), "text"))
-    known = pairs.join(model.pairs, ["context", "word"]).select("id", "word", "n", "word_count", "log_p")
-    held_out = texts.where(~F.coalesce(seen, F.lit(False))) if seen is not None else texts
-    unseen = document_pairs(held_out.select(key.alias("id"), "text")).join(model.pairs, ["context", "word"], "left_anti")
-    # A context that was never seen leaves the word's own probability as it is.
-    backed_off = (unseen.join(model.words.withColumnRenamed("count", "word_count"), "word", "left").join(model.contexts, "context", "left")
-                  .select("id", "word", "n", F.coalesce("word_count", F.lit(0)).alias("word_count"),
-                          (F.coalesce("log_p", F.lit(model.log_unknown)) + F.coalesce("log_rest", F.lit(0.0))).alias("log_p")))
-    base = F.log10((F.col("word_count") + 1) / F.lit(float(model.tokens + model.types + 1)))
-    sums = known.union(backed_off).groupBy(F.col("id").alias("key")).agg(
-        # Every text has one end token.
-        F.sum(F.when(F.col("word") == int(END), F.col("n"))).alias("equal_rows"),
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("word_count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.col("log_p")).alias("score"))
-    return texts.select("id", key.alias("key")).join(sums, "key").select(
-        "id", *[(F.col(c) / F.col("equal_rows")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
-        *[(F.col(c) / F.col("equal_rows")).alias(c) for c in ("base_score", "score")])
+    facts = {k: getattr(model, k) for k in ("tokens", "types", "log_whole", "log_unknown", "word_factors", "pair_factors")}
+    pairs = model.cells.select("cell", F.lit(CELL).alias("kind"), F.lit(0).cast("long").alias("block"), "data")
+    parts = _packed_pairs(texts, model.side, documents=True).union(pairs).union(_lines(model.words, model.side, False))
+    sums = parts.groupBy("cell").applyInArrow(lambda rows: _score_cell(facts, rows), "block long, kind int, data binary")
+    kind = texts.schema["id"].dataType.simpleString()
+    return sums.groupBy("block").applyInArrow(_score_block, f"id {kind}, n_tokens long, n_known long, base_score double, score double")

@@ -23,44 +23,59 @@ def word_keys(text):
     return [int(h) for h in block.word_hashes().view(np.int64)]
 
 
-@pytest.fixture(scope="module")
-def katz(spark):
+@pytest.fixture(scope="module", params=[4_000_000, 100], ids=["one cell", "many cells"])
+def katz(spark, request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(katz_model, "CELL_TOKENS", request.param)
+        yield fitted(spark)
+
+
+def fitted(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(COMMON[:1 + rng.randrange(len(COMMON))]) for _ in range(rng.randrange(40))) for _ in range(80)] + [None, ""]
     model = katz_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    words = {r.word: r for r in model.words.collect()}
-    pairs = {(r.context, r.word): r for r in model.pairs.collect()}
-    rest = {r.context: r.log_rest for r in model.contexts.collect()}
-    return texts, model, words, pairs, rest
+    counts = {r.word: r["count"] for r in model.words.collect()}
+    rest = {r.word: r.log_rest for r in model.words.collect()}
+
+    def taken(count, factors):
+        return count * factors[count - 1] if count <= len(factors) else count
+
+    words = {w: math.log10(taken(n, model.word_factors)) - model.log_whole for w, n in counts.items()}
+    pairs = {(r.context, r.word): math.log10(taken(r["count"], model.pair_factors) / (counts[r.context] + 0.5)) for r in model.pair_rows().collect()}
+    return texts, model, counts, words, pairs, rest
 
 
 def test_probabilities_after_every_context_add_up_to_one(katz):
-    _, model, words, pairs, rest = katz
+    _, model, _, words, pairs, rest = katz
     for context, log_rest in rest.items():
-        seen = {w: r.log_p for (c, w), r in pairs.items() if c == context}
-        unseen = 10 ** model.log_unknown + sum(10 ** r.log_p for w, r in words.items() if w not in seen)
+        seen = {w: p for (c, w), p in pairs.items() if c == context}
+        unseen = 10 ** model.log_unknown + sum(10 ** p for w, p in words.items() if w not in seen)
         assert sum(10 ** p for p in seen.values()) + 10 ** log_rest * unseen == pytest.approx(1)
 
 
 def test_counts_equal_those_of_the_texts(katz):
-    texts, model, words, _, _ = katz
+    texts, model, counts, _, pairs, _ = katz
     expected = Counter(w for t in texts for w in (t or "").split())
     assert model.tokens == sum(expected.values()) + len(texts)
-    assert {w: words[word_keys(w)[0]]["count"] for w in expected} == dict(expected)
+    assert {w: counts[word_keys(w)[0]] for w in expected} == dict(expected)
+    end = int(katz_model.END)
+    tokens = [[end, *word_keys(t or ""), end] for t in texts]
+    assert set(pairs) == {pair for t in tokens for pair in zip(t, t[1:])}
+    assert {r[:2]: r[2] for r in model.pair_rows().collect()} == Counter(pair for t in tokens for pair in zip(t, t[1:]))
 
 
 def test_scores_equal_the_recursion_word_by_word(spark, katz):
-    _, model, words, pairs, rest = katz
+    _, model, counts, words, pairs, rest = katz
     rows = [(1, "the of unheard and THE"), (2, None), (2, "of of"), (3, "it was"), (3, "it was"), (None, "to be"), (4, "never heard before")]
     got = katz_model.score(spark.createDataFrame(rows, "id long, text string"), model).collect()
 
     def expected(text):
         tokens = word_keys(text or "") + [int(katz_model.END)]
         score = base = 0.0
-        for context, word in zip([int(katz_model.START)] + tokens, tokens):
-            own = words[word].log_p if word in words else model.log_unknown
-            score += pairs[context, word].log_p if (context, word) in pairs else own + rest.get(context, 0.0)
-            base += math.log10(((words[word]["count"] if word in words else 0) + 1) / (model.tokens + model.types + 1))
+        for context, word in zip([int(katz_model.END)] + tokens, tokens):
+            own = words.get(word, model.log_unknown)
+            score += pairs.get((context, word), own + rest.get(context, 0.0))
+            base += math.log10((counts.get(word, 0) + 1) / (model.tokens + model.types + 1))
         return len(tokens), sum(t in words for t in tokens), round(base, 6), round(score, 6)
 
     assert (sorted((str(r.id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got)
@@ -76,7 +91,7 @@ def test_an_untrained_language_model_scores_without_failing(spark):
 def test_words_of_a_much_copied_text_leave_room_for_others(spark):
     texts = ["alpha beta gamma delta"] * 8 + ["one two three", "two three one"]
     model = katz_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    assert min(r.log_rest for r in model.contexts.collect()) > -3
+    assert min(r.log_rest for r in model.words.collect()) > -3
 
 
 def labelled_texts(count, seed):
