@@ -28,21 +28,25 @@ from pyspark.sql import DataFrame, functions as F
 
 from cohortmatch.llm.storage import stored
 from cohortmatch.llm.words import TextBlock, text_blocks
-from cohortmatch.llm.workers import lean
+from cohortmatch.llm.workers import give_back, lean
 
 #: The end of a text is a word, and also what the first word of the next text follows.
 END = np.uint64(2)
 LARGE_COUNT = 5
 #: Bytes of text that a task packs at once, and training tokens that a cell holds on average.
-PACKED_BYTES, CELL_TOKENS = 1 << 24, 4_000_000
+PACKED_BYTES, CELL_TOKENS = 1 << 23, 8_000_000
 #: What a packed row holds.
-CELL, CONTEXTS, TEXTS, IDS = range(4)
+PAIRS, WORDS, CONTEXTS, TEXTS, IDS = range(5)
 PACKED = "cell long, kind int, block long, data binary"
 
 
 @dataclass
 class KatzModel:
-    """``words``: word, count, log_rest (its back-off weight as a context); ``cells``: cell and its packed pairs."""
+    """``words``: word, count, log_rest (its back-off weight as a context).
+
+    ``cells`` has a row per cell of the grid: its contexts and words with their
+    counts (``names``) and, by their places among these, its pairs (``pairs``).
+    """
 
     words: DataFrame
     cells: DataFrame
@@ -58,27 +62,28 @@ class KatzModel:
         """context, word and count of every pair."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for data in _payloads(batches):
-                words, _, contexts, _, context, word, count = _unpack(data)
+            for words, _, contexts, _, context, word, count in _cells(batches):
                 yield _rows(context=contexts[context].view(np.int64), word=words[word].view(np.int64), count=count.astype(np.int64))
 
-        return self.cells.select("data").mapInArrow(lean(run), "context long, word long, count long")
+        return self.cells.select("names", "pairs").mapInArrow(lean(run), "context long, word long, count long")
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    """Parallel or unrelated arrays as compressed bytes, integers in the smallest type that holds them."""
+    """Arrays as compressed bytes, integers in the smallest type that holds them; bytes of one rank lie together."""
     small = [a.astype(np.min_scalar_type(a.max())) if a.dtype.kind in "iu" and len(a) else a for a in arrays]
-    raw = pickle.dumps([(a.dtype.str, a.tobytes()) for a in small])
+    raw = pickle.dumps([(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes()) for a in small])
     return len(raw).to_bytes(5, "big") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> list[np.ndarray]:
     raw = pa.decompress(data[5:], decompressed_size=int.from_bytes(data[:5], "big"), codec="zstd", asbytes=True)
-    return [np.frombuffer(b, dtype=t) for t, b in pickle.loads(raw)]
+    return [np.frombuffer(b, dtype=np.uint8).reshape(np.dtype(t).itemsize, -1).T.copy().view(t).ravel() for t, b in pickle.loads(raw)]
 
 
-def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    return (value.as_py() for batch in batches for value in batch.column("data"))
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for names, pairs in zip(batch.column("names"), batch.column("pairs")):
+            yield _unpack(names.as_py()) + _unpack(pairs.as_py())
 
 
 def _rows(**columns: np.ndarray) -> pa.RecordBatch:
@@ -138,7 +143,10 @@ def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for number, (batch, block) in enumerate(_blocks(batches), first):
             owner, token = _tokens(block)
-            words, code = np.unique(token, return_inverse=True)
+            words, code, repeats = np.unique(token, return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which take less room.
+            ranked = np.argsort(-repeats, kind="stable")
+            words, code = words[ranked], np.argsort(ranked)[code]
             # The token before a text's first one is the end of the text before it.
             key = np.roll(code, 1) * len(words) + code
             order = np.argsort(key, kind="stable")
@@ -174,12 +182,14 @@ def _packed(cell: int, kind: int, block: int, data: bytes) -> pa.RecordBatch:
 
 def _lines(words: DataFrame, side: int, across: bool) -> DataFrame:
     """word, count and log_rest of every line of the grid, sent to all cells of that line."""
-    kind = CELL if across else CONTEXTS
+    kind = WORDS if across else CONTEXTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word = batch.column("word").to_numpy().view(np.uint64)
             count, rest = batch.column("count").to_numpy(), batch.column("log_rest").to_numpy()
+            # Only a context needs its back-off weight.
+            rest = np.zeros_like(rest) if across else rest
             line = _line(word, side, across)
             for at in np.unique(line):
                 own = line == at
@@ -216,7 +226,7 @@ def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _count_cell(rows: pa.Table) -> pa.Table:
     """All pairs of one cell with their counts over all training texts."""
-    words, word_counts, _ = _dictionary(rows, CELL)
+    words, word_counts, _ = _dictionary(rows, WORDS)
     contexts, context_counts, _ = _dictionary(rows, CONTEXTS)
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for _, data in _by_kind(rows, TEXTS):
@@ -229,8 +239,9 @@ def _count_cell(rows: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     context, word = np.divmod(key[first], max(len(words), 1))
     count = np.add.reduceat(n, first) if len(first) else n
-    data = _pack(words, word_counts, contexts, context_counts, context, word, count)
-    return pa.table({"cell": rows["cell"][:1], "data": pa.array([data], pa.binary())})
+    names, pairs = _pack(words, word_counts, contexts, context_counts), _pack(context, word, count)
+    give_back()
+    return pa.table({"cell": rows["cell"][:1], "names": pa.array([names], pa.binary()), "pairs": pa.array([pairs], pa.binary())})
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -265,10 +276,10 @@ def _counts_of_counts(rows: DataFrame) -> dict[int, int]:
 
 def _summaries(cells: DataFrame, summary: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data in _payloads(batches):
-            yield summary(*_unpack(data))
+        for cell in _cells(batches):
+            yield summary(*cell)
 
-    return cells.select("data").mapInArrow(lean(run), schema)
+    return cells.select("names", "pairs").mapInArrow(lean(run), schema)
 
 
 def train(texts: DataFrame) -> KatzModel:
@@ -286,9 +297,9 @@ def train(texts: DataFrame) -> KatzModel:
     whole = tokens - given_up + unknown
 
     side = max(1, math.ceil(math.sqrt(tokens / CELL_TOKENS)))
-    plain = words.withColumn("log_rest", F.lit(0.0))
+    plain = words.withColumn("log_rest", F.lit(0.0).cast("float"))
     parts = _packed_pairs(texts, side, documents=False).union(_lines(plain, side, True)).union(_lines(plain, side, False))
-    cells = stored(parts.groupBy("cell").applyInArrow(_count_cell, "cell long, data binary"), "pair-counts")
+    cells = stored(parts.groupBy("cell").applyInArrow(_count_cell, "cell long, names binary, pairs binary"), "pair-counts")
 
     def repeats(words, word_counts, contexts, context_counts, context, word, count) -> pa.RecordBatch:
         value, n = np.unique(count, return_counts=True)
@@ -305,16 +316,14 @@ def train(texts: DataFrame) -> KatzModel:
 
     sums = _summaries(cells, shares, "word long, pair double, alone double").groupBy("word").agg(F.sum("pair").alias("pair"), F.sum("alone").alias("alone"))
     log_rest = F.log10((1 - F.col("pair")) / F.greatest(1 - F.col("alone"), F.lit(unknown / whole)))
-    weighted = stored(words.join(sums, "word").select("word", "count", log_rest.alias("log_rest")), "words")
+    weighted = stored(words.join(sums, "word").select("word", "count", log_rest.cast("float").alias("log_rest")), "words")
     return KatzModel(weighted, cells, side, int(tokens), int(types), math.log10(whole), math.log10(unknown / whole), factors, pair_factors)
 
 
 def _score_cell(model: dict, rows: pa.Table) -> pa.Table:
     """For every block of texts, what the pairs of one cell add to each document."""
-    packed = next((_unpack(data) for _, data in _by_kind(rows, CELL)), None)
-    if packed is None:
-        packed = [np.zeros(0, np.uint64)] + [np.zeros(0, np.int64)] * 6
-    words, word_counts, _, _, context, word, count = packed
+    context, word, count = next((_unpack(data) for _, data in _by_kind(rows, PAIRS)), [np.zeros(0, np.int64)] * 3)
+    words, word_counts, _ = _dictionary(rows, WORDS)
     contexts, context_counts, rest = _dictionary(rows, CONTEXTS)
     width = len(words) + 1
     known = context.astype(np.int64) * width + word
@@ -335,6 +344,7 @@ def _score_cell(model: dict, rows: pa.Table) -> pa.Table:
         document, owner = np.unique(owner, return_inverse=True)
         sums = [np.bincount(owner, n * np.repeat(value, spread)) for value in (np.ones(len(w)), word_counts[w] > 0, base[w], score)]
         out.append((block, TEXTS, _pack(document, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3])))
+    give_back()
     blocks, kinds, data = zip(*out) if out else ((), (), ())
     return pa.table({"block": pa.array(blocks, pa.int64()), "kind": pa.array(kinds, pa.int32()), "data": pa.array(data, pa.binary())})
 
@@ -357,8 +367,9 @@ def score(texts: DataFrame, model: KatzModel) -> DataFrame:
     token; repeated and null ids each keep a row.
     """
     facts = {k: getattr(model, k) for k in ("tokens", "types", "log_whole", "log_unknown", "word_factors", "pair_factors")}
-    pairs = model.cells.select("cell", F.lit(CELL).alias("kind"), F.lit(0).cast("long").alias("block"), "data")
-    parts = _packed_pairs(texts, model.side, documents=True).union(pairs).union(_lines(model.words, model.side, False))
+    pairs = model.cells.select("cell", F.lit(PAIRS).alias("kind"), F.lit(0).cast("long").alias("block"), F.col("pairs").alias("data"))
+    parts = _packed_pairs(texts, model.side, documents=True).union(pairs)
+    parts = parts.union(_lines(model.words, model.side, True)).union(_lines(model.words, model.side, False))
     sums = parts.groupBy("cell").applyInArrow(lambda rows: _score_cell(facts, rows), "block long, kind int, data binary")
     kind = texts.schema["id"].dataType.simpleString()
     return sums.groupBy("block").applyInArrow(_score_block, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
