@@ -34,7 +34,8 @@ from cohortmatch.llm.workers import give_back, lean
 END = np.uint64(2)
 LARGE_COUNT = 5
 #: Bytes of text that a task packs at once, and training tokens that a cell holds on average.
-PACKED_BYTES, CELL_TOKENS = 1 << 23, 8_000_000
+PACKED_BYTES, CELL_TOKENS = 1 << 23, 5_000_000
+COUNTED_RANGES = 16
 #: What a packed row holds.
 PAIRS, WORDS, CONTEXTS, TEXTS, IDS = range(5)
 PACKED = "cell long, kind int, block long, data binary"
@@ -228,17 +229,21 @@ def _count_cell(rows: pa.Table) -> pa.Table:
     """All pairs of one cell with their counts over all training texts."""
     words, word_counts, _ = _dictionary(rows, WORDS)
     contexts, context_counts, _ = _dictionary(rows, CONTEXTS)
-    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
     for _, data in _by_kind(rows, TEXTS):
         own_contexts, own_words, steps, w, n = _unpack(data)
         keys.append(_places(contexts, own_contexts)[np.cumsum(steps, dtype=np.int64)] * len(words) + _places(words, own_words)[w])
-        counts.append(n.astype(np.int64))
-    key, n = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key)
-    key, n = key[order], n[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    context, word = np.divmod(key[first], max(len(words), 1))
-    count = np.add.reduceat(n, first) if len(first) else n
+        counts.append(n.astype(np.uint32))
+    # Sorted a range of contexts at a time, which takes a fraction of the memory.
+    found = []
+    edges = np.linspace(0, len(contexts), COUNTED_RANGES + 1).astype(np.int64) * len(words)
+    for low, high in zip(edges, edges[1:]):
+        inside = [(k >= low) & (k < high) for k in keys]
+        key, place = np.unique(np.concatenate([k[i] for k, i in zip(keys, inside)]), return_inverse=True)
+        count = np.bincount(place, np.concatenate([n[i] for n, i in zip(counts, inside)]), len(key))
+        found.append((*(part.astype(np.uint32) for part in np.divmod(key, max(len(words), 1))), count.astype(np.int64)))
+    del keys, counts
+    context, word, count = (np.concatenate(part) for part in zip(*found))
     names, pairs = _pack(words, word_counts, contexts, context_counts), _pack(context, word, count)
     give_back()
     return pa.table({"cell": rows["cell"][:1], "names": pa.array([names], pa.binary()), "pairs": pa.array([pairs], pa.binary())})
