@@ -33,8 +33,9 @@ from cohortmatch.llm.workers import give_back, lean
 #: The end of a text is a word, and also what the first word of the next text follows.
 END = np.uint64(2)
 LARGE_COUNT = 5
-#: Bytes of text that a task packs at once, and training tokens that a cell holds on average.
-PACKED_BYTES, CELL_TOKENS = 1 << 23, 5_000_000
+#: Tokens that a task packs at once, and training tokens that a cell holds on average.
+PACKED_TOKENS, CELL_TOKENS = 1_500_000, 6_000_000
+#: Steps in which the pairs of a cell are sorted.
 COUNTED_RANGES = 16
 #: What a packed row holds.
 PAIRS, WORDS, CONTEXTS, TEXTS, IDS = range(5)
@@ -91,23 +92,6 @@ def _rows(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-    """Blocks of about ``PACKED_BYTES`` of the column ``text``, gathered over small batches."""
-    held: list[pa.RecordBatch] = []
-
-    def released() -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-        for batch in pa.Table.from_batches(held).combine_chunks().to_batches() if held else []:
-            for block in text_blocks(batch.column("text"), PACKED_BYTES):
-                yield batch.slice(block.rows.start, block.documents), block
-        held.clear()
-
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= PACKED_BYTES:
-            yield from released()
-    yield from released()
-
-
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Document and word of every token; each text ends with an end token."""
     sizes = np.diff(block.first_word) + 1
@@ -118,12 +102,31 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(block.documents), sizes), word
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array | None, np.ndarray, np.ndarray]]:
+    """Ids, and document and word of every token, of about ``PACKED_TOKENS`` tokens at a time; documents are numbered from 0 each time."""
+    ids, owners, tokens, documents = [], [], [], 0
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            owner, token = _tokens(block)
+            owners.append((owner + documents).astype(np.int32))
+            tokens.append(token)
+            documents += block.documents
+            if "id" in batch.schema.names:
+                # A copy, since a slice would keep the whole batch with its texts.
+                ids.append(batch.column("id").take(pa.array(np.arange(block.rows.start, block.rows.stop))))
+            if sum(map(len, tokens)) >= PACKED_TOKENS:
+                yield pa.concat_arrays(ids) if ids else None, np.concatenate(owners), np.concatenate(tokens)
+                ids, owners, tokens, documents = [], [], [], 0
+    if tokens:
+        yield pa.concat_arrays(ids) if ids else None, np.concatenate(owners), np.concatenate(tokens)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """word and count over all texts; blocks are counted before they are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in _blocks(batches):
-            word, n = np.unique(_tokens(block)[1], return_counts=True)
+        for _, _, token in _gathered(batches):
+            word, n = np.unique(token, return_counts=True)
             yield _rows(word=word.view(np.int64), n=n)
 
     return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(lean(run), "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
@@ -142,8 +145,7 @@ def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, (batch, block) in enumerate(_blocks(batches), first):
-            owner, token = _tokens(block)
+        for number, (ids, owner, token) in enumerate(_gathered(batches), first):
             words, code, repeats = np.unique(token, return_inverse=True, return_counts=True)
             # Frequent words get small numbers, which take less room.
             ranked = np.argsort(-repeats, kind="stable")
@@ -169,9 +171,9 @@ def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
                 yield _packed(int(at), TEXTS, number, _pack(*parts))
             if documents:
                 sink = pa.BufferOutputStream()
-                ids = batch.select(["id"])
-                with pa.ipc.new_stream(sink, ids.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(ids)
+                named = pa.RecordBatch.from_arrays([ids], ["id"])
+                with pa.ipc.new_stream(sink, named.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(named)
                 yield _packed(number % (side * side), IDS, number, sink.getvalue().to_pybytes())
 
     return texts.select(*(["id"] if documents else []), F.col("text").cast("binary").alias("text")).mapInArrow(lean(run), PACKED)
