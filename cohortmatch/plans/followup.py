@@ -17,6 +17,8 @@ from cohortmatch.plans.study import MatchedCohort
 from cohortmatch.sources.catalog import Sources
 
 WINDOW_MONTHS = 6
+#: Lowest title rank of each business band; the highest is 14.
+BUSINESS_RANKS = {"reached_ba": 6, "reached_br": 7, "reached_bp": 9}
 DASHBOARD_LEVELS = ("region_name", "title_band", "group")
 
 
@@ -93,13 +95,74 @@ def program_funnel(sources: Sources, spec: CohortSpec = CohortSpec()) -> DataFra
 
     first_seen = members.join(reached, "member_id", "left").select("period", F.inline(F.array(*[
         F.struct(F.lit(s).alias("step"), F.when(F.col(s).isNotNull(), F.greatest(_months_after(F.col(s)), F.lit(0))).alias("months_after")) for s in steps])))
-    new = first_seen.where("months_after is not null").groupBy("period", "months_after").agg(
-        *[F.count(F.when(F.col("step") == s, 1)).alias(s) for s in steps])
     last = sources.program_snapshots.agg(F.max("snapshot_date")).first()[0]
     grid = _grid(members.groupBy("period").agg(F.count(F.lit(1)).alias("signups")), 0, last)
-    upto = Window.partitionBy("period").orderBy("months_after").rowsBetween(Window.unboundedPreceding, 0)
-    return grid.join(new, ["period", "months_after"], "left").select(
-        "period", "months_after", "signups", *[F.coalesce(F.sum(s).over(upto), F.lit(0)).alias(s) for s in steps])
+    return _reached_by_month(first_seen, grid, ["period"], steps).select("period", "months_after", "signups", *steps)
+
+
+def rank_advancement(members: DataFrame, sources: Sources) -> DataFrame:
+    """How many of each group had climbed above their first rank, and reached each business rank, by every later month.
+
+    ``members`` holds period, member_id and group.  A rank counts from the first
+    month in which it is seen, so later demotions take nobody out.
+    """
+    ranks = sources.member_months.select("member_id", "title_code", F.col("period").alias("month")).join(
+        sources.titles.select("title_code", "title_rank"), "title_code")
+    held = members.join(ranks, "member_id").where("month >= period").withColumn("months_after", _months_after(F.col("month")))
+    own = Window.partitionBy("period", "member_id")
+    held = held.withColumn("first_rank", F.max(F.when(F.col("months_after") == 0, F.col("title_rank"))).over(own))
+    steps = {"risen": F.col("title_rank") > F.col("first_rank")} | {name: F.col("title_rank").between(low, 14) for name, low in BUSINESS_RANKS.items()}
+    reached = held.groupBy("period", "group", "member_id").agg(*[F.min(F.when(is_met, F.col("months_after"))).alias(name) for name, is_met in steps.items()])
+    first_seen = reached.select("period", "group", F.inline(F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("months_after")) for s in steps])))
+    latest = sources.member_months.agg(F.max("period")).first()[0]
+    grid = _grid(members.groupBy("period", "group").agg(F.count(F.lit(1)).alias("members")), 0, latest)
+    return _reached_by_month(first_seen, grid, ["period", "group"], list(steps)).select("period", "group", "months_after", "members", *steps)
+
+
+def _reached_by_month(first_seen: DataFrame, grid: DataFrame, keys: list[str], steps: list[str]) -> DataFrame:
+    """``grid`` with the number of members who reached each step in that month or before."""
+    new = first_seen.where("months_after is not null").groupBy(*keys, "months_after").agg(
+        *[F.count(F.when(F.col("step") == s, 1)).alias(s) for s in steps])
+    upto = Window.partitionBy(*keys).orderBy("months_after").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(new, [*keys, "months_after"], "left").select(
+        *grid.columns, *[F.coalesce(F.sum(s).over(upto), F.lit(0)).alias(s) for s in steps])
+
+
+def signups_of_all_months(sources: Sources, spec: CohortSpec = CohortSpec()) -> DataFrame:
+    """period and member_id of every eligible sign-up."""
+    months = [r["period_start"] for r in sources.periods.select("period_start").distinct().collect()]
+    return eligible_signups(sources, [first_of_month(m) for m in months], spec).select("period", "member_id").distinct()
+
+
+def late_joiner_effect(members: DataFrame, sources: Sources) -> DataFrame:
+    """Volume of members who join the program after their sign-up month, against sign-ups of the same month who never join.
+
+    Changes are taken from the month before joining.  Months without a panel row
+    count as no volume.  The sums of a group fit in one map, with an entry for
+    each calendar month.
+    """
+    joined = sources.program_snapshots.where("member_id is not null").groupBy("member_id").agg(F.trunc(F.min("snapshot_date"), "month").alias("joined"))
+    cohort = members.join(joined, "member_id", "left").where("joined is null or joined > period")
+    volume = F.when(F.col("_conflict"), F.raise_error(F.lit("several differing panel rows for one member and month"))).otherwise(F.col("_value"))
+    panel = panel_value_lookup(sources.member_months).select(F.col("_lookup_member").alias("member_id"), F.col("_lookup_period").alias("month"), volume.alias("volume"))
+    sums = cohort.join(panel, "member_id").where("month >= period").groupBy("period", "joined", "month").agg(F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"))
+    # Members without any volume still count, by an entry of their own month.
+    sizes = cohort.groupBy("period", "joined").agg(F.count(F.lit(1)).alias("size")).select("period", "joined", F.col("period").alias("month"), "size")
+    entries = sums.withColumn("size", F.lit(0)).unionByName(sizes.withColumn("volume", F.lit(0.0))).groupBy("period", "joined", "month").agg(
+        F.sum("volume").alias("volume"), F.sum("size").alias("size"))
+    curves = entries.groupBy("period", "joined").agg(F.sum("size").alias("size"), F.map_from_entries(F.collect_list(F.struct("month", "volume"))).alias("volumes"))
+    others = curves.where("joined is null").select("period", F.col("size").alias("others"), F.col("volumes").alias("other_volumes"))
+    latest = sources.member_months.agg(F.max("period")).first()[0]
+    months = F.explode(F.sequence(F.col("period"), F.lit(latest).cast("date"), F.expr("interval 1 month")))
+    rows = curves.where("joined is not null").join(others, "period", "left").where(F.col("period") <= F.lit(latest)).withColumn("month", months)
+
+    def change(volumes: str, size: str) -> Column:
+        now, before = (F.coalesce(F.try_element_at(volumes, m), F.lit(0.0)) for m in (F.col("month"), F.add_months("joined", -1)))
+        return (now - before) / F.col(size)
+
+    changed = rows.select("period", "joined", "month", F.col("size").alias("joiners"), F.coalesce("others", F.lit(0)).alias("others"),
+                          change("volumes", "size").alias("joiner_change"), change("other_volumes", "others").alias("other_change"))
+    return changed.withColumn("effect", F.col("joiner_change") - F.col("other_change"))
 
 
 def six_month_lifetime(sources: Sources) -> DataFrame:

@@ -706,6 +706,19 @@ def program_funnel(spark, source_dir, countries=COUNTRIES):
     return followup.program_funnel(_sources(spark, source_dir), _spec(countries))
 
 
+def rank_advancement(spark, source_dir, first="2018-01-01", last="2019-11-01", countries=COUNTRIES):
+    """Per cohort month, group and month after sign-up: members who have risen, and who reached each business rank."""
+    sources = _sources(spark, source_dir)
+    mc = matched_cohort(sources, month_range(first, last), "volume", _spec(countries))
+    return followup.rank_advancement(cmp.labelled_members(mc).select("period", "member_id", "group"), sources)
+
+
+def late_joiner_effect(spark, source_dir, countries=COUNTRIES):
+    """What joining the program months after sign-up does to a member's volume, against sign-ups who never join."""
+    sources = _sources(spark, source_dir)
+    return followup.late_joiner_effect(followup.signups_of_all_months(sources, _spec(countries)), sources)
+
+
 def six_month_lifetime(spark, source_dir):
     """The lifetime table that the report's backfill reads, built from panel and sponsors."""
     return followup.six_month_lifetime(_sources(spark, source_dir))

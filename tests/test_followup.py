@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +74,34 @@ def test_comparison_lists_each_matching(spark, source):
     differences = [abs(r.difference) for r in jobs.pair_differences(spark, source).collect()]
     assert rows["volume"].pairs == len(differences)
     assert rows["volume"].volume_gap == pytest.approx(sum(differences) / len(differences))
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    """Made-up sources: titles of ranks 2 to 15, a panel from January to April, and program snapshots."""
+    months = {i: dt.date(2019, i, 1) for i in range(1, 5)}
+    panel = [(1, 1, 10, 5.0), (1, 2, 30, 7.0), (1, 2, 30, 7.0), (1, 4, 10, 20.0), (2, 1, 20, 4.0), (2, 3, None, 6.0), (2, 4, 99, None),
+             (3, 1, 20, 2.0), (3, 3, 40, 8.0), (4, 1, 10, 1.0)]
+    frames = {
+        "member_months": spark.createDataFrame([(m, months[p], t, v) for m, p, t, v in panel], "member_id long, period date, title_code int, total_volume double"),
+        "titles": spark.createDataFrame([(10, 2), (20, 6), (30, 9), (40, 15)], "title_code int, title_rank int"),
+        "program_snapshots": spark.createDataFrame([(1, dt.date(2019, 3, 31)), (1, dt.date(2019, 4, 30)), (4, dt.date(2019, 1, 31)), (None, dt.date(2019, 1, 31))],
+                                                   "member_id long, snapshot_date date")}
+    return SimpleNamespace(**frames), months
+
+
+def test_ranks_count_from_the_month_they_are_reached(spark, small):
+    sources, months = small
+    members = spark.createDataFrame([(months[1], m, "a" if m < 3 else "b") for m in (1, 2, 3, 4)], "period date, member_id long, group string")
+    got = {(r.group, r.months_after): tuple(r)[3:] for r in followup.rank_advancement(members, sources).collect()}
+    assert got == {("a", 0): (2, 0, 1, 0, 0), **{("a", n): (2, 1, 2, 1, 1) for n in (1, 2, 3)},
+                   **{("b", n): (2, 0, 1, 0, 0) for n in (0, 1)}, **{("b", n): (2, 1, 1, 0, 0) for n in (2, 3)}}
+
+
+def test_late_joiners_are_compared_from_the_month_before_joining(spark, small):
+    sources, months = small
+    members = spark.createDataFrame([(months[1], m) for m in (1, 2, 3, 4, 5)], "period date, member_id long")
+    rows = followup.late_joiner_effect(members, sources).collect()
+    # Member 1 joins in March; 2, 3 and 5 never do; 4 joined at once and is left out.
+    assert {(r.joined, r.joiners, r.others) for r in rows} == {(months[3], 1, 3)}
+    assert {r.month.month: (r.joiner_change, r.other_change) for r in rows} == {1: (-2.0, 2.0), 2: (0.0, 0.0), 3: (-7.0, pytest.approx(14 / 3)), 4: (13.0, 0.0)}
