@@ -1,7 +1,7 @@
 """Find credentials in whole texts by known forms and by how random a string is.
 
 Known forms are assignments to names such as ``password``, access key ids and
-long hexadecimal runs.  Other long runs of key characters are put to a battery
+long hexadecimal runs.  Other runs of key characters are put to a battery
 of tests against the assumption that they are ordinary text in the encoding
 their characters suggest:
 
@@ -14,7 +14,9 @@ their characters suggest:
 
 Short strings are random by chance more often than long ones.  The share of
 false finds is therefore held down within each length class by itself (the
-Benjamini-Hochberg step-up rule, on counts of strings per p-value).
+Benjamini-Hochberg step-up rule, on counts of strings per p-value).  Runs below 20
+characters that are written like a plain word or number could never pass, so they are
+only counted.
 """
 
 from __future__ import annotations
@@ -27,7 +29,13 @@ from cohortmatch.session import work_folder
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
+LONG = 20
+# A long run, or a shorter one with a digit beside a letter or a capital after a small letter.
+CANDIDATE = (rf"(?<!{KEY_CHARACTER})(?={KEY_CHARACTER}{{{LONG}}}|{KEY_CHARACTER}*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]))"
+             rf"{KEY_CHARACTER}{{8,}}")
+# Length classes below LONG with their least and greatest length.
+SHORT_CLASSES = {-3: (8, 9), -2: (10, 14), -1: (15, 19)}
 KINDS = ("assign", "access", "hex", "random")
 
 # Alphabets by encoding: the pattern a string must fit, the number of symbols, and the chance that
@@ -36,7 +44,6 @@ ENCODINGS = {"decimal": (r"^[0-9]+$", 10, 0.12), "hex": (r"^(?:[0-9a-f]+|[0-9A-F
              "lower": (r"^[a-z]+$", 26, 0.07), "base32": (r"^[A-Z2-7=]+$", 32, 0.07), "base64": (r"", 64, 0.06)}
 # How often ordinary names and words change between lower case, capitals and digits, per character.
 CLASS_CHANGE = 0.08
-LENGTH_CLASS = 8
 BINS_PER_DECADE = 2
 MOST_DECADES = 30
 
@@ -103,23 +110,31 @@ def scan(docs: DataFrame, false_share: float = 0.01, key: str = "doc_id", text:
     def tested(m: Column) -> Column:
         return F.struct(m["start"].alias("start"), m["end"].alias("end"),
                         F.floor(F.least(_log10_p(m["value"]), F.lit(MOST_DECADES)) * BINS_PER_DECADE).cast("int").alias("bin"),
-                        F.floor(F.log2(F.length(m["value"]) / 20.0) * 2).cast("int").alias("size"))
+                        F.floor(F.log2(F.length(m["value"]) / float(LONG)) * 2).cast("int").alias("size"))
 
     def outside(text: Column, known: Column) -> Column:
         """The text with blanks in place of the known spans."""
         return F.aggregate(known, text, lambda t, k: F.overlay(t, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1, k["end"] - k["start"]))
 
+    def tests(rest: Column) -> Column:
+        short = [F.regexp_count(rest, F.lit(f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{a},{b}}}(?!{KEY_CHARACTER})")).alias(f"runs{-size}")
+                 for size, (a, b) in SHORT_CLASSES.items()]
+        return F.struct(F.transform(matches(rest, CANDIDATE), tested).alias("candidates"), *short)
+
     def spans(text: Column) -> Column:
-        return let(known_forms(text), lambda known: F.struct(
-            known.alias("known"), F.transform(let(outside(text, known), lambda rest: matches(rest, CANDIDATE)), tested).alias("candidates")))
+        return let(known_forms(text), lambda known: F.struct(known.alias("known"), let(outside(text, known), tests).alias("rest")))
 
     folder = work_folder(docs.sparkSession, "secret-candidates")
     (docs.select(docs[key].alias("key"), let(F.coalesce(docs[text], F.lit("")), spans).alias("s"))
-     .select("key", "s.*").write.parquet(folder))
+     .select("key", "s.known", "s.rest.*").write.parquet(folder))
     stored = docs.sparkSession.read.parquet(folder)
     # At most one count per length class and bin, however many strings there are.
     counts = stored.select(F.inline("candidates")).groupBy("size", "bin").count().collect()
-    least = {size: _threshold({r["bin"]: r["count"] for r in counts if r["size"] == size}, false_share) for size in {r["size"] for r in counts}}
+    runs = stored.agg(*[F.sum(f"runs{-size}").alias(f"runs{-size}") for size in SHORT_CLASSES]).first()
+    least = {}
+    for size in {r["size"] for r in counts}:
+        by_bin = {r["bin"]: r["count"] for r in counts if r["size"] == size}
+        least[size] = _threshold(by_bin, runs[f"runs{-size}"] if size in SHORT_CLASSES else sum(by_bin.values()), false_share)
     passing = F.lit(False)
     found = F.filter("candidates", lambda c: _any([(c["size"] == size) & (c["bin"] >= b) for size, b in sorted(least.items()) if b is not None], passing))
     return stored.select(F.col("key").alias(key), "known", _of_kind(found, 3).alias("found"))
@@ -131,9 +146,9 @@ def _any(conditions: list[Column], start: Column) -> Column:
     return start
 
 
-def _threshold(by_bin: dict[int, int], false_share: float) -> int | None:
-    """The least bin from which on at most ``false_share`` of the strings are expected to be ordinary text."""
-    total, above, least = sum(by_bin.values()), 0, None
+def _threshold(by_bin: dict[int, int], total: int, false_share: float) -> int | None:
+    """The least bin from which on at most ``false_share`` of the strings are expected to be ordinary text, of ``total`` strings."""
+    above, least = 0, None
     for b in sorted(by_bin, reverse=True):
         above += by_bin[b]
         if total * 10 ** (-b / BINS_PER_DECADE) <= false_share * above:

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon of word beginnings.
 
-Texts are folded first: case, look-alike letters of other alphabets and digits
-or signs that stand for letters.  An Aho-Corasick automaton then finds all
+Texts are folded first: accents and invisible characters, look-alike letters of
+other alphabets, case, and digits or signs that stand for letters.  An Aho-Corasick automaton then finds all
 lexicon entries in one pass over the whole text.  Entries inside an exception
 phrase do not count.  The weights found are divided by the number of words, and
 a logistic curve fitted on labelled documents turns that density into a score
@@ -11,6 +11,7 @@ between 0 and 1.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -22,20 +23,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cohortmatch.llm.storage import stored
 
-# Cyrillic and Greek letters that look like Latin ones.
-HOMOGLYPHS = dict(zip("аеорсухіјѕԁһқԛԝαεοριυκτν", "aeopcyxijsdhkqwaeopiuktv"))
+# Cyrillic and Greek letters that look like Latin ones. Greek capitals have other shapes than their small letters.
+HOMOGLYPHS = {
+    **dict(zip("авекмнорстухіјѕԁһқԛԝ", "abekmhopctyxijsdhkqw")),
+    **dict(zip("АВЕКМНОРСТУХІЈЅԀҺҚԚԜ", "abekmhopctyxijsdhkqw")),
+    **dict(zip("αεοριυκτνχ", "aeopiuktvx")),
+    **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
+}
 # Digits and signs that stand for letters inside words.
 SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 STEM_LENGTHS = range(3, 11)
 
 
 class _Folding(dict):
-    """Translation table: letters fold, everything else becomes a space."""
+    """Translation table: letters fold, marks and invisible characters vanish, everything else becomes a space."""
 
     def __missing__(self, code: int) -> str:
-        letter = chr(code).lower()
-        letter = HOMOGLYPHS.get(letter, SUBSTITUTIONS.get(letter, letter))
-        self[code] = letter if letter.isalpha() else " "
+        plain = [c for c in unicodedata.normalize("NFKD", chr(code)) if unicodedata.category(c)[0] != "M" and unicodedata.category(c) != "Cf"]
+        letters = [HOMOGLYPHS.get(c) or SUBSTITUTIONS.get(c) or c.lower() for c in plain]
+        self[code] = "".join(c if c.isalpha() else " " for c in letters)
         return self[code]
 
 

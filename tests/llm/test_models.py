@@ -140,6 +140,13 @@ def test_an_exception_phrase_excuses_its_words():
     assert toxicity.evidence(machine, "a grub screw")[:2] == (0, 0)
 
 
+@pytest.mark.parametrize("written, read", [
+    ("ВАНК", "bahk"), ("ванк", "bahk"), ("ΝΥΗ", "nyh"), ("ＧＲＵＢ", "grub"), ("gr\u0075\u0308b", "grub"), ("grüb", "grub"),
+    ("g\u200br\u00adub", "grub"), ("gru\u00a0b", "gru b"), ("$4D", "sad")])
+def test_disguised_letters_fold_to_plain_ones(written, read):
+    assert toxicity.fold(written) == " " + read
+
+
 def test_grades_of_held_out_documents_are_ordered(spark):
     rng = random.Random(2)
     makers = [lambda: "#$% " * 20 + "zz " * 20, lambda: "Click here NOW!!! " * 8 + rng.choice(COMMON), lambda: " ".join(rng.choices(COMMON, k=50)) + "."]
@@ -152,6 +159,19 @@ def test_grades_of_held_out_documents_are_ordered(spark):
     assert sum(round(graded[i].expected_grade) == g for i, _, g in rows[200:]) >= 95
 
 
+def test_short_random_strings_are_found_among_ordinary_words(spark):
+    # Made-up keys of 16 to 19 characters, and words, dates and names of the same length.
+    rng = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    ordinary = ["responsibilities", "Internationalisation", "UNCONSTITUTIONAL", "2024-05-12/report", "order_status_new", "customerOrderList", "see"]
+    secrets = {i: "".join(rng.choices(letters, k=rng.randrange(16, 20))) for i in range(40)}
+    rows = [(i, f"see {t} there") for i, t in secrets.items()] + [(i, " ".join(rng.choices(ordinary, k=9))) for i in range(40, 240)]
+    found = {r.doc_id: [(s.start, s.end) for s in r.found] for r in secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[i] for i in range(40, 240))
+    hits = [i for i in secrets if found[i]]
+    assert len(hits) >= 32 and all(found[i] == [(4, 4 + len(secrets[i]))] for i in hits)
+
+
 def test_random_strings_are_found_among_ordinary_names(spark):
     # Made-up keys without any of the known forms around them, and names as they occur in code and links.
     rng = random.Random(4)
