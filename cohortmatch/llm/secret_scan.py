@@ -15,7 +15,7 @@ their characters suggest:
 Short strings are random by chance more often than long ones.  The share of
 false finds is therefore held down within each length class by itself (the
 Benjamini-Hochberg step-up rule, on counts of strings per p-value).  Runs below 20
-characters that are written like a plain word or number could never pass, so they are
+characters that are written like a plain word or number are taken for text and
 only counted.
 """
 
