@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -168,9 +167,9 @@ def training_order(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048,
     total = int(before[-1])
     firsts = spark.createDataFrame([(f, int(b)) for (f, _), b in zip(counts, before)], "file string, first long")
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), total, seed))
+    @F.arrow_udf("long")
+    def slot(numbers: pa.Array) -> pa.Array:
+        return pa.array(permute(numbers.to_numpy(zero_copy_only=False), total, seed))
 
     shards = max(1, -(-total // per_shard))
     parts = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // 64))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -75,6 +78,26 @@ def test_variants_linked_to_each_other_but_not_to_the_original(spark, seed):
     assert got == expected
 
 
+def test_variants_of_one_home_are_not_paired_again(spark):
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(6):  # linked to each other, which nobody knows yet
+        text = list(base)
+        for k in (20 * i + 5, 20 * i + 12):
+            text[k] = f"x{i}-{k}"
+        rows.append((i, " ".join(text)))
+    texts = spark.createDataFrame(rows, "id long, text string").select("id", F.col("text").cast("binary").alias("text"))
+    roots = spark.createDataFrame([], "node long, root long")
+    homes = spark.createDataFrame([(i, 100) for i in range(4)] + [(4, 101)], "id long, home long")
+    pairs = ngram_join.rare_combinations(texts, roots, homes, ngram_join.Similarity())
+    assert {tuple(r) for r in pairs.collect()} == {(a, b) for b in (4, 5) for a in range(b)}
+
+
+def test_tokenising_workers_load_no_pandas():
+    code = "import sys, cohortmatch.llm.token_store; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
+
+
 def test_benchmark_question_with_other_numbers_and_names(spark):
     item = "the shop sold 12 kg of apples to our friend Anna and later 30 kg of pears while the old clerk counted 12 boxes twice"
     changed = item.replace("12", "17").replace("30", "45").replace("Anna", "Berta")
