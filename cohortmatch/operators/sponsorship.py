@@ -56,8 +56,10 @@ def downline_totals(members: DataFrame, measures: DataFrame, names: list[str]) -
     while not state.where("up is not null").isEmpty():
         reached = state.where("up is not null").groupBy(F.col("up").alias("id")).agg(
             *[F.sum(F.col(f"{s}_own") + F.col(f"{s}_all")).alias(f"_{s}") for s in sums], (F.max("levels") + step).alias("_levels"))
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("_further"))
-        state = stored(state.join(reached, "id", "left").join(above, "up", "left").select(
+        above = state.select(F.col("id").alias("_at"), F.col("up").alias("_further"))
+        # Whoever has nobody further up stays at their own id: null keys would all meet in one task.
+        further = (F.coalesce("up", "id") == F.col("_at")) & F.col("up").isNotNull()
+        state = stored(state.join(reached, "id", "left").join(above, further, "left").select(
             "id", F.col("_further").alias("up"), *[f"{s}_own" for s in sums],
             *[(F.col(f"{s}_all") + F.coalesce(f"_{s}", F.lit(0))).alias(f"{s}_all") for s in sums],
             F.greatest("levels", F.coalesce("_levels", F.lit(0))).alias("levels")), "sponsor-totals")

@@ -6,6 +6,9 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cohortmatch.operators import sponsorship
 from cohortmatch.operators.sponsorship import downline_totals
 
 
@@ -43,3 +46,26 @@ def test_equals_search(spark, kind):
 def test_nobody_has_a_sponsor(spark):
     members = spark.createDataFrame([(1, None), (2, 2)], "member_id long, sponsor_id long")
     assert downline_totals(members, spark.createDataFrame([], "member_id long, volume double"), ["volume"]).count() == 0
+
+
+def test_people_without_a_further_sponsor_are_spread_over_tasks(spark, monkeypatch):
+    written, store = [], sponsorship.stored
+
+    def noted(rows, purpose):
+        out = store(rows, purpose)
+        written.extend([out] if purpose == "sponsor-totals" else [])
+        return out
+
+    monkeypatch.setattr(sponsorship, "stored", noted)
+    members = spark.createDataFrame([(i, i + 1 if i < 10 else None) for i in range(1, 2000)], "member_id long, sponsor_id long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        downline_totals(members, spark.createDataFrame([], "member_id long, volume double"), ["volume"])
+        held = [r["count"] for r in written[-1].groupBy(F.col("_metadata.file_name")).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(held) == 1999 and max(held) < 1000
