@@ -64,7 +64,7 @@ def tiny_sources(spark, panel, snapshots=(), awards=(), lines=(), members=()):
         "order_lines": spark.createDataFrame(
             list(lines), "order_id bigint, buyer_id bigint, period date, unit_volume double, "
                          "quantity bigint, on_order int, loaded_at timestamp"),
-        "members": spark.createDataFrame(list(members), "member_id bigint, sponsor_id bigint"),
+        "members": spark.createDataFrame([(*m, MONTH) for m in members], "member_id bigint, sponsor_id bigint, signup_date date"),
     }
     return Sources(spark, tables=tables)
 
