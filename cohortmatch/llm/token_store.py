@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,8 +28,6 @@ from cohortmatch.session import work_folder
 
 # How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Cuts that the pattern above always makes: text between white space, with one leading space.
-CHUNK_PATTERN = r" ?\S+|\s+(?!\S)|\s+"
 SCHEMA = "tokens binary, n_tokens int, doc_ids array<long>, doc_starts array<int>"
 
 
@@ -57,26 +55,39 @@ class Vocabulary:
         return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
 
-class ChunkEncoder(dict):
-    """Encodes texts chunk by chunk and remembers the chunks, since most words recur."""
+class WordEncoder(dict):
+    """Token ids of what follows a space, up to the next one; remembered, since most words recur."""
 
     def __init__(self, vocabulary: Vocabulary, most: int = 200_000):
         super().__init__()
         self.encode_ordinary = vocabulary.encoding().encode_ordinary
-        self.dtype, self.most = vocabulary.dtype, most
-        self.chunks = regex.compile(CHUNK_PATTERN).findall
+        self.number, self.most = "H" if vocabulary.dtype.itemsize == 2 else "I", most
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode_ordinary(chunk), dtype=self.dtype).tobytes()
+    def whole(self, text: str) -> bytes:
+        ids = self.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}{self.number}", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise ValueError("this space belongs to a longer run of white space")
+        ids = self.whole(" " + word)
         if len(self) >= self.most:
             self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = ids
+        if len(word) <= 64:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Token ids of the whole text as little-endian bytes."""
-        return b"".join(map(self.__getitem__, self.chunks(text)))
+        """Token ids of the whole text as little-endian bytes.
+
+        The pattern always cuts before a space that a word follows.  Texts with
+        longer runs of white space are encoded in one piece.
+        """
+        first, *words = text.split(" ")
+        try:
+            return self.whole(first) + b"".join(map(self.__getitem__, words))
+        except ValueError:
+            return self.whole(text)
 
 
 def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,7 +101,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*sent.value)
-        encoder, width = ChunkEncoder(vocabulary), vocabulary.dtype.itemsize
+        encoder, width = WordEncoder(vocabulary), vocabulary.dtype.itemsize
         end = np.array([vocabulary.end], dtype=vocabulary.dtype).tobytes()
         size = length * width
         ready: list[tuple] = []

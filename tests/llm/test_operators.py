@@ -98,6 +98,20 @@ def test_tokenising_workers_load_no_pandas():
     assert subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
 
 
+def test_words_encoded_alone_give_the_tokens_of_the_whole_text():
+    ranks = {bytes([b]): b for b in range(256)} | {b" a": 256, b" a,": 257, b"\n\n": 258, b"  ": 259, b"'s": 260}
+    asked = []
+    for vocabulary in (token_store.Vocabulary(ranks, 261), token_store.Vocabulary(ranks, 1 << 16)):
+        encoder = token_store.WordEncoder(vocabulary)
+        library = encoder.encode_ordinary
+        encoder.encode_ordinary = lambda text: asked.append(text) or library(text)
+        for text in ("", " ", "a", " a", "a ", "a, a", "a  a", "a\n\n a's a", "a \n a", "\u3000a \u3000 a", "a \x1c a", " a 's <|endoftext|>"):
+            assert encoder.encode(text) == np.array(library(text), dtype=vocabulary.dtype).tobytes(), text
+        asked.clear()
+        encoder.encode("b c" + " c" * 50)
+        assert len(asked) <= 2  # words that recur are encoded once
+
+
 def test_benchmark_question_with_other_numbers_and_names(spark):
     item = "the shop sold 12 kg of apples to our friend Anna and later 30 kg of pears while the old clerk counted 12 boxes twice"
     changed = item.replace("12", "17").replace("30", "45").replace("Anna", "Berta")
