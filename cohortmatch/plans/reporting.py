@@ -4,6 +4,7 @@
 * :func:`monthly_refresh` is the monthly run: store last month's cohort,
   then backfill the outcomes that have just matured (the month two back)
   and the lifetime values of every reported member.
+* :func:`monthly_refreshes` makes several monthly runs in turn.
 * :func:`backfill_report` rewrites a stored report with outcomes filled in.
 * :func:`build_history` builds every month of a range at once, resuming at
   the months not yet written.
@@ -17,12 +18,14 @@ run stopped midway can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmatch.functions.dates import add_months_py, as_date, first_of_month, last_day_py, month_range
 from cohortmatch.operators.cohort import SIX_COUNTRIES, CohortSpec, conform_report
+from cohortmatch.operators.matching import InvalidMatchInput, PoolTooSmall
 from cohortmatch.operators.outcomes import (
     CHANGED,
     backfill_lifetime,
@@ -30,6 +33,7 @@ from cohortmatch.operators.outcomes import (
     backfill_retention,
 )
 from cohortmatch.plans.study import MatchedCohort, matched_cohort
+from cohortmatch.session import stored
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources.report_store import read_report, rewrite_changed, store_months, stored_periods
 
@@ -69,16 +73,47 @@ def monthly_refresh(spark: SparkSession, sources: Sources, report_path: str,
     onto all rows.  Rerunning the same ``as_of`` gives the same table.
     """
     as_of = as_date(as_of) if as_of is not None else dt.date.today()
-    month = add_months_py(first_of_month(as_of), -1)
-    matured = add_months_py(first_of_month(as_of), -2)
+    month = reported_month(as_of)
     mc = matched_cohort(sources, month, "volume", spec, snapshot_day=last_day_py(month))
-    fresh = conform_report(mc.flagged()).withColumn(CHANGED, F.lit(True))
+    return _store_run(spark, sources, report_path, as_of, conform_report(mc.flagged())) | {"rounds": mc.rounds}
+
+
+def reported_month(as_of: dt.date) -> dt.date:
+    """The cohort month of the monthly run on a day: the month before it."""
+    return add_months_py(first_of_month(as_of), -1)
+
+
+def _store_run(spark: SparkSession, sources: Sources, report_path: str, as_of: dt.date, cohort: DataFrame) -> dict:
+    """Store a run's matched cohort and backfill what has matured, as one new version."""
+    month, matured = reported_month(as_of), add_months_py(first_of_month(as_of), -2)
+    fresh = cohort.withColumn(CHANGED, F.lit(True))
     kept = read_report(spark, report_path).where(F.col("period") != F.lit(month)) \
         .withColumn(CHANGED, F.lit(False))
     combined = kept.unionByName(fresh)
     written = rewrite_changed(spark, _outcomes(combined, sources, matured, matured), report_path,
                               always=[month])
-    return {"month": month, "backfilled": matured, "written": written, "rounds": mc.rounds}
+    return {"month": month, "backfilled": matured, "written": written}
+
+
+def monthly_refreshes(spark: SparkSession, sources: Sources, report_path: str, days: Sequence[dt.date],
+                      spec: CohortSpec = CohortSpec(countries=SIX_COUNTRIES)) -> Iterator[dt.date]:
+    """The monthly runs for several days in turn; yields each day once its version is published.
+
+    A cohort and its match depend on the sources alone, so those of all runs are
+    made in one set of distributed jobs.  If a month can't be matched, the runs
+    are made one by one, so those before it are still published.
+    """
+    months = sorted({reported_month(day) for day in days})
+    try:
+        cohorts = stored(conform_report(matched_cohort(sources, months, "volume", spec).flagged()), "cohorts") if months else None
+    except (PoolTooSmall, InvalidMatchInput):
+        cohorts = None
+    for day in days:
+        if cohorts is None:
+            monthly_refresh(spark, sources, report_path, day, spec)
+        else:
+            _store_run(spark, sources, report_path, day, cohorts.where(F.col("period") == F.lit(reported_month(day))))
+        yield day
 
 
 def build_history(spark: SparkSession, sources: Sources, report_path: str, first, last,

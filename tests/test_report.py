@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmatch.operators.cohort import REPORT_COLUMNS, build_cohort
+from cohortmatch.operators.matching import PoolTooSmall
 from cohortmatch.plans import jobs, reporting
 from cohortmatch.sources.catalog import Sources
 from cohortmatch.sources import report_store
@@ -124,3 +125,31 @@ def test_each_run_leaves_a_version(spark, data_root):
     assert set(totals) == {(5, 4), (6, 4), (6, 5)}
     # The second run fills in April's outcomes and leaves its rows and controls as they were.
     assert totals[5, 4][:2] == totals[6, 4][:2] and totals[5, 4][2] == 0 < totals[6, 4][2]
+
+
+def test_runs_of_a_year_are_matched_together(spark, data_root, monkeypatch):
+    sources, days = Sources.at(spark, str(data_root / "sf0.001")), [dt.date(2019, 5, 15), dt.date(2019, 6, 15)]
+    matched, match = [], reporting.matched_cohort
+
+    def count(sources, month, *args, **kwargs):
+        matched.append(month)
+        return match(sources, month, *args, **kwargs)
+
+    one_by_one, together, stopped = folder("report"), folder("report"), folder("report")
+    for day in days:
+        reporting.monthly_refresh(spark, sources, one_by_one, day)
+    monkeypatch.setattr(reporting, "matched_cohort", count)
+    assert list(reporting.monthly_refreshes(spark, sources, together, days)) == days and len(matched) == 1
+    for version in (1, 2):
+        assert rows(read_report(spark, together, version=version)) == rows(read_report(spark, one_by_one, version=version))
+
+    def fail_in_may(sources, month, *args, **kwargs):
+        if month == MAY or isinstance(month, list):
+            raise PoolTooSmall("made-up month without controls")
+        return match(sources, month, *args, **kwargs)
+
+    # The run before the one that fails is still published.
+    monkeypatch.setattr(reporting, "matched_cohort", fail_in_may)
+    with pytest.raises(PoolTooSmall):
+        list(reporting.monthly_refreshes(spark, sources, stopped, days))
+    assert rows(read_report(spark, stopped)) == rows(read_report(spark, one_by_one, version=1))
