@@ -78,6 +78,22 @@ def test_variants_linked_to_each_other_but_not_to_the_original(spark, seed):
     assert got == expected
 
 
+def test_a_large_group_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = []
+    for i in range(150):  # the text they all come from has the largest id
+        text = [f"w{k}" for k in range(150)]
+        for place in rng.sample(range(150), rng.choice([2, 3, 4, 5]) if i < 149 else 0):
+            text[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    compared, verify = [], ngram_join.verify
+    monkeypatch.setattr(ngram_join, "verify", lambda texts, pairs, similarity: compared.append(pairs.count()) or verify(texts, pairs, similarity))
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_documents(docs).collect()}
+    assert got == brute_components(rows)
+    assert sum(compared) < 10 * len(rows), compared
+
+
 def test_variants_of_one_home_are_not_paired_again(spark):
     base = [f"w{k}" for k in range(200)]
     rows = []
