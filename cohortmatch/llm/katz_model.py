@@ -34,7 +34,9 @@ from cohortmatch.llm.workers import give_back, lean
 END = np.uint64(2)
 LARGE_COUNT = 5
 #: Tokens that a task packs at once, and training tokens that a cell holds on average.
-PACKED_TOKENS, CELL_TOKENS = 1_500_000, 6_000_000
+PACKED_TOKENS, CELL_TOKENS = 2_000_000, 4_000_000
+#: Words that a task gathers before it sends them to the cells of their lines.
+LINE_WORDS = 400_000
 #: Steps in which the pairs of a cell are sorted.
 COUNTED_RANGES = 16
 #: What a packed row holds.
@@ -46,8 +48,9 @@ PACKED = "cell long, kind int, block long, data binary"
 class KatzModel:
     """``words``: word, count, log_rest (its back-off weight as a context).
 
-    ``cells`` has a row per cell of the grid: its contexts and words with their
-    counts (``names``) and, by their places among these, its pairs (``pairs``).
+    ``cells`` has a row per cell of the grid: its pairs (``pairs``), by the places of
+    their contexts and words among all those of the cell's lines, and the contexts
+    and words that occur in them with their counts (``names``).
     """
 
     words: DataFrame
@@ -72,7 +75,7 @@ class KatzModel:
 
 def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes, integers in the smallest type that holds them; bytes of one rank lie together."""
-    small = [a.astype(np.min_scalar_type(a.max())) if a.dtype.kind in "iu" and len(a) else a for a in arrays]
+    small = (a.astype(np.min_scalar_type(a.max())) if a.dtype.kind in "iu" and len(a) else a for a in arrays)
     raw = pickle.dumps([(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes()) for a in small])
     return len(raw).to_bytes(5, "big") + pa.compress(raw, codec="zstd", asbytes=True)
 
@@ -82,10 +85,31 @@ def _unpack(data: bytes) -> list[np.ndarray]:
     return [np.frombuffer(b, dtype=np.uint8).reshape(np.dtype(t).itemsize, -1).T.copy().view(t).ravel() for t, b in pickle.loads(raw)]
 
 
+def _steps(ordered: np.ndarray) -> np.ndarray:
+    """The steps between sorted hashes, which take less room than the hashes."""
+    return np.diff(ordered, prepend=np.uint64(0))
+
+
+def _summed(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps, dtype=np.uint64)
+
+
+def _used(places: np.ndarray, most: int) -> np.ndarray:
+    """Which of the places 0 to ``most`` - 1 occur."""
+    used = np.zeros(most, dtype=bool)
+    used[places] = True
+    return used
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Words, contexts and pairs of each cell, the pairs by their places among these words and contexts."""
     for batch in batches:
         for names, pairs in zip(batch.column("names"), batch.column("pairs")):
-            yield _unpack(names.as_py()) + _unpack(pairs.as_py())
+            words, word_counts, contexts, context_counts = _unpack(names.as_py())
+            # Stored places count all words of the line, names are there for those in pairs.
+            context, word, count = _unpack(pairs.as_py())
+            context, word = ((np.cumsum(_used(p, int(p.max(initial=0)) + 1), dtype=np.uint32) - np.uint32(1))[p] for p in (context, word))
+            yield [_summed(words), word_counts, _summed(contexts), context_counts, context, word, count]
 
 
 def _rows(**columns: np.ndarray) -> pa.RecordBatch:
@@ -103,22 +127,30 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array | None, np.ndarray, np.ndarray]]:
-    """Ids, and document and word of every token, of about ``PACKED_TOKENS`` tokens at a time; documents are numbered from 0 each time."""
+    """Ids, and document and word of every token, of ``PACKED_TOKENS`` tokens at most or one block; documents are numbered from 0 each time."""
     ids, owners, tokens, documents = [], [], [], 0
+
+    def joined() -> tuple[pa.Array | None, np.ndarray, np.ndarray]:
+        # The parts are let go here, so that only the receiver holds the tokens while it works on them.
+        out = pa.concat_arrays(ids) if ids else None, np.concatenate(owners), np.concatenate(tokens)
+        for parts in (ids, owners, tokens):
+            parts.clear()
+        return out
+
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             owner, token = _tokens(block)
+            if tokens and sum(map(len, tokens)) + len(token) > PACKED_TOKENS:
+                yield joined()
+                documents = 0
             owners.append((owner + documents).astype(np.int32))
             tokens.append(token)
             documents += block.documents
             if "id" in batch.schema.names:
                 # A copy, since a slice would keep the whole batch with its texts.
                 ids.append(batch.column("id").take(pa.array(np.arange(block.rows.start, block.rows.stop))))
-            if sum(map(len, tokens)) >= PACKED_TOKENS:
-                yield pa.concat_arrays(ids) if ids else None, np.concatenate(owners), np.concatenate(tokens)
-                ids, owners, tokens, documents = [], [], [], 0
     if tokens:
-        yield pa.concat_arrays(ids) if ids else None, np.concatenate(owners), np.concatenate(tokens)
+        yield joined()
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -137,6 +169,47 @@ def _line(hashes: np.ndarray, side: int, across: bool) -> np.ndarray:
     return (hashes >> np.uint64(36 if across else 8)) % np.uint64(side)
 
 
+def _coded(token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words in order, the place of each token's word among them, and the places from the most frequent word on."""
+    order = np.argsort(token)
+    ordered = token[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    words = ordered[new]
+    del ordered
+    code = np.empty(len(token), dtype=np.int32)
+    code[order] = np.cumsum(new, dtype=np.int32) - 1
+    return words, code, np.argsort(-np.diff(np.flatnonzero(new), append=len(token)), kind="stable")
+
+
+def _pair_entries(code: np.ndarray, ranked: np.ndarray, owner: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """Place of the context, rank of the word and count of every pair in order; with ``owner`` once for each document that has it.
+
+    All parts are put into one number, which is sorted in place.  It has room for
+    them, as a block has either few tokens or a single document.
+    """
+    types = len(ranked)
+    # Frequent words get small numbers, which take less room.
+    number = np.empty(types, dtype=np.int32)
+    number[ranked] = np.arange(types, dtype=np.int32)
+    # The token before a text's first one is the end of the text before it.
+    key = np.roll(code, 1).astype(np.int64)
+    key *= types
+    key += number[code]
+    documents = 1 if owner is None else int(owner[-1]) + 1
+    if owner is not None:
+        key *= documents
+        key += owner
+    key.sort()
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    n = np.diff(first, append=len(key)).astype(np.int32)
+    key = key[first]
+    del first
+    if owner is not None:
+        owner = (key % documents).astype(np.int32)
+        key //= documents
+    return (key // types).astype(np.int32), (key % types).astype(np.int32), n, owner
+
+
 def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
     """The pairs of each block of texts, one row per cell; with ``documents`` also where each pair occurs.
 
@@ -144,28 +217,27 @@ def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, (ids, owner, token) in enumerate(_gathered(batches), first):
-            words, code, repeats = np.unique(token, return_inverse=True, return_counts=True)
-            # Frequent words get small numbers, which take less room.
-            ranked = np.argsort(-repeats, kind="stable")
-            words, code = words[ranked], np.argsort(ranked)[code]
-            # The token before a text's first one is the end of the text before it.
-            key = np.roll(code, 1) * len(words) + code
-            order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
-            new_pair = np.append(True, key[1:] != key[:-1])
-            entry = np.flatnonzero(new_pair | np.append(True, owner[1:] != owner[:-1])) if documents else np.flatnonzero(new_pair)
-            n, key, owner, new_pair = np.diff(np.append(entry, len(key))), key[entry], owner[entry], new_pair[entry]
-            context, word = np.divmod(key, len(words))
-            cell = (_line(words, side, False)[context] * np.uint64(side) + _line(words, side, True)[word]).astype(np.min_scalar_type(side * side))
+        number = TaskContext.get().partitionId() << 32
+        for ids, owner, token in _gathered(batches):
+            contexts, code, ranked = _coded(token)
+            del token
+            context, word, n, owner = _pair_entries(code, ranked, owner if documents else None)
+            del code
+            words = contexts[ranked]
+            cell = _line(contexts, side, False).astype(np.int32)[context]
+            cell *= side
+            cell += _line(words, side, True).astype(np.int32)[word]
+            cell = cell.astype(np.min_scalar_type(side * side))
             order = np.argsort(cell, kind="stable")
-            cells, starts = np.unique(cell[order], return_index=True)
-            for at, rows in zip(cells, np.split(order, starts[1:])):
-                new = new_pair[rows]
-                own_contexts, c = np.unique(context[rows][new], return_inverse=True)
-                own_words, w = np.unique(word[rows][new], return_inverse=True)
-                parts = [words[own_contexts], words[own_words], np.diff(c, prepend=0), w, n[rows]]
+            edges = np.append(0, np.cumsum(np.bincount(cell, minlength=side * side)))
+            del cell
+            for at in np.flatnonzero(np.diff(edges)):
+                rows = order[edges[at]:edges[at + 1]]
+                c, w = context[rows], word[rows]
+                new = np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1]))
+                own_contexts, c = np.unique(c[new], return_inverse=True)
+                own_words, w = np.unique(w[new], return_inverse=True)
+                parts = [_steps(contexts[own_contexts]), words[own_words], np.diff(c, prepend=0), w, n[rows]]
                 if documents:
                     parts += [np.diff(np.append(np.flatnonzero(new), len(rows))), owner[rows]]
                 yield _packed(int(at), TEXTS, number, _pack(*parts))
@@ -175,6 +247,7 @@ def _packed_pairs(texts: DataFrame, side: int, documents: bool) -> DataFrame:
                 with pa.ipc.new_stream(sink, named.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(named)
                 yield _packed(number % (side * side), IDS, number, sink.getvalue().to_pybytes())
+            number += 1
 
     return texts.select(*(["id"] if documents else []), F.col("text").cast("binary").alias("text")).mapInArrow(lean(run), PACKED)
 
@@ -187,18 +260,29 @@ def _lines(words: DataFrame, side: int, across: bool) -> DataFrame:
     """word, count and log_rest of every line of the grid, sent to all cells of that line."""
     kind = WORDS if across else CONTEXTS
 
+    def sent(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, count, rest = (np.concatenate([b.column(name).to_numpy() for b in batches]) for name in ("word", "count", "log_rest"))
+        word = word.view(np.uint64)
+        order = np.argsort(word)
+        word, count, rest = word[order], count[order], rest[order]
+        # Only a context needs its back-off weight.
+        rest = np.zeros_like(rest) if across else rest
+        line = _line(word, side, across)
+        for at in np.unique(line):
+            own = line == at
+            data = _pack(_steps(word[own]), count[own], rest[own])
+            for other in range(side):
+                yield _packed(int(other * side + at if across else at * side + other), kind, 0, data)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
         for batch in batches:
-            word = batch.column("word").to_numpy().view(np.uint64)
-            count, rest = batch.column("count").to_numpy(), batch.column("log_rest").to_numpy()
-            # Only a context needs its back-off weight.
-            rest = np.zeros_like(rest) if across else rest
-            line = _line(word, side, across)
-            for at in np.unique(line):
-                own = line == at
-                data = _pack(word[own], count[own], rest[own])
-                for other in range(side):
-                    yield _packed(int(other * side + at if across else at * side + other), kind, 0, data)
+            gathered.append(batch)
+            if sum(map(len, gathered)) >= LINE_WORDS:
+                yield from sent(gathered)
+                gathered = []
+        if gathered:
+            yield from sent(gathered)
 
     return words.select("word", "count", "log_rest").mapInArrow(lean(run), PACKED)
 
@@ -214,9 +298,9 @@ def _dictionary(rows: pa.Table, kind: int) -> list[np.ndarray]:
     parts = [_unpack(data) for _, data in _by_kind(rows, kind)]
     if not parts:
         return [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0)]
-    word, count, rest = (np.concatenate(p) for p in zip(*parts))
+    word = np.concatenate([_summed(p[0]) for p in parts])
     order = np.argsort(word)
-    return [word[order].astype(np.uint64), count[order].astype(np.int64), rest[order]]
+    return [word[order], np.concatenate([p[1] for p in parts])[order].astype(np.int64), np.concatenate([p[2] for p in parts])[order]]
 
 
 def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -234,7 +318,7 @@ def _count_cell(rows: pa.Table) -> pa.Table:
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
     for _, data in _by_kind(rows, TEXTS):
         own_contexts, own_words, steps, w, n = _unpack(data)
-        keys.append(_places(contexts, own_contexts)[np.cumsum(steps, dtype=np.int64)] * len(words) + _places(words, own_words)[w])
+        keys.append(_places(contexts, _summed(own_contexts))[np.cumsum(steps, dtype=np.int64)] * len(words) + _places(words, own_words)[w])
         counts.append(n.astype(np.uint32))
     # Sorted a range of contexts at a time, which takes a fraction of the memory.
     found = []
@@ -243,10 +327,13 @@ def _count_cell(rows: pa.Table) -> pa.Table:
         inside = [(k >= low) & (k < high) for k in keys]
         key, place = np.unique(np.concatenate([k[i] for k, i in zip(keys, inside)]), return_inverse=True)
         count = np.bincount(place, np.concatenate([n[i] for n, i in zip(counts, inside)]), len(key))
-        found.append((*(part.astype(np.uint32) for part in np.divmod(key, max(len(words), 1))), count.astype(np.int64)))
-    del keys, counts
-    context, word, count = (np.concatenate(part) for part in zip(*found))
-    names, pairs = _pack(words, word_counts, contexts, context_counts), _pack(context, word, count)
+        found.append([*(part.astype(np.uint32) for part in np.divmod(key, max(len(words), 1))), count.astype(np.min_scalar_type(int(count.max(initial=0))))])
+    del keys, counts, key, place, count, inside
+    own_contexts, own_words = (_used(np.concatenate([part[k] for part in found]), len(known)) for k, known in enumerate((contexts, words)))
+    names = _pack(_steps(words[own_words]), word_counts[own_words], _steps(contexts[own_contexts]), context_counts[own_contexts])
+    del words, word_counts, contexts, context_counts
+    # One column at a time, so that its parts can go.
+    pairs = _pack(*(np.concatenate([part.pop(0) for part in found]) for _ in range(3)))
     give_back()
     return pa.table({"cell": rows["cell"][:1], "names": pa.array([names], pa.binary()), "pairs": pa.array([pairs], pa.binary())})
 
@@ -341,7 +428,7 @@ def _score_cell(model: dict, rows: pa.Table) -> pa.Table:
     out = [(block, IDS, data) for block, data in _by_kind(rows, IDS)]
     for block, data in _by_kind(rows, TEXTS):
         own_contexts, own_words, steps, w, n, spread, owner = _unpack(data)
-        c = _places(contexts, own_contexts)[np.cumsum(steps, dtype=np.int64)]
+        c = _places(contexts, _summed(own_contexts))[np.cumsum(steps, dtype=np.int64)]
         w = _places(words, own_words)[w]
         at = _places(known.view(np.uint64), (c * width + w).view(np.uint64))
         seen = at < len(known)

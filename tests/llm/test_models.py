@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +97,26 @@ def test_words_of_a_much_copied_text_leave_room_for_others(spark):
     assert min(r.log_rest for r in model.words.collect()) > -3
 
 
+def test_packing_word_pairs_takes_few_bytes_a_token(monkeypatch):
+    # Made-up documents of invented words, packed as one block.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 1000) % 50_000) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(600)), "text": pa.array([t.encode() for t in texts])})
+    monkeypatch.setattr(katz_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    packer = []
+    frame = MagicMock()
+    frame.select.return_value.mapInArrow.side_effect = lambda run, schema: packer.append(run)
+    monkeypatch.setattr(katz_model, "F", MagicMock())
+    katz_model._packed_pairs(frame, 5, documents=True)
+    tracemalloc.start()
+    try:
+        rows = sum(1 for _ in packer[0](iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 26 and most < 75 * 601 * 1000
+
+
 def labelled_texts(count, seed):
     """Made-up documents; those with label 1 hold invented insults, some written with digits or look-alike letters."""
     rng = random.Random(seed)
