@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cohortmatch.llm.storage import stored
@@ -235,7 +236,7 @@ def count_phrases(docs: DataFrame, least: int = 10, longest: int = 3, shards: in
     found: dict[tuple[int, int], DataFrame] = {}
     for step in range(longest * shards):
         shard = texts.where(F.col("shard") == step % shards).drop("shard")
-        scans.append((step, stored(scan(shard, step, shards, longest, reached, parts), "phrase-counts")))
+        scans.append((step, scan(shard, step, shards, longest, reached, parts).persist(StorageLevel.DISK_ONLY)))
         for length in range(1, longest + 1):
             # Phrases that became active together are complete after one cycle.
             active = [0] if length == 1 else sorted(at for at in reached.get(length - 1, {}) if at <= step)
@@ -258,6 +259,11 @@ def count_phrases(docs: DataFrame, least: int = 10, longest: int = 3, shards: in
         if step == 0:
             words = found[1, 0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] * shards
             parts = (parts[0], 1 + int(words) // PER_PART)
+        # A phrase is counted for one cycle, so the oldest scan has been used up.
+        if len(scans) == shards:
+            scans.pop(0)[1].unpersist(blocking=True)
+    for _, rows in scans:
+        rows.unpersist(blocking=True)
     tables = []
     for length in range(1, longest + 1):
         table = spark.createDataFrame([], COUNTS)
