op6_secret_scan: find all key-like runs in one search

Symptom: scanning 0.51 GB of documents took 507 CPU seconds a GB, nearly all in one stage that only matches patterns.
Evidence: every text was searched four times for runs of key characters (once for candidates, once per short length class), and the assignment pattern tried five words at every place; over the 0.10 GB sample these searches took most of the time.
Fix: one search finds all runs, from which the length classes are counted; only texts with a candidate are searched again, for its place. The assignment pattern looks at the first letter before it tries the words.
Effect: at 0.6 GB of input CPU 769 -> 489 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5812 -> 2867 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 140 -> 76 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 325 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,7 +45,8 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda state: state["out"])
 
-    found = let(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values")),
-                lambda m: places(m["gaps"], m["found"], m["values"]))
+    parts = [F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")]
+    if group:
+        parts.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"))
+    found = let(F.struct(*parts), lambda m: places(m["gaps"], m["found"], m["values" if group else "found"]))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))

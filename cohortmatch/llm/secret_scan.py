@@ -26,14 +26,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cohortmatch.llm.columns import let, matches
 from cohortmatch.session import work_folder
 
-ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# The first letter is looked at by itself, since it rules out most places in a text.
+ASSIGNMENT = r"""(?=[AaPpSsTt])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
-KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
+KEY_CHARACTER = r"[\w+/=-]"
 LONG = 20
-# A long run, or a shorter one with a digit beside a letter or a capital after a small letter.
-CANDIDATE = (rf"(?<!{KEY_CHARACTER})(?={KEY_CHARACTER}{{{LONG}}}|{KEY_CHARACTER}*?(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]))"
-             rf"{KEY_CHARACTER}{{8,}}")
+RUN = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{8,}}"
+# A digit beside a letter or a capital after a small letter.
+MIXED = "(?:[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z])"
+# A long run, or a shorter one that is mixed.
+CANDIDATE = rf"(?<!{KEY_CHARACTER})(?={KEY_CHARACTER}{{{LONG}}}|{KEY_CHARACTER}*?{MIXED}){KEY_CHARACTER}{{8,}}"
 # Length classes below LONG with their least and greatest length.
 SHORT_CLASSES = {-3: (8, 9), -2: (10, 14), -1: (15, 19)}
 KINDS = ("assign", "access", "hex", "random")
@@ -100,11 +103,10 @@ def _of_kind(found: Column, kind: int) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
 
-def scan(docs: DataFrame, false_share: float = 0.01, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key of every row with ``known`` spans and ``found``, those of the battery outside them.
+def measured_runs(text: Column) -> Column:
+    """``candidates`` with their places and test results, and how many runs each short length class has.
 
-    Spans are start, kind (a position in ``KINDS``) and end, in code points, the
-    end exclusive.  Null texts are empty; repeated rows each keep a row.
+    All runs are found in one search.  Only texts with a candidate among them are searched again, for its place.
     """
 
     def tested(m: Column) -> Column:
@@ -112,17 +114,30 @@ def scan(docs: DataFrame, false_share: float = 0.01, key: str = "doc_id", text:
                         F.floor(F.least(_log10_p(m["value"]), F.lit(MOST_DECADES)) * BINS_PER_DECADE).cast("int").alias("bin"),
                         F.floor(F.log2(F.length(m["value"]) / float(LONG)) * 2).cast("int").alias("size"))
 
+    def of_length(runs: Column, least: int, most: int) -> Column:
+        return F.size(F.filter(runs, lambda r: F.length(r).between(least, most)))
+
+    def tests(runs: Column) -> Column:
+        searched = F.when(F.exists(runs, lambda r: (F.length(r) >= LONG) | r.rlike(MIXED)), text)
+        candidates = let(searched, lambda t: F.transform(matches(t, CANDIDATE), tested))
+        return F.struct(candidates.alias("candidates"), *[of_length(runs, a, b).alias(f"runs{-size}") for size, (a, b) in SHORT_CLASSES.items()])
+
+    return let(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), tests)
+
+
+def scan(docs: DataFrame, false_share: float = 0.01, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The key of every row with ``known`` spans and ``found``, those of the battery outside them.
+
+    Spans are start, kind (a position in ``KINDS``) and end, in code points, the
+    end exclusive.  Null texts are empty; repeated rows each keep a row.
+    """
+
     def outside(text: Column, known: Column) -> Column:
         """The text with blanks in place of the known spans."""
         return F.aggregate(known, text, lambda t, k: F.overlay(t, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1, k["end"] - k["start"]))
 
-    def tests(rest: Column) -> Column:
-        short = [F.regexp_count(rest, F.lit(f"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{a},{b}}}(?!{KEY_CHARACTER})")).alias(f"runs{-size}")
-                 for size, (a, b) in SHORT_CLASSES.items()]
-        return F.struct(F.transform(matches(rest, CANDIDATE), tested).alias("candidates"), *short)
-
     def spans(text: Column) -> Column:
-        return let(known_forms(text), lambda known: F.struct(known.alias("known"), let(outside(text, known), tests).alias("rest")))
+        return let(known_forms(text), lambda known: F.struct(known.alias("known"), let(outside(text, known), measured_runs).alias("rest")))
 
     folder = work_folder(docs.sparkSession, "secret-candidates")
     (docs.select(docs[key].alias("key"), let(F.coalesce(docs[text], F.lit("")), spans).alias("s"))

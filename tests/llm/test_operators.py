@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import subprocess
 import sys
 
@@ -193,6 +194,22 @@ def test_secrets_and_rules_on_odd_rows(spark):
     assert (book[2].n_words, book[3].n_words, book[3].failures & 1) == (0, 3, 1)
 
 
+def test_runs_are_found_in_one_search(spark):
+    # Made-up strings: a mixed run, a long one, plain words of each length class and runs next to other signs.
+    texts = ["", None, "short words only", "x3kQ9zT1 and é plainword", "a" * 20 + " " + "b" * 19, "wonderful, extraordinary;incomprehensible (ab12cd34)", "=/+-_=/+ 1234567 12345678"]
+    docs = spark.createDataFrame([(1, t, None, 0) for t in texts], DOCS)
+    rows = docs.select("text", secret_scan.measured_runs(F.coalesce("text", F.lit(""))).alias("m"))
+    for text, m in rows.collect():
+        runs = [(r.start(), r.end()) for r in re.finditer(r"[A-Za-z0-9+/_=-]{8,}", text or "")]
+        mixed = [(a, b) for a, b in runs if b - a >= 20 or re.search("[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]", text[a:b])]
+        assert [(c.start, c.end) for c in m.candidates] == mixed
+        assert [m.runs3, m.runs2, m.runs1] == [sum(least <= b - a <= most for a, b in runs) for least, most in ((8, 9), (10, 14), (15, 19))]
+    # One search for all runs, and one for the places of candidates.
+    assert rows._jdf.queryExecution().analyzed().toString().count("regexp_extract_all(") == 2
+    # Repeated ids each keep a row.
+    assert secret_scan.scan(docs).count() == len(texts)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 9), None if i % 3 == 0 else f"s{i % 3}", 0) for i in range(600)]
     got = mixing.mix(spark.createDataFrame(rows, DOCS)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
