report_versions: pick the rows for outcomes once for all runs

Symptom: a year of monthly runs read 47.7 million rows over 0.10 GB of tables, where one pass over the sources takes about a fifth of that.
Evidence: the event log shows that each of the twelve runs read the whole member panel and the whole lifetime table twice, once to find the changed months and once to write them, and grouped all lifetimes each time.
Fix: before the first run the panel and lifetime rows of reported members are picked from the sources and stored; all runs look their outcomes up there. Repeated rows and nulls are kept, so conflicts are still reported by the run that meets them.
Effect: at 1 GB of input CPU 1436 -> 1262 s, shuffle 2.97 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 3658 -> 2592 s, shuffle 17.54 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 10.29 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 1410 -> 1223 s, shuffle 3.08 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.95 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -100,22 +100,37 @@ def monthly_refreshes(spark: SparkSession, sources: Sources, report_path: str, d
     """The monthly runs for several days in turn; yields each day once its version is published.
 
     A cohort and its match depend on the sources alone, so those of all runs are
-    made in one set of distributed jobs.  If a month can't be matched, the runs
-    are made one by one, so those before it are still published.
+    made in one set of distributed jobs, and the rows that outcomes are looked up in
+    are picked from the sources once for all runs.  If a month can't be matched, the
+    runs are made one by one, so those before it are still published.
     """
     months = sorted({reported_month(day) for day in days})
     try:
         cohorts = stored(conform_report(matched_cohort(sources, months, "volume", spec).flagged()), "cohorts") if months else None
     except (PoolTooSmall, InvalidMatchInput):
         cohorts = None
+    outcomes = _outcome_rows(spark, sources, report_path, cohorts, months) if cohorts is not None else sources
     for day in days:
         if cohorts is None:
             monthly_refresh(spark, sources, report_path, day, spec)
         else:
-            _store_run(spark, sources, report_path, day, cohorts.where(F.col("period") == F.lit(reported_month(day))))
+            _store_run(spark, outcomes, report_path, day, cohorts.where(F.col("period") == F.lit(reported_month(day))))
         yield day
 
 
+def _outcome_rows(spark: SparkSession, sources: Sources, report_path: str, cohorts: DataFrame, months: Sequence[dt.date]) -> Sources:
+    """The sources with only those panel and lifetime rows that runs storing ``months`` look up for reported members.
+
+    A run fills in the volumes of the month that it stores for the cohort before it.
+    """
+    keys = ["member_id", "period"]
+    reported = read_report(spark, report_path).select(*keys).union(cohorts.select(*keys))
+    following = reported.select("member_id", F.add_months("period", 1).alias("period"))
+    panel = sources.member_months.where(F.col("period").isin(months)).join(following, keys, "left_semi")
+    lifetime = sources.lifetime.join(reported, "member_id", "left_semi")
+    return sources.with_tables(member_months=stored(panel, "next-months"), lifetime=stored(lifetime, "lifetimes"))
+
+
 def build_history(spark: SparkSession, sources: Sources, report_path: str, first, last,
                   spec: CohortSpec = CohortSpec()) -> dict:
     """Build, match (each month on its own) and backfill every month of [first, last].

@@ -153,3 +153,27 @@ def test_runs_of_a_year_are_matched_together(spark, data_root, monkeypatch):
     with pytest.raises(PoolTooSmall):
         list(reporting.monthly_refreshes(spark, sources, stopped, days))
     assert rows(read_report(spark, stopped)) == rows(read_report(spark, one_by_one, version=1))
+
+
+def test_runs_of_a_year_read_outcomes_from_the_sources_once(spark, data_root, monkeypatch):
+    tables, days = Sources.at(spark, str(data_root / "sf0.001")), [dt.date(2019, 5, 15), dt.date(2019, 6, 15)]
+    panel, lifetime = tables.member_months, tables.lifetime
+    # Made-up odd rows: repeated members and months, a member without a volume and lifetimes without a member.
+    panel = panel.union(panel.where("member_id % 7 = 0")).withColumn("total_volume", F.expr("if(member_id % 5 = 0, null, total_volume)"))
+    nobody = lifetime.limit(2).withColumn("member_id", F.lit(None).cast("long"))
+    sources = tables.with_tables(member_months=panel, lifetime=lifetime.where("member_id % 3 > 0").union(nobody))
+    one_by_one, together = folder("report"), folder("report")
+    for day in days:
+        reporting.monthly_refresh(spark, sources, one_by_one, day)
+
+    read, outcomes = [], reporting._outcomes
+
+    def watch(report, sources, *args):
+        read.extend(sources.member_months.inputFiles() + sources.lifetime.inputFiles())
+        return outcomes(report, sources, *args)
+
+    monkeypatch.setattr(reporting, "_outcomes", watch)
+    assert list(reporting.monthly_refreshes(spark, sources, together, days)) == days
+    assert read and not any(str(data_root) in file for file in read)
+    for version in (1, 2):
+        assert rows(read_report(spark, together, version=version)) == rows(read_report(spark, one_by_one, version=version))
