@@ -60,6 +60,31 @@ def test_join_equals_brute_force(spark):
     assert got == brute_components(rows)
 
 
+def test_one_document_stands_for_its_copies(spark, monkeypatch):
+    base = [f"w{k}" for k in range(120)]
+    rows = [(i, " ".join(base)) for i in range(3, 40)] + [(i, " ".join([*base[:-1], f"x{i}"])) for i in (1, 2, 40)]
+    rows += [(50, None), (51, ""), (52, "something else")]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)
+    compared, verify = set(), ngram_join.verify
+
+    def watch(texts, pairs, similarity):
+        compared.update(i for pair in pairs.select("a", "b").collect() for i in pair)
+        return verify(texts, pairs, similarity)
+
+    monkeypatch.setattr(ngram_join, "verify", watch)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_documents(docs.repartition(8)).collect()}
+    assert got == brute_components(rows)
+    assert compared == {1, 2, 3, 40}
+
+
+def test_keys_with_several_texts_stand_for_nobody(spark):
+    # Keys 2 and 4 have another text as well.
+    docs = spark.createDataFrame([(1, b"a b"), (2, b"a b"), (2, b"c d"), (3, b"a b"), (3, b"a b"), (4, b"e f"), (4, b"g h"), (5, b"e f")], "id long, text binary")
+    sets = ngram_join.describe_sets(docs, ngram_join.Similarity())
+    copies = spark.createDataFrame([(2, 1), (3, 1), (5, 4)], "a long, b long")
+    assert [tuple(r) for r in ngram_join.stand_ins(sets, copies).collect()] == [(3, 1)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_variants_linked_to_each_other_but_not_to_the_original(spark, seed):
     rng = random.Random(seed)
